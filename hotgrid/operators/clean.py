@@ -50,8 +50,8 @@ def usable_coordinates() -> F.Column:
     return lat.isNotNull() & lon.isNotNull() & (lat != 0) & (lon != 0)
 
 
-def clean_incidents(raw: DataFrame) -> DataFrame:
-    """The 14-column cleaned incident table.
+def clean_incidents(raw: DataFrame, keep=()) -> DataFrame:
+    """The 14-column cleaned incident table (plus the raw columns named in ``keep``).
 
     Undated rows stay with null calendar fields; the hour falls back to the
     occurrence time's hour and then to -1; codes default to -1 and the three
@@ -78,6 +78,7 @@ def clean_incidents(raw: DataFrame) -> DataFrame:
         category("premis_desc").alias("premis_desc"),
         F.col("lat_value").alias("lat"),
         F.col("lon_value").alias("lon"),
+        *keep,
     )
 
 
