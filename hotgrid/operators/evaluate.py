@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hotgrid.operators.features import TARGET
+from hotgrid.operators.features import FEATURE_TABLE_SQL, TARGET
+from hotgrid.operators.hotspots import CELL_WEEKS_SQL
 
 AUC_BUCKETS = 1024
 
@@ -122,3 +123,63 @@ def model_metrics(scored: DataFrame, label: str = TARGET) -> DataFrame:
     auc = roc_auc(scored, label).select(F.col("roc_auc")).scalar()
     return metrics.select("accuracy", "precision", "recall", "f1_score", auc.alias("roc_auc"),
                           "tn", "fp", "fn", "tp")
+
+
+# DuckDB reference SQL: the formula scorer on the test split of the feature table.
+FORMULA_SCORES_SQL = f"""
+SELECT ft.*, CAST(round(CAST(rolling_4_week_crime_count AS DOUBLE)
+                        / (rolling_4_week_crime_count + 4.0 * th.t), 6) AS DOUBLE) AS probability,
+  CAST(round(CAST(rolling_4_week_crime_count AS DOUBLE) / (rolling_4_week_crime_count + 4.0 * th.t), 6) > 0.5 AS INT)
+    AS prediction
+FROM ({FEATURE_TABLE_SQL}) ft, (SELECT max(threshold) AS t FROM ({CELL_WEEKS_SQL}) c) th
+WHERE ft.split = 'test'
+"""
+
+_COUNTS_SQL = f"""
+SELECT CAST(count(*) FILTER (WHERE hotspot = 0 AND prediction = 0) AS BIGINT) AS tn,
+  CAST(count(*) FILTER (WHERE hotspot = 0 AND prediction = 1) AS BIGINT) AS fp,
+  CAST(count(*) FILTER (WHERE hotspot = 1 AND prediction = 0) AS BIGINT) AS fn,
+  CAST(count(*) FILTER (WHERE hotspot = 1 AND prediction = 1) AS BIGINT) AS tp
+FROM ({FORMULA_SCORES_SQL}) s
+"""
+
+CONFUSION_MATRIX_SQL = f"""
+WITH c AS ({_COUNTS_SQL})
+SELECT 0 AS actual, 0 AS predicted, tn AS rows FROM c UNION ALL
+SELECT 0, 1, fp FROM c UNION ALL SELECT 1, 0, fn FROM c UNION ALL SELECT 1, 1, tp FROM c
+"""
+
+
+def _div(num: str, den: str) -> str:
+    return f"COALESCE(CAST({num} AS DOUBLE) / NULLIF({den}, 0), 0.0)"
+
+
+BINARY_METRICS_SQL = f"""
+SELECT {_div('tp + tn', 'tp + tn + fp + fn')} AS accuracy, {_div('tp', 'tp + fp')} AS precision,
+  {_div('tp', 'tp + fn')} AS recall, {_div('2 * tp', '2 * tp + fp + fn')} AS f1_score
+FROM ({_COUNTS_SQL}) c
+"""
+
+CLASSIFICATION_REPORT_SQL = f"""
+WITH c AS ({_COUNTS_SQL}),
+k AS (SELECT {_div('tn', 'tn + fn')} AS p0, {_div('tn', 'tn + fp')} AS r0, {_div('2 * tn', '2 * tn + fn + fp')} AS f0,
+             {_div('tp', 'tp + fp')} AS p1, {_div('tp', 'tp + fn')} AS r1, {_div('2 * tp', '2 * tp + fp + fn')} AS f1,
+             tn + fp AS s0, tp + fn AS s1, tn + fp + fn + tp AS n, {_div('tp + tn', 'tn + fp + fn + tp')} AS acc
+      FROM c)
+SELECT '0' AS label, p0 AS precision, r0 AS recall, f0 AS f1, CAST(s0 AS BIGINT) AS support FROM k UNION ALL
+SELECT '1', p1, r1, f1, CAST(s1 AS BIGINT) FROM k UNION ALL
+SELECT 'accuracy', NULL, NULL, acc, CAST(n AS BIGINT) FROM k UNION ALL
+SELECT 'macro avg', (p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1) / 2, CAST(n AS BIGINT) FROM k UNION ALL
+SELECT 'weighted avg', {_div('p0 * s0 + p1 * s1', 'n')}, {_div('r0 * s0 + r1 * s1', 'n')},
+  {_div('f0 * s0 + f1 * s1', 'n')}, CAST(n AS BIGINT) FROM k
+"""
+
+ROC_AUC_SQL = f"""
+WITH s AS (SELECT probability AS s, count(*) FILTER (WHERE hotspot = 1) AS pos, count(*) FILTER (WHERE hotspot = 0) AS neg
+           FROM ({FORMULA_SCORES_SQL}) x WHERE probability IS NOT NULL GROUP BY probability),
+r AS (SELECT *, COALESCE(sum(neg) OVER (ORDER BY s ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below
+      FROM s)
+SELECT CASE WHEN sum(pos) > 0 AND sum(neg) > 0
+            THEN sum(pos * (below + neg / 2.0)) / (CAST(sum(pos) AS DOUBLE) * sum(neg)) END AS roc_auc
+FROM r
+"""

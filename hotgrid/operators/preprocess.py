@@ -13,7 +13,7 @@ from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, Vec
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hotgrid.operators.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES, TARGET
+from hotgrid.operators.features import CATEGORICAL_FEATURES, FEATURE_TABLE_SQL, NUMERIC_FEATURES, TARGET
 
 # Scoring-form fields and the training columns they list.
 FORM_FIELDS = {"area_names": "area_name", "crime_types": "dominant_crime_type", "premises": "dominant_premise"}
@@ -118,3 +118,48 @@ def slot_names(preprocessor: PipelineModel, numeric=NUMERIC_FEATURES, categorica
     for c, labels in zip(categorical, indexer.labelsArray):
         names += [f"cat__{c}_{v}" for v in labels]
     return names
+
+
+# DuckDB reference SQL over the training rows of the feature table.
+_TRAIN_SQL = f"SELECT * FROM ({FEATURE_TABLE_SQL}) ft WHERE split = 'train'"
+
+SCALER_STATISTICS_SQL = f"WITH train AS ({_TRAIN_SQL})\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS feature, avg(CAST({c} AS DOUBLE)) AS mean, "
+    f"CASE WHEN stddev_pop(CAST({c} AS DOUBLE)) = 0 THEN 1.0 ELSE stddev_pop(CAST({c} AS DOUBLE)) END AS scale "
+    f"FROM train" for c in NUMERIC_FEATURES)
+
+_VOCAB_SQL = f"WITH train AS ({_TRAIN_SQL})\n" + "\nUNION ALL\n".join(
+    f"SELECT DISTINCT '{c}' AS feature, {c} AS value FROM train WHERE {c} IS NOT NULL" for c in CATEGORICAL_FEATURES)
+
+ENCODER_VOCABULARY_SQL = f"""
+SELECT feature, value, CAST(row_number() OVER (PARTITION BY feature ORDER BY value) - 1 AS INT) AS slot
+FROM ({_VOCAB_SQL}) v
+"""
+
+_ORDER = "CASE feature " + " ".join(f"WHEN '{c}' THEN {i}" for i, c in enumerate(CATEGORICAL_FEATURES)) + " END"
+PREPROCESSOR_SLOTS_SQL = (
+    "SELECT position, slot_name FROM (\n"
+    + "\nUNION ALL\n".join(f"SELECT {i} AS position, 'num__{c}' AS slot_name" for i, c in enumerate(NUMERIC_FEATURES))
+    + f"\nUNION ALL\nSELECT CAST({len(NUMERIC_FEATURES) - 1} + row_number() OVER (ORDER BY {_ORDER}, value) AS INT), "
+      f"'cat__' || feature || '_' || value FROM ({_VOCAB_SQL}) v)"
+)
+
+CATEGORY_VOCABULARY_SQL = f"WITH train AS ({_TRAIN_SQL})\n" + f"""
+SELECT field, value, CAST(row_number() OVER (PARTITION BY field ORDER BY value) - 1 AS INT) AS position
+FROM (""" + "\nUNION ALL\n".join(
+    f"SELECT DISTINCT '{field}' AS field, {col} AS value FROM train WHERE {col} IS NOT NULL"
+    for field, col in FORM_FIELDS.items()) + ") v"
+
+BALANCED_WEIGHTS_SQL = f"""
+SELECT CAST(hotspot AS INT) AS hotspot, CAST(count(*) AS BIGINT) AS rows,
+  sum(count(*)) OVER () / (count(*) OVER () * count(*)) AS weight
+FROM ({_TRAIN_SQL}) t GROUP BY hotspot ORDER BY hotspot
+"""
+
+CHECK_FEATURES_SQL = f"""
+WITH ft AS ({FEATURE_TABLE_SQL})
+SELECT DISTINCT split, 'crime_count' AS column_name, 'leaked' AS rule, CAST(NULL AS BIGINT) AS null_rows FROM ft
+""" + "".join(
+    f"\nUNION ALL\nSELECT split, '{c}', 'nulls', CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) FROM ft "
+    f"GROUP BY split HAVING count(*) FILTER (WHERE {c} IS NULL) > 0"
+    for c in (*NUMERIC_FEATURES, *CATEGORICAL_FEATURES, TARGET))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from hotgrid.functions import RAW_MISSING_TOKENS, parse_occurrence
+from hotgrid.operators.clean import CLEANED_INCIDENTS_SQL, PARSED_INCIDENTS_SQL
 
 NUMERIC_PROFILE_COLUMNS = ("year", "month", "day", "hour", "area", "crm_cd", "lat", "lon")
 TEXT_PROFILE_COLUMNS = ("day_of_week", "area_name", "crm_cd_desc", "premis_desc")
@@ -101,3 +102,60 @@ def date_audit(raw: DataFrame, column: str = "date_occ") -> DataFrame:
     parsed = parse_occurrence(F.col(column))
     return raw.agg(F.count_if(parsed.isNull()).alias("unparseable"),
                    F.min(parsed).alias("earliest"), F.max(parsed).alias("latest"))
+
+
+# DuckDB reference SQL over the raw table ``incident_reports``.
+
+# Columns of the raw incident table in stored order; the last is a timestamp.
+RAW_INCIDENT_COLUMNS = (
+    "record_id", "dr_no", "date_rptd", "date_occ", "time_occ", "area", "area_name", "rpt_dist_no", "crm_cd",
+    "crm_cd_desc", "mocodes", "vict_age", "vict_sex", "premis_cd", "premis_desc", "weapon_desc", "status",
+    "location", "cross_street", "lat", "lon", "ingested_at",
+)
+_TOKENS = "(" + ", ".join("'" + t + "'" for t in RAW_MISSING_TOKENS) + ")"
+
+
+def _is_missing_sql(column: str) -> str:
+    if column in LOAD_METADATA_COLUMNS:
+        return f"{column} IS NULL"
+    return f"({column} IS NULL OR {column} IN {_TOKENS})"
+
+
+TABLE_OVERVIEW_SQL = """
+SELECT CAST(ordinal_position AS INT) AS position, column_name,
+  CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int'
+    WHEN 'DOUBLE' THEN 'double' WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp'
+    WHEN 'TIMESTAMP' THEN 'timestamp_ntz' ELSE lower(data_type) END AS data_type,
+  (SELECT CAST(count(*) AS BIGINT) FROM incident_reports) AS row_count
+FROM information_schema.columns WHERE table_name = 'incident_reports' ORDER BY ordinal_position
+"""
+
+NULL_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, CAST(count(*) FILTER (WHERE {_is_missing_sql(c)}) AS BIGINT) AS missing "
+    f"FROM incident_reports" for c in RAW_INCIDENT_COLUMNS)
+
+_SOURCE = [c for c in RAW_INCIDENT_COLUMNS if c not in LOAD_METADATA_COLUMNS]
+DUPLICATE_COUNT_SQL = f"""
+SELECT CAST((SELECT count(*) FROM incident_reports) - count(*) AS BIGINT) AS duplicate_rows
+FROM (SELECT DISTINCT {", ".join(f"CASE WHEN {_is_missing_sql(c)} THEN NULL ELSE {c} END AS {c}" for c in _SOURCE)}
+      FROM incident_reports) d
+"""
+
+DATE_AUDIT_SQL = f"""
+SELECT CAST(count(*) FILTER (WHERE occurred IS NULL) AS BIGINT) AS unparseable,
+  min(occurred) AS earliest, max(occurred) AS latest
+FROM ({PARSED_INCIDENTS_SQL}) p
+"""
+
+DESCRIBE_NUMERIC_SQL = "WITH cleaned AS (" + CLEANED_INCIDENTS_SQL + ")\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, CAST(count({c}) AS BIGINT) AS count, avg(CAST({c} AS DOUBLE)) AS mean, "
+    f"stddev_samp(CAST({c} AS DOUBLE)) AS std, CAST(min({c}) AS DOUBLE) AS min, "
+    f"quantile_cont(CAST({c} AS DOUBLE), 0.25) AS q25, quantile_cont(CAST({c} AS DOUBLE), 0.5) AS q50, "
+    f"quantile_cont(CAST({c} AS DOUBLE), 0.75) AS q75, CAST(max({c}) AS DOUBLE) AS max FROM cleaned"
+    for c in NUMERIC_PROFILE_COLUMNS)
+
+DESCRIBE_CATEGORICAL_SQL = "WITH cleaned AS (" + CLEANED_INCIDENTS_SQL + ")\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, CAST(sum(n) AS BIGINT) AS count, CAST(count(*) AS BIGINT) AS distinct, "
+    f"first(v ORDER BY n DESC, v) AS top, CAST(max(n) AS BIGINT) AS freq "
+    f"FROM (SELECT {c} AS v, count(*) AS n FROM cleaned WHERE {c} IS NOT NULL GROUP BY {c})"
+    for c in TEXT_PROFILE_COLUMNS)
