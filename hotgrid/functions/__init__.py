@@ -13,6 +13,7 @@ from hotgrid.functions.time import (
     parse_occurrence,
     week_label,
     week_start,
+    weekday_name,
 )
 from hotgrid.functions.grid import grid_floor
 
@@ -28,4 +29,5 @@ __all__ = [
     "parse_occurrence",
     "week_label",
     "week_start",
+    "weekday_name",
 ]

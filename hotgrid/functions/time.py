@@ -1,8 +1,8 @@
 """Calendar expressions: strict timestamp parsing and Monday weeks.
 
-Timestamps are parsed field by field into ``timestamp_ntz`` so that results do
-not depend on the session time zone, and impossible dates (``02/30/2022``)
-become null instead of raising under ANSI mode.
+Timestamps are parsed into ``timestamp_ntz`` with the ``try_`` parser, so
+impossible dates (``02/30/2022``) become null instead of raising under ANSI
+mode. Weeks are computed on dates, independent of the session zone.
 """
 
 from __future__ import annotations
@@ -17,31 +17,35 @@ OCCURRENCE_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2}):(\d{2}) ([
 LOG_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
 
 
-def _fields(col: Column, pattern: str) -> Column:
-    """Integer fields of text matching ``pattern``, split on its separators; null otherwise."""
-    return F.when(col.rlike(pattern), F.split(col, r"[/: -]"))
+def _strict_timestamp(col: Column, pattern: str, fmt: str) -> Column:
+    """``timestamp_ntz`` of text matching ``pattern`` that names a real time in ``fmt``; else null.
 
-
-def _int(parts: Column, index: int) -> Column:
-    return F.get(parts, index).try_cast("int")
+    The regex pins the shape (field widths, separators); the formatter rejects
+    impossible dates such as ``02/30/2022``. The wall-clock value is kept, so
+    run sessions in UTC (as :func:`hotgrid.session.build_session` does) to
+    avoid daylight-saving gaps of the session zone.
+    """
+    return F.when(col.rlike(pattern), F.try_to_timestamp(col, F.lit(fmt))).cast("timestamp_ntz")
 
 
 def parse_occurrence(col: Column) -> Column:
-    """``timestamp_ntz`` of ``MM/dd/yyyy hh:mm:ss AM`` text; null when invalid."""
-    parts = _fields(col, OCCURRENCE_PATTERN)
-    hour12, second = _int(parts, 3), _int(parts, 5)
-    hour24 = hour12 % 12 + F.when(F.upper(F.get(parts, 6)) == "PM", 12).otherwise(0)
-    stamp = F.try_make_timestamp_ntz(_int(parts, 2), _int(parts, 0), _int(parts, 1), hour24, _int(parts, 4), second)
-    return F.when(hour12.between(1, 12) & (second < 60), stamp)
+    """``timestamp_ntz`` of ``MM/dd/yyyy hh:mm:ss AM`` text (one- or two-digit month, day, hour)."""
+    return _strict_timestamp(col, OCCURRENCE_PATTERN, "M/d/yyyy h:mm:ss a")
 
 
 def parse_log_time(col: Column) -> Column:
     """``timestamp_ntz`` of ``yyyy-MM-dd HH:mm:ss`` text naming a real time; else null."""
-    parts = _fields(col, LOG_TIME_PATTERN)
-    second = _int(parts, 5)
-    stamp = F.try_make_timestamp_ntz(_int(parts, 0), _int(parts, 1), _int(parts, 2), _int(parts, 3), _int(parts, 4),
-                                     second)
-    return F.when(second < 60, stamp)
+    return _strict_timestamp(col, LOG_TIME_PATTERN, "yyyy-MM-dd HH:mm:ss")
+
+
+# English weekday names in ``dayofweek`` order (1 is Sunday).
+WEEKDAY_NAMES_FROM_SUNDAY = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday")
+
+
+def weekday_name(ts: Column) -> Column:
+    """Full English weekday name (``Monday``), by lookup rather than a date formatter."""
+    names = F.array(*[F.lit(n) for n in WEEKDAY_NAMES_FROM_SUNDAY])
+    return F.when(ts.isNotNull(), F.element_at(names, F.dayofweek(ts)))
 
 
 def week_start(ts: Column) -> Column:

@@ -14,6 +14,7 @@ from hotgrid.functions import (
     null_if_missing,
     parse_decimal,
     parse_occurrence,
+    weekday_name,
 )
 
 CLEANED_COLUMNS = (
@@ -69,7 +70,7 @@ def clean_incidents(raw: DataFrame, keep=()) -> DataFrame:
         F.year(occurred).alias("year"),
         F.month(occurred).alias("month"),
         F.dayofmonth(occurred).alias("day"),
-        F.date_format(occurred, "EEEE").alias("day_of_week"),
+        weekday_name(occurred).alias("day_of_week"),
         F.coalesce(F.col("hhmm_hour"), F.hour(occurred), F.lit(-1)).alias("hour"),
         F.coalesce(F.col("area_code"), F.lit(-1)).alias("area"),
         category("area_name").alias("area_name"),
