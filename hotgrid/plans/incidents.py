@@ -1,8 +1,9 @@
 """Batch jobs over the incident feed: clean, label, roll up and split.
 
-Each job writes its table under ``output_dir`` (default: a folder under
-``spark.checkpoint.dir`` derived from ``source_dir``), replacing an earlier
-version, and returns the written table read back. Writing each stage cuts
+Each job writes its table under ``output_dir``, replacing an earlier version
+there, and returns the written table read back. Without ``output_dir`` every
+call writes to a fresh run folder under ``spark.checkpoint.dir``, so frames
+returned by earlier calls stay readable. Writing each stage cuts
 lineage, so a lost executor only recomputes the current stage, and gives
 the planner file statistics for sizing joins.
 """
@@ -18,7 +19,7 @@ from hotgrid.operators import clean as clean_ops
 from hotgrid.operators import features as feature_ops
 from hotgrid.operators import hotspots as hotspot_ops
 from hotgrid.plans import stages
-from hotgrid.session import checkpoint_root, work_dir
+from hotgrid.session import checkpoint_root, run_dir
 from hotgrid.sources import read_stage, write_json, write_stage
 
 
@@ -27,7 +28,8 @@ class DataQualityError(RuntimeError):
 
 
 def _out(spark: SparkSession, source_dir: str, output_dir: str | None) -> str:
-    return (output_dir or work_dir(spark, source_dir, "stages")).rstrip("/")
+    """``output_dir`` (replaced in place), or a fresh run folder under the shared root."""
+    return (output_dir or run_dir(spark, source_dir, "runs")).rstrip("/")
 
 
 def _print_row(title: str, df: DataFrame) -> None:
@@ -112,12 +114,3 @@ def snapshot_features_job(spark: SparkSession, source_dir: str, output_dir: str
     table = read_stage(spark, f"{out}/snapshot")
     _check_chronology_or_fail(table)
     return table.select(*feature_ops.SNAPSHOT_COLUMNS).orderBy("week_start", "year", "month", "day", "hour")
-
-
-def feature_table_stage(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The written feature table, building it first when it is not there yet."""
-    out = _out(spark, source_dir, output_dir)
-    try:
-        return read_stage(spark, f"{out}/features").select(*feature_ops.FEATURE_TABLE_COLUMNS)
-    except Exception:
-        return feature_table_job(spark, source_dir, out)

@@ -24,6 +24,7 @@ from hotgrid.operators import models as model_ops
 from hotgrid.operators import preprocess as prep_ops
 from hotgrid.operators import quality as quality_ops
 from hotgrid.plans import incidents, stages
+from hotgrid.session import work_dir
 from hotgrid.sources import read_stage, write_stage
 
 _LOADERS = {
@@ -40,7 +41,10 @@ def _out(spark, source_dir, output_dir):
 
 
 def model_dir(spark: SparkSession, source_dir: str, name: str, output_dir: str | None = None) -> str:
-    return f"{_out(spark, source_dir, output_dir)}/models/{name}"
+    """Where a model's artifacts live: ``<output_dir>/models/<name>``, or a fixed folder per source."""
+    if output_dir:
+        return f"{output_dir.rstrip('/')}/models/{name}"
+    return work_dir(spark, source_dir, "models", name)
 
 
 def _estimator(name: str, train_rows: int, params: dict):
@@ -62,11 +66,12 @@ def train_model_job(spark: SparkSession, source_dir: str, name: str, output_dir:
                     test_year: int = 2024, **params) -> DataFrame:
     """Fit, save, reload and evaluate one model; returns the one-row test metrics.
 
-    Writes ``models/<name>/{preprocessor,classifier,metrics,test_scores}`` and,
-    for the forest, ``importances``.
+    Writes ``preprocessor``, ``classifier``, ``metrics`` (JSON) and
+    ``test_scores`` to the model folder and, for the forest, ``importances``.
+    The stage tables go to ``output_dir`` or a fresh run folder.
     """
     out = _out(spark, source_dir, output_dir)
-    path = model_dir(spark, source_dir, name, out)
+    path = model_dir(spark, source_dir, name, output_dir)
     table = incidents.feature_table_job(spark, source_dir, out, test_year)
     train, test = feature_ops.time_split(table, test_year)
     spec = [*feature_ops.NUMERIC_FEATURES, *feature_ops.CATEGORICAL_FEATURES, feature_ops.TARGET, "split"]
@@ -90,7 +95,8 @@ def train_model_job(spark: SparkSession, source_dir: str, name: str, output_dir:
     if name == "random_forest":
         names = prep_ops.slot_names(preprocessor)
         write_stage(model_ops.feature_importances(spark, model, names), f"{path}/importances")
-    return read_metrics(spark, path)
+    row = read_metrics(spark, path).first()
+    return spark.createDataFrame([row], read_metrics(spark, path).schema)
 
 
 def read_metrics(spark: SparkSession, path: str) -> DataFrame:
@@ -155,7 +161,7 @@ def score_test_split(spark: SparkSession, source_dir: str, output_dir: str | Non
     """Every test row scored by the saved forest."""
     path = trained_model_dir(spark, source_dir, "random_forest", output_dir)
     preprocessor, model = load_artifacts(path, "random_forest")
-    test = feature_ops.time_split(incidents.feature_table_stage(spark, source_dir, output_dir))[1]
+    test = feature_ops.time_split(stages.feature_rows(spark, source_dir))[1]
     return model_ops.score(test, preprocessor, model, keep=SCORE_KEYS)
 
 

@@ -11,6 +11,7 @@ from hotgrid.operators import models as model_ops
 from hotgrid.operators import prediction_log as log_ops
 from hotgrid.operators import requests as request_ops
 from hotgrid.plans import incidents, modeling, stages
+from hotgrid.session import work_dir
 from hotgrid.sources import append_log, read_stage, write_stage
 from hotgrid.sources import export_log_csv as write_log_csv
 
@@ -56,7 +57,7 @@ def score_requests_job(spark: SparkSession, source_dir: str, output_dir: str | N
     either artifact is missing. ``at`` stamps every row of this run.
     """
     out = incidents._out(spark, source_dir, output_dir)
-    path = model_path or modeling.trained_model_dir(spark, source_dir, "random_forest", out)
+    path = model_path or modeling.trained_model_dir(spark, source_dir, "random_forest", output_dir)
     preprocessor, model = modeling.load_artifacts(path, "random_forest")
     at = at or datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
     validated = request_ops.validated_requests(stages.requests(spark, source_dir),
@@ -65,7 +66,7 @@ def score_requests_job(spark: SparkSession, source_dir: str, output_dir: str | N
     stamp = F.lit(at).cast("timestamp_ntz")
     write_stage(score_validated(validated, preprocessor, model, stamp), f"{out}/scored_requests")
     scored = read_stage(spark, f"{out}/scored_requests").select(*SCORED_COLUMNS)
-    append_log(scored, log_path or f"{out}/prediction_log")
+    append_log(scored, log_path or work_dir(spark, source_dir, "prediction_log"))
     return scored
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime
 import hashlib
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -54,3 +56,9 @@ def work_dir(spark: SparkSession, source_dir: str, *parts: str) -> str:
     """Folder for outputs derived from ``source_dir``, under the shared root."""
     tag = hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
     return "/".join([checkpoint_root(spark), "hotgrid", tag, *parts])
+
+
+def run_dir(spark: SparkSession, source_dir: str, *parts: str) -> str:
+    """A fresh folder for one run's outputs, so results of earlier runs stay readable."""
+    stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    return work_dir(spark, source_dir, *parts, f"{stamp}-{uuid.uuid4().hex[:8]}")
