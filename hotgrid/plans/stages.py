@@ -35,10 +35,32 @@ def binned_incidents(spark: SparkSession, source_dir: str, grid_size: float = 0.
     return hotspot_ops.bin_incidents(cleaned_incidents(spark, source_dir), grid_size)
 
 
+_ROLLUPS: dict = {}
+
+
+def input_signature(spark: SparkSession, path: str) -> tuple:
+    """Paths, sizes and modification times of the files behind ``path`` (file metadata only)."""
+    files = (spark.read.parquet(path)
+             .select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+             .distinct().collect())
+    return tuple(sorted((r[0], r[1], str(r[2])) for r in files))
+
+
 def labelled_rollup(spark: SparkSession, source_dir: str, q: float = 0.75, grid_size: float = 0.01) -> DataFrame:
-    """Checkpointed cell-week rollup with ``threshold`` and ``hotspot``."""
+    """Checkpointed cell-week rollup with ``threshold`` and ``hotspot``.
+
+    The checkpoint is reused by later reports in the same application while
+    the incident files are unchanged, so the feed is scanned once per
+    application rather than once per report.
+    """
     checkpoint_root(spark)
-    rollup = feature_ops.cell_week_rollup(binned_incidents(spark, source_dir, grid_size)).checkpoint(eager=True)
+    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), grid_size,
+           input_signature(spark, table_path(source_dir, INCIDENTS)))
+    rollup = _ROLLUPS.get(key)
+    if rollup is None:
+        rollup = feature_ops.cell_week_rollup(binned_incidents(spark, source_dir, grid_size)).checkpoint(eager=True)
+        _ROLLUPS.clear()
+        _ROLLUPS[key] = rollup
     return hotspot_ops.label_hotspots(rollup, q)
 
 
