@@ -8,7 +8,7 @@ no cross join, and the subquery reuses the counts' shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hotgrid.functions import grid_floor, week_label, week_start
@@ -140,3 +140,34 @@ SELECT CAST(count(*) AS BIGINT) AS cell_weeks, max(threshold) AS threshold,
   CAST(count(DISTINCT week_start) AS BIGINT) AS weeks
 FROM ({CELL_WEEKS_SQL}) cw
 """
+
+
+def hotspot_streaks(cell_weeks: DataFrame) -> DataFrame:
+    """Per grid cell with any hotspot week: hotspot weeks, runs of consecutive hotspot weeks, the longest run.
+
+    Consecutive means calendar weeks 7 days apart. Runs are found by the
+    gaps-and-islands rule: week number minus row number is constant within a
+    run. The window is per cell over its hotspot weeks only.
+    """
+    hot = (cell_weeks.where(F.col("hotspot") == 1)
+           .select(*CELL, "week_start", (F.unix_date("week_start") / 7).cast("bigint").alias("_week_no")))
+    run = F.col("_week_no") - F.row_number().over(Window.partitionBy(*CELL).orderBy("_week_no"))
+    runs = (hot.withColumn("_run", run).groupBy(*CELL, "_run")
+            .agg(F.count(F.lit(1)).alias("length"), F.min("week_start").alias("start"),
+                 F.max("week_start").alias("end")))
+    return runs.groupBy(*CELL).agg(
+        F.sum("length").alias("hotspot_weeks"), F.count(F.lit(1)).alias("streaks"),
+        F.max("length").alias("longest_streak"), F.min("start").alias("first_hot_week"),
+        F.max("end").alias("last_hot_week"))
+
+
+HOTSPOT_STREAKS_SQL = f"""
+WITH hot AS (SELECT lat_grid, lon_grid, week_start, CAST(date_diff('day', DATE '1970-01-01', week_start) / 7 AS BIGINT)
+                    - row_number() OVER (PARTITION BY lat_grid, lon_grid ORDER BY week_start) AS run
+             FROM ({CELL_WEEKS_SQL}) c WHERE hotspot = 1),
+runs AS (SELECT lat_grid, lon_grid, run, count(*) AS length, min(week_start) AS s, max(week_start) AS e
+         FROM hot GROUP BY ALL)
+SELECT lat_grid, lon_grid, CAST(sum(length) AS BIGINT) AS hotspot_weeks, CAST(count(*) AS BIGINT) AS streaks,
+  CAST(max(length) AS BIGINT) AS longest_streak, min(s) AS first_hot_week, max(e) AS last_hot_week
+FROM runs GROUP BY lat_grid, lon_grid
+"""

@@ -6,8 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from hotgrid.functions import RAW_MISSING_TOKENS, parse_occurrence
-from hotgrid.operators.clean import CLEANED_INCIDENTS_SQL, PARSED_INCIDENTS_SQL
+from hotgrid.functions import RAW_MISSING_TOKENS, parse_occurrence, week_start
+from hotgrid.operators.clean import (
+    CLEANED_INCIDENTS_SQL,
+    PARSED_INCIDENTS_SQL,
+    parse_fields,
+    usable_coordinates,
+)
 
 NUMERIC_PROFILE_COLUMNS = ("year", "month", "day", "hour", "area", "crm_cd", "lat", "lon")
 TEXT_PROFILE_COLUMNS = ("day_of_week", "area_name", "crm_cd_desc", "premis_desc")
@@ -159,3 +164,98 @@ DESCRIBE_CATEGORICAL_SQL = "WITH cleaned AS (" + CLEANED_INCIDENTS_SQL + ")\n" +
     f"first(v ORDER BY n DESC, v) AS top, CAST(max(n) AS BIGINT) AS freq "
     f"FROM (SELECT {c} AS v, count(*) AS n FROM cleaned WHERE {c} IS NOT NULL GROUP BY {c})"
     for c in TEXT_PROFILE_COLUMNS)
+
+
+# Delay buckets in days between occurrence and ingestion: label, lowest day, highest day (None: open).
+DELAY_BUCKETS = (("0-1 days", 0, 1), ("2-7 days", 2, 7), ("8-14 days", 8, 14), ("15-28 days", 15, 28),
+                 ("29-90 days", 29, 90), ("over 90 days", 91, None))
+_DAY_MICROS = 86_400_000_000
+
+
+def reporting_delay_profile(raw: DataFrame) -> DataFrame:
+    """Kept, dated lines per delay bucket, their share, and how many arrived after their week closed.
+
+    Delay is whole days from the occurrence date to the UTC ingestion date. A
+    week closes 21 days after its Monday (14 days after it ends), as in the
+    streaming counter. One global aggregate of conditional counts, unpivoted.
+    """
+    parsed = parse_fields(raw).where(usable_coordinates() & F.col("occurred").isNotNull())
+    ingested_day = F.floor(F.unix_micros(F.col("ingested_at")) / _DAY_MICROS)
+    delay = ingested_day - F.unix_date(F.to_date("occurred"))
+    late = ingested_day >= F.unix_date(week_start(F.col("occurred"))) + 21
+    aggs = [F.count(F.lit(1)).alias("_total")]
+    for i, (_, lo, hi) in enumerate(DELAY_BUCKETS):
+        inside = (delay >= lo) if hi is None else delay.between(lo, hi)
+        if i == 0:
+            inside = delay <= hi
+        aggs += [F.count_if(inside).alias(f"_n{i}"), F.count_if(inside & late).alias(f"_late{i}")]
+    counts = parsed.agg(*aggs)
+    rows = [F.struct(F.lit(i + 1).alias("bucket_order"), F.lit(label).alias("delay"),
+                     F.col(f"_n{i}").alias("lines"),
+                     F.bround(F.try_divide(F.col(f"_n{i}") * 100.0, F.col("_total")), 2).alias("pct"),
+                     F.col(f"_late{i}").alias("after_week_close"))
+            for i, (label, _, _) in enumerate(DELAY_BUCKETS)]
+    return counts.select(F.inline(F.array(*rows)))
+
+
+def amended_reports(raw: DataFrame) -> DataFrame:
+    """Report numbers delivered with more than one crime/premise version, first and last version by file order."""
+    def text(c):
+        return F.when(~is_missing(raw, c), F.col(c))
+
+    lines = raw.select("dr_no", "record_id", text("crm_cd_desc").alias("crime"), text("premis_desc").alias("premise"))
+    version = F.struct("crime", "premise")
+    return (lines.groupBy("dr_no")
+            .agg(F.count(F.lit(1)).alias("lines"), F.count_distinct(version).alias("versions"),
+                 F.min("record_id").alias("first_record_id"), F.max("record_id").alias("last_record_id"),
+                 F.min_by(version, "record_id").alias("_first"), F.max_by(version, "record_id").alias("_last"))
+            .where(F.col("versions") > 1)
+            .select("dr_no", "lines", "versions", "first_record_id", "last_record_id",
+                    F.col("_first.crime").alias("first_crime"), F.col("_last.crime").alias("last_crime"),
+                    F.col("_first.premise").alias("first_premise"), F.col("_last.premise").alias("last_premise")))
+
+
+def _delay_case_sql() -> str:
+    parts = []
+    for i, (_, lo, hi) in enumerate(DELAY_BUCKETS):
+        if i == 0:
+            parts.append(f"WHEN delay <= {hi} THEN {i + 1}")
+        elif hi is None:
+            parts.append(f"WHEN delay >= {lo} THEN {i + 1}")
+        else:
+            parts.append(f"WHEN delay BETWEEN {lo} AND {hi} THEN {i + 1}")
+    return "CASE " + " ".join(parts) + " END"
+
+
+REPORTING_DELAY_PROFILE_SQL = f"""
+WITH p AS (SELECT * FROM ({PARSED_INCIDENTS_SQL}) x
+           WHERE lat_value IS NOT NULL AND lon_value IS NOT NULL AND lat_value <> 0 AND lon_value <> 0
+             AND occurred IS NOT NULL),
+d AS (SELECT date_diff('day', DATE '1970-01-01', CAST(ingested_at AT TIME ZONE 'UTC' AS DATE))
+             - date_diff('day', DATE '1970-01-01', CAST(occurred AS DATE)) AS delay,
+             date_diff('day', DATE '1970-01-01', CAST(ingested_at AT TIME ZONE 'UTC' AS DATE))
+             >= date_diff('day', DATE '1970-01-01', CAST(date_trunc('week', occurred) AS DATE)) + 21 AS late
+      FROM p),
+b AS (SELECT {_delay_case_sql()} AS bucket_order, late FROM d),
+labels AS (SELECT * FROM (VALUES {", ".join(f"({i + 1}, '{label}')" for i, (label, _, _) in enumerate(DELAY_BUCKETS))})
+           t(bucket_order, delay))
+SELECT CAST(l.bucket_order AS INT) AS bucket_order, l.delay, CAST(count(b.bucket_order) AS BIGINT) AS lines,
+  round_even(100.0 * count(b.bucket_order) / (SELECT count(*) FROM d), 2) AS pct,
+  CAST(count(b.bucket_order) FILTER (WHERE b.late) AS BIGINT) AS after_week_close
+FROM labels l LEFT JOIN b ON b.bucket_order = l.bucket_order
+GROUP BY l.bucket_order, l.delay ORDER BY l.bucket_order
+"""
+
+AMENDED_REPORTS_SQL = f"""
+WITH l AS (SELECT dr_no, record_id,
+             CASE WHEN {_is_missing_sql('crm_cd_desc')} THEN NULL ELSE crm_cd_desc END AS crime,
+             CASE WHEN {_is_missing_sql('premis_desc')} THEN NULL ELSE premis_desc END AS premise
+           FROM incident_reports)
+SELECT dr_no, CAST(count(*) AS BIGINT) AS lines, CAST(count(DISTINCT {{'c': crime, 'p': premise}}) AS BIGINT) AS versions,
+  min(record_id) AS first_record_id, max(record_id) AS last_record_id,
+  arg_min({{'c': crime, 'p': premise}}, record_id).c AS first_crime,
+  arg_max({{'c': crime, 'p': premise}}, record_id).c AS last_crime,
+  arg_min({{'c': crime, 'p': premise}}, record_id).p AS first_premise,
+  arg_max({{'c': crime, 'p': premise}}, record_id).p AS last_premise
+FROM l GROUP BY dr_no HAVING count(DISTINCT {{'c': crime, 'p': premise}}) > 1
+"""

@@ -140,3 +140,20 @@ def check_chronology(spark: SparkSession, source_dir: str, test_year: int = 2024
 
 def calendar_lag_features(spark: SparkSession, source_dir: str) -> DataFrame:
     return feature_ops.calendar_lag_features(stages.cell_weeks(spark, source_dir))
+
+
+# Reports added for hotspot monitoring and feed quality.
+
+def hotspot_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per cell: hotspot weeks, runs of consecutive hotspot weeks and the longest run."""
+    return hotspot_ops.hotspot_streaks(stages.cell_weeks(spark, source_dir))
+
+
+def reporting_delay_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Kept, dated lines by days from occurrence to ingestion, and how many arrived after their week closed."""
+    return profile_ops.reporting_delay_profile(stages.raw_incidents(spark, source_dir))
+
+
+def amended_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Report numbers delivered with more than one crime/premise version."""
+    return profile_ops.amended_reports(stages.raw_incidents(spark, source_dir))
