@@ -1,11 +1,12 @@
 """Batch jobs over the incident feed: clean, label, roll up and split.
 
-Each job writes its table under ``output_dir``, replacing an earlier version
-there, and returns the written table read back. Without ``output_dir`` every
-call writes to a fresh run folder under ``spark.checkpoint.dir``, so frames
-returned by earlier calls stay readable. Writing each stage cuts
-lineage, so a lost executor only recomputes the current stage, and gives
-the planner file statistics for sizing joins.
+Every job call writes its tables into a fresh run folder: a new dated
+subfolder of ``output_dir`` when one is given, otherwise of a folder under
+``spark.checkpoint.dir`` derived from ``source_dir``. Nothing earlier is
+deleted or overwritten, so frames returned by earlier calls stay readable.
+Each job returns what it wrote, read back. Writing each stage cuts lineage,
+so a lost executor only recomputes the current stage, and gives the planner
+file statistics for sizing joins.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from hotgrid.operators import clean as clean_ops
 from hotgrid.operators import features as feature_ops
 from hotgrid.operators import hotspots as hotspot_ops
 from hotgrid.plans import stages
-from hotgrid.session import checkpoint_root, run_dir
+from hotgrid.session import checkpoint_root, new_folder, run_dir
 from hotgrid.sources import read_stage, write_json, write_stage
 
 
@@ -27,9 +28,9 @@ class DataQualityError(RuntimeError):
     """Raised when a gate finds rows that must stop a build."""
 
 
-def _out(spark: SparkSession, source_dir: str, output_dir: str | None) -> str:
-    """``output_dir`` (replaced in place), or a fresh run folder under the shared root."""
-    return (output_dir or run_dir(spark, source_dir, "runs")).rstrip("/")
+def run_folder(spark: SparkSession, source_dir: str, output_dir: str | None) -> str:
+    """A fresh folder for one job call: a new subfolder of ``output_dir``, or of the shared root."""
+    return new_folder(output_dir) if output_dir else run_dir(spark, source_dir, "runs")
 
 
 def _print_row(title: str, df: DataFrame) -> None:
@@ -37,39 +38,28 @@ def _print_row(title: str, df: DataFrame) -> None:
     print(f"{title}: {json.dumps(row.asDict() if row else {}, default=str)}")
 
 
-def clean_incidents_job(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Read the raw feed as text, clean it and write the ``cleaned`` table; print the cleaning report."""
-    out = _out(spark, source_dir, output_dir)
+def clean_into(spark: SparkSession, source_dir: str, run: str) -> DataFrame:
     raw = stages.raw_incidents(spark, source_dir)
-    write_stage(clean_ops.clean_incidents(raw), f"{out}/cleaned")
+    write_stage(clean_ops.clean_incidents(raw), f"{run}/cleaned")
     _print_row("cleaning report", clean_ops.cleaning_report(raw))
-    return read_stage(spark, f"{out}/cleaned")
+    return read_stage(spark, f"{run}/cleaned")
 
 
-def hotspot_labels_job(spark: SparkSession, source_dir: str, output_dir: str | None = None,
-                       q: float = 0.75, grid_size: float = 0.01) -> DataFrame:
-    """Clean, bin and count; label cell-weeks against the ``q`` quantile; write both tables.
-
-    Writes ``cell_weeks`` and the labelled incident table ``labelled`` and
-    prints the hotspot summary. The threshold subquery reuses the counting
-    shuffle, so the cleaned table is scanned once for the cell-week table.
-    """
-    out = _out(spark, source_dir, output_dir)
-    cleaned = clean_incidents_job(spark, source_dir, out)
+def labels_into(spark: SparkSession, source_dir: str, run: str, q: float = 0.75, grid_size: float = 0.01
+                ) -> DataFrame:
+    cleaned = clean_into(spark, source_dir, run)
     binned = hotspot_ops.bin_incidents(cleaned, grid_size)
     labels = hotspot_ops.label_hotspots(hotspot_ops.cell_week_counts(binned), q)
-    write_stage(hotspot_ops.cell_week_table(labels), f"{out}/cell_weeks")
-    cell_weeks = read_stage(spark, f"{out}/cell_weeks")
-    write_stage(hotspot_ops.attach_labels(binned, cell_weeks), f"{out}/labelled")
+    write_stage(hotspot_ops.cell_week_table(labels), f"{run}/cell_weeks")
+    cell_weeks = read_stage(spark, f"{run}/cell_weeks")
+    write_stage(hotspot_ops.attach_labels(binned, cell_weeks), f"{run}/labelled")
     _print_row("hotspot summary", hotspot_ops.hotspot_summary(cell_weeks))
     return cell_weeks.select(*hotspot_ops.CELL_WEEK_COLUMNS)
 
 
-def labelled_incidents_job(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the labelled incident table (with the cell-week table it joins)."""
-    out = _out(spark, source_dir, output_dir)
-    hotspot_labels_job(spark, source_dir, out)
-    return read_stage(spark, f"{out}/labelled").select(*hotspot_ops.LABELLED_COLUMNS)
+def labelled_into(spark: SparkSession, source_dir: str, run: str) -> DataFrame:
+    labels_into(spark, source_dir, run)
+    return read_stage(spark, f"{run}/labelled").select(*hotspot_ops.LABELLED_COLUMNS)
 
 
 def _check_chronology_or_fail(table: DataFrame) -> None:
@@ -79,38 +69,62 @@ def _check_chronology_or_fail(table: DataFrame) -> None:
             f"test split starts {row['first_test_week']} before training ends {row['last_train_week']}")
 
 
-def feature_table_job(spark: SparkSession, source_dir: str, output_dir: str | None = None,
-                      test_year: int = 2024) -> DataFrame:
-    """Roll labelled incidents up to cell-weeks, add history, split by year and write.
-
-    Stops with :class:`DataQualityError` when a cell-week's incidents disagree
-    on count or label, or when the test split begins before training ends.
-    Writes ``features`` partitioned by ``split`` (the train and test tables)
-    and ``feature_columns.json``.
-    """
-    out = _out(spark, source_dir, output_dir)
-    labelled = labelled_incidents_job(spark, source_dir, out)
+def features_into(spark: SparkSession, source_dir: str, run: str, test_year: int = 2024) -> DataFrame:
+    labelled = labelled_into(spark, source_dir, run)
     checkpoint_root(spark)
     rolled = feature_ops.rollup_labelled(labelled).checkpoint(eager=True)
     bad = rolled.where(~F.col("consistent")).count()
     if bad:
         raise DataQualityError(f"{bad} cell-weeks have more than one count or label")
-    write_stage(feature_ops.feature_table(rolled, test_year), f"{out}/features", partition_by=["split"])
+    write_stage(feature_ops.feature_table(rolled, test_year), f"{run}/features", partition_by=["split"])
     write_json(spark, {"numeric": list(feature_ops.NUMERIC_FEATURES),
                        "categorical": list(feature_ops.CATEGORICAL_FEATURES),
-                       "target": feature_ops.TARGET}, f"{out}/feature_columns.json")
-    table = read_stage(spark, f"{out}/features").select(*feature_ops.FEATURE_TABLE_COLUMNS)
+                       "target": feature_ops.TARGET}, f"{run}/feature_columns.json")
+    table = read_stage(spark, f"{run}/features").select(*feature_ops.FEATURE_TABLE_COLUMNS)
     _check_chronology_or_fail(table)
     return table
 
 
+def clean_incidents_job(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Read the raw feed as text, clean it and write the ``cleaned`` table; print the cleaning report."""
+    return clean_into(spark, source_dir, run_folder(spark, source_dir, output_dir))
+
+
+def hotspot_labels_job(spark: SparkSession, source_dir: str, output_dir: str | None = None,
+                       q: float = 0.75, grid_size: float = 0.01) -> DataFrame:
+    """Clean, bin and count; label cell-weeks against the ``q`` quantile; write both tables.
+
+    Writes ``cell_weeks`` and the labelled incident table ``labelled`` and
+    prints the hotspot summary. The threshold subquery reuses the counting
+    shuffle, so the cleaned table is scanned once for the cell-week table.
+    """
+    return labels_into(spark, source_dir, run_folder(spark, source_dir, output_dir), q, grid_size)
+
+
+def labelled_incidents_job(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the labelled incident table (with the cell-week table it joins)."""
+    return labelled_into(spark, source_dir, run_folder(spark, source_dir, output_dir))
+
+
+def feature_table_job(spark: SparkSession, source_dir: str, output_dir: str | None = None,
+                      test_year: int = 2024) -> DataFrame:
+    """Roll labelled incidents up to cell-weeks, add history, split by year and write.
+
+    Stops with :class:`DataQualityError` when a cell-week's incidents disagree
+    on count or label, or when the test split begins before training ends.
+    Writes ``features`` partitioned by ``split`` (the train and test tables)
+    and ``feature_columns.json``.
+    """
+    return features_into(spark, source_dir, run_folder(spark, source_dir, output_dir), test_year)
+
+
 def snapshot_features_job(spark: SparkSession, source_dir: str, output_dir: str | None = None,
                           test_year: int = 2024) -> DataFrame:
     """History-free variant: first incident per cell-week, twelve features and label, split by year."""
-    out = _out(spark, source_dir, output_dir)
-    labelled = labelled_incidents_job(spark, source_dir, out)
+    run = run_folder(spark, source_dir, output_dir)
+    labelled = labelled_into(spark, source_dir, run)
     first = feature_ops.first_per_cell_week_from_labelled(labelled)
-    write_stage(feature_ops.snapshot_features(first, test_year), f"{out}/snapshot", partition_by=["split"])
-    table = read_stage(spark, f"{out}/snapshot")
+    write_stage(feature_ops.snapshot_features(first, test_year), f"{run}/snapshot", partition_by=["split"])
+    table = read_stage(spark, f"{run}/snapshot")
     _check_chronology_or_fail(table)
     return table.select(*feature_ops.SNAPSHOT_COLUMNS).orderBy("week_start", "year", "month", "day", "hour")

@@ -15,6 +15,7 @@ from pyspark.ml.classification import (
     LogisticRegressionModel,
     RandomForestClassificationModel,
 )
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +25,7 @@ from hotgrid.operators import models as model_ops
 from hotgrid.operators import preprocess as prep_ops
 from hotgrid.operators import quality as quality_ops
 from hotgrid.plans import incidents, stages
-from hotgrid.session import work_dir
+from hotgrid.session import new_folder, work_dir
 from hotgrid.sources import read_stage, write_stage
 
 _LOADERS = {
@@ -36,12 +37,8 @@ METRIC_COLUMNS = ("accuracy", "precision", "recall", "f1_score", "roc_auc", "tn"
 SCORE_KEYS = ("week_start", "lat_grid", "lon_grid", "hotspot")
 
 
-def _out(spark, source_dir, output_dir):
-    return incidents._out(spark, source_dir, output_dir)
-
-
-def model_dir(spark: SparkSession, source_dir: str, name: str, output_dir: str | None = None) -> str:
-    """Where a model's artifacts live: ``<output_dir>/models/<name>``, or a fixed folder per source."""
+def models_root(spark: SparkSession, source_dir: str, name: str, output_dir: str | None = None) -> str:
+    """Folder holding the saved versions of one model: ``<output_dir>/models/<name>`` or one per source."""
     if output_dir:
         return f"{output_dir.rstrip('/')}/models/{name}"
     return work_dir(spark, source_dir, "models", name)
@@ -66,18 +63,19 @@ def train_model_job(spark: SparkSession, source_dir: str, name: str, output_dir:
                     test_year: int = 2024, **params) -> DataFrame:
     """Fit, save, reload and evaluate one model; returns the one-row test metrics.
 
-    Writes ``preprocessor``, ``classifier``, ``metrics`` (JSON) and
-    ``test_scores`` to the model folder and, for the forest, ``importances``.
-    The stage tables go to ``output_dir`` or a fresh run folder.
+    A new version folder under :func:`models_root` receives ``preprocessor``,
+    ``classifier``, ``test_scores``, ``metrics`` (JSON), for the forest
+    ``importances``, and last a ``ready`` marker. The stage tables go to a
+    fresh run folder.
     """
-    out = _out(spark, source_dir, output_dir)
-    path = model_dir(spark, source_dir, name, output_dir)
-    table = incidents.feature_table_job(spark, source_dir, out, test_year)
+    run = incidents.run_folder(spark, source_dir, output_dir)
+    path = new_folder(models_root(spark, source_dir, name, output_dir))
+    table = incidents.features_into(spark, source_dir, run, test_year)
     train, test = feature_ops.time_split(table, test_year)
     spec = [*feature_ops.NUMERIC_FEATURES, *feature_ops.CATEGORICAL_FEATURES, feature_ops.TARGET, "split"]
     quality_ops.check_features(train.select(*spec), strict=True)
     preprocessor = prep_ops.fit_preprocessor(train)
-    preprocessor.write().overwrite().save(f"{path}/preprocessor")
+    preprocessor.write().save(f"{path}/preprocessor")
     weighted = train.withColumns({prep_ops.WEIGHT_COL: prep_ops.weight_column(train),
                                   prep_ops.LABEL_COL: F.col("hotspot").cast("double")})
     vectors = (preprocessor.transform(weighted)
@@ -85,20 +83,30 @@ def train_model_job(spark: SparkSession, source_dir: str, name: str, output_dir:
                .persist(StorageLevel.MEMORY_AND_DISK))
     rows = vectors.count()
     model = _estimator(name, rows, params).fit(vectors)
-    model.write().overwrite().save(f"{path}/classifier")
+    model.write().save(f"{path}/classifier")
     vectors.unpersist()
 
     preprocessor, model = load_artifacts(path, name)
     write_stage(model_ops.score(test, preprocessor, model, keep=SCORE_KEYS), f"{path}/test_scores")
     scored = read_stage(spark, f"{path}/test_scores")
-    eval_ops.model_metrics(scored).coalesce(1).write.mode("overwrite").json(f"{path}/metrics")
+    eval_ops.model_metrics(scored).coalesce(1).write.mode("errorifexists").json(f"{path}/metrics")
     if name == "random_forest":
         names = prep_ops.slot_names(preprocessor)
         write_stage(model_ops.feature_importances(spark, model, names), f"{path}/importances")
+    spark.createDataFrame([(path,)], "value string").coalesce(1).write.mode("errorifexists").text(f"{path}/ready")
     row = read_metrics(spark, path).first()
     return spark.createDataFrame([row], read_metrics(spark, path).schema)
 
 
+def latest_model_dir(spark: SparkSession, source_dir: str, name: str, output_dir: str | None = None) -> str | None:
+    """The newest complete version of a saved model, or ``None``."""
+    try:
+        marks = spark.read.text(f"{models_root(spark, source_dir, name, output_dir)}/*/ready").collect()
+    except AnalysisException:
+        return None
+    return max((r.value for r in marks), default=None)
+
+
 def read_metrics(spark: SparkSession, path: str) -> DataFrame:
     schema = ("accuracy double, precision double, recall double, f1_score double, roc_auc double, "
               "tn bigint, fp bigint, fn bigint, tp bigint")
@@ -118,15 +126,11 @@ def train_forest_job(spark: SparkSession, source_dir: str, output_dir: str | Non
 
 
 def trained_model_dir(spark: SparkSession, source_dir: str, name: str, output_dir: str | None = None) -> str:
-    """Folder of a trained model, training it first if its artifacts are not there."""
-    path = model_dir(spark, source_dir, name, output_dir)
-    try:
-        load_artifacts(path, name)
-        read_metrics(spark, path).first()
-        if name == "random_forest":
-            read_stage(spark, f"{path}/importances").first()
-    except Exception:
+    """Folder of the newest trained version of a model, training one first if there is none."""
+    path = latest_model_dir(spark, source_dir, name, output_dir)
+    if path is None:
         train_model_job(spark, source_dir, name, output_dir)
+        path = latest_model_dir(spark, source_dir, name, output_dir)
     return path
 
 
@@ -147,8 +151,9 @@ def feature_importances(spark: SparkSession, source_dir: str, output_dir: str |
 
 
 def top_importances(spark: SparkSession, source_dir: str, k: int = 20, output_dir: str | None = None) -> DataFrame:
-    top = model_ops.top_importances(feature_importances(spark, source_dir, output_dir), k)
-    out = f"{model_dir(spark, source_dir, 'random_forest', output_dir)}/top_importances"
+    path = trained_model_dir(spark, source_dir, "random_forest", output_dir)
+    top = model_ops.top_importances(read_stage(spark, f"{path}/importances"), k)
+    out = new_folder(f"{path}/top_importances")
     write_stage(top, out)
     return read_stage(spark, out).select("rank", "feature", "importance")
 

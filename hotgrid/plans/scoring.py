@@ -56,7 +56,7 @@ def score_requests_job(spark: SparkSession, source_dir: str, output_dir: str | N
     trained from ``source_dir``, trained first if absent); loading fails when
     either artifact is missing. ``at`` stamps every row of this run.
     """
-    out = incidents._out(spark, source_dir, output_dir)
+    out = incidents.run_folder(spark, source_dir, output_dir)
     path = model_path or modeling.trained_model_dir(spark, source_dir, "random_forest", output_dir)
     preprocessor, model = modeling.load_artifacts(path, "random_forest")
     at = at or datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
@@ -103,7 +103,7 @@ def check_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def export_log_csv(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the whole log as CSV in export order with a header; returns the exported frame."""
-    out = incidents._out(spark, source_dir, output_dir)
+    out = incidents.run_folder(spark, source_dir, output_dir)
     frame = log_ops.export_frame(stages.prediction_log(spark, source_dir))
     write_log_csv(frame, f"{out}/prediction_log_csv")
     return frame

@@ -58,7 +58,17 @@ def work_dir(spark: SparkSession, source_dir: str, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), "hotgrid", tag, *parts])
 
 
+def run_stamp() -> str:
+    """Sortable, unique name for one run's folder."""
+    stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def new_folder(parent: str) -> str:
+    """A fresh subfolder of ``parent`` for one run's outputs."""
+    return f"{parent.rstrip('/')}/{run_stamp()}"
+
+
 def run_dir(spark: SparkSession, source_dir: str, *parts: str) -> str:
-    """A fresh folder for one run's outputs, so results of earlier runs stay readable."""
-    stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S")
-    return work_dir(spark, source_dir, *parts, f"{stamp}-{uuid.uuid4().hex[:8]}")
+    """A fresh folder for one run's outputs under the shared root, so earlier results stay readable."""
+    return work_dir(spark, source_dir, *parts, run_stamp())

@@ -47,8 +47,8 @@ def read_incidents(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
 
 
 def write_stage(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
-    """Write a stage table, replacing an earlier version at ``path``."""
-    writer = df.write.mode("overwrite")
+    """Write a stage table to a new ``path``; an existing path is an error, never replaced."""
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
@@ -72,12 +72,13 @@ def export_log_csv(log: DataFrame, path: str) -> None:
     """Write the log as a header CSV dataset in the given column order.
 
     Every part file carries the header, so the folder reads back as one table
-    with ``header=true``; an empty log still writes the header.
+    with ``header=true``; an empty log still writes the header. ``path`` must
+    not exist yet.
     """
-    log.write.mode("overwrite").option("header", True).csv(path)
+    log.write.mode("errorifexists").option("header", True).csv(path)
 
 
 def write_json(spark: SparkSession, record: dict, path: str) -> None:
     """Write one small record (metrics, feature lists) as a JSON file."""
     spark.createDataFrame([(json.dumps(record, sort_keys=False),)], "value string") \
-        .coalesce(1).write.mode("overwrite").text(path)
+        .coalesce(1).write.mode("errorifexists").text(path)

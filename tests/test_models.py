@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hotgrid.operators import features as feature_ops
 from hotgrid.operators import models as model_ops
-from hotgrid.plans import incidents, modeling
+from hotgrid.plans import incidents, modeling, stages
 from hotgrid.sources import read_stage
 
 
@@ -21,8 +21,7 @@ def trained(spark, tiny_dir, tmp_path_factory):
 
 def test_metrics_agree_with_the_test_split(spark, tiny_dir, trained):
     out, metrics = trained
-    table = read_stage(spark, f"{out}/features")
-    test = table.where(F.col("split") == "test")
+    test = stages.feature_rows(spark, tiny_dir).where(F.col("split") == "test")
     n, hot = test.count(), test.where(F.col("hotspot") == 1).count()
     for m in metrics.values():
         assert m.tn + m.fp + m.fn + m.tp == n
@@ -33,12 +32,12 @@ def test_metrics_agree_with_the_test_split(spark, tiny_dir, trained):
         assert m.roc_auc is None or 0.0 <= m.roc_auc <= 1.0
 
 
-def test_reloaded_forest_scores_identically(spark, trained):
+def test_reloaded_forest_scores_identically(spark, tiny_dir, trained):
     out, _ = trained
-    path = f"{out}/models/random_forest"
+    path = modeling.latest_model_dir(spark, tiny_dir, "random_forest", out)
     saved = read_stage(spark, f"{path}/test_scores")
     preprocessor, model = modeling.load_artifacts(path, "random_forest")
-    test = feature_ops.time_split(read_stage(spark, f"{out}/features"))[1]
+    test = feature_ops.time_split(stages.feature_rows(spark, tiny_dir))[1]
     again = model_ops.score(test, preprocessor, model, keep=modeling.SCORE_KEYS)
     key = list(modeling.SCORE_KEYS)
     diff = saved.join(again, key).where(
@@ -49,9 +48,19 @@ def test_reloaded_forest_scores_identically(spark, trained):
         "HOTSPOT", "NOT A HOTSPOT"}
 
 
-def test_missing_artifacts_fail(spark, scratch):
+def test_missing_artifacts_fail(spark, tiny_dir, scratch):
     with pytest.raises(Exception):
         modeling.load_artifacts(f"{scratch}/nothing", "random_forest")
+    assert modeling.latest_model_dir(spark, tiny_dir, "random_forest", scratch) is None
+
+
+def test_training_again_adds_a_version_and_keeps_the_first(spark, tiny_dir, trained):
+    out, _ = trained
+    first = modeling.latest_model_dir(spark, tiny_dir, "decision_tree", out)
+    modeling.train_model_job(spark, tiny_dir, "decision_tree", out)
+    second = modeling.latest_model_dir(spark, tiny_dir, "decision_tree", out)
+    assert second > first
+    modeling.load_artifacts(first, "decision_tree")
 
 
 def test_importances_cover_every_slot_and_sum_to_one(spark, tiny_dir, trained):
