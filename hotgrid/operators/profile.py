@@ -63,22 +63,52 @@ def duplicate_count(df: DataFrame, exclude=LOAD_METADATA_COLUMNS) -> DataFrame:
     return groups.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"))
 
 
+def _value_histogram(df: DataFrame, columns) -> DataFrame:
+    """Distinct ``(column_name, value, n)`` over the numeric columns, nulls left out."""
+    long = df.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns])))
+    return long.where(F.col("value").isNotNull()).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+
+
 def describe_numeric(cleaned: DataFrame, columns=NUMERIC_PROFILE_COLUMNS, approx_accuracy: int | None = None
                      ) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max per numeric column.
 
-    Exact quartiles interpolate between order statistics with a per-value
-    map (bounded by the distinct values of the column). Pass
-    ``approx_accuracy`` for sketch quartiles with rank error ``1/accuracy``.
+    Exact statistics come from one scan into a per-column histogram of
+    distinct values (a hash aggregate that combines map-side). Quartiles
+    interpolate between order statistics with the histogram counts as
+    frequencies; the deviation is a second pass over the histogram around the
+    exact mean. The work after the scan grows with distinct values, not rows.
+    Pass ``approx_accuracy`` for sketch quartiles with rank error ``1/accuracy``
+    over the rows instead.
     """
+    if approx_accuracy:
+        return _describe_numeric_approx(cleaned, columns, approx_accuracy)
+    hist = _value_histogram(cleaned, columns)
+    stats = hist.groupBy("column_name").agg(
+        F.sum("n").alias("count"), (F.sum(F.col("value") * F.col("n")) / F.sum("n")).alias("mean"),
+        F.min("value").alias("min"), F.max("value").alias("max"),
+        F.percentile("value", [0.25, 0.5, 0.75], F.col("n")).alias("q"))
+    spread = (hist.join(stats.select("column_name", "mean"), "column_name")
+              .groupBy("column_name")
+              .agg(F.sum(F.col("n") * (F.col("value") - F.col("mean")) ** 2).alias("ss"), F.sum("n").alias("_n")))
+    order = F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("column_name"))
+    names = cleaned.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return (names.join(stats, "column_name", "left").join(spread, "column_name", "left")
+            .select("column_name", F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"), "mean",
+                    F.when(F.col("_n") > 1, F.sqrt(F.col("ss") / (F.col("_n") - 1))).alias("std"),
+                    "min", F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"),
+                    "max", order.alias("_order"))
+            .orderBy("_order").drop("_order"))
+
+
+def _describe_numeric_approx(cleaned: DataFrame, columns, accuracy: int) -> DataFrame:
     aggs = []
     for c in columns:
         x = F.col(c).cast("double")
-        q = (F.percentile_approx(x, [0.25, 0.5, 0.75], approx_accuracy) if approx_accuracy
-             else F.percentile(x, [0.25, 0.5, 0.75]))
         aggs += [F.count(x).alias(f"{c}__count"), F.avg(x).alias(f"{c}__mean"),
                  F.stddev_samp(x).alias(f"{c}__std"), F.min(x).alias(f"{c}__min"),
-                 q.alias(f"{c}__q"), F.max(x).alias(f"{c}__max")]
+                 F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy).alias(f"{c}__q"), F.max(x).alias(f"{c}__max")]
     stats = cleaned.agg(*aggs)
     rows = [F.struct(F.lit(c).alias("column_name"), F.col(f"{c}__count").alias("count"),
                      F.col(f"{c}__mean").alias("mean"), F.col(f"{c}__std").alias("std"),
