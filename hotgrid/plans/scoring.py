@@ -63,7 +63,7 @@ def score_requests_job(spark: SparkSession, source_dir: str, output_dir: str | N
     validated = request_ops.validated_requests(stages.requests(spark, source_dir),
                                                stages.vocabulary(spark, source_dir))
     write_stage(quarantine_rows(validated), f"{out}/quarantine")
-    stamp = F.lit(at).cast("timestamp_ntz")
+    stamp = F.lit(at.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
     write_stage(score_validated(validated, preprocessor, model, stamp), f"{out}/scored_requests")
     scored = read_stage(spark, f"{out}/scored_requests").select(*SCORED_COLUMNS)
     append_log(scored, log_path or work_dir(spark, source_dir, "prediction_log"))
