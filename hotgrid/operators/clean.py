@@ -106,6 +106,18 @@ def cleaning_report(raw: DataFrame) -> DataFrame:
     )
 
 
+def cleaning_report_from(rows_in: int, cleaned: DataFrame) -> DataFrame:
+    """The cleaning report from a raw row count and the written cleaned table (no second parse)."""
+    return cleaned.agg(
+        F.count(F.lit(1)).alias("rows_kept"),
+        F.min("lat").alias("min_lat"), F.max("lat").alias("max_lat"),
+        F.min("lon").alias("min_lon"), F.max("lon").alias("max_lon"),
+        F.count_distinct("area_name").alias("area_names"), F.count_distinct("crm_cd_desc").alias("crime_types"),
+    ).select(F.lit(rows_in).cast("bigint").alias("rows_in"), "rows_kept",
+             (F.lit(rows_in) - F.col("rows_kept")).cast("bigint").alias("rows_removed"),
+             "min_lat", "max_lat", "min_lon", "max_lon", "area_names", "crime_types")
+
+
 def hour_distribution(cleaned: DataFrame) -> DataFrame:
     """Cleaned incidents per hour value, the unknown hour -1 included."""
     return cleaned.groupBy("hour").agg(F.count(F.lit(1)).alias("incidents")).orderBy("hour")

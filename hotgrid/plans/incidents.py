@@ -41,8 +41,9 @@ def _print_row(title: str, df: DataFrame) -> None:
 def clean_into(spark: SparkSession, source_dir: str, run: str) -> DataFrame:
     raw = stages.raw_incidents(spark, source_dir)
     write_stage(clean_ops.clean_incidents(raw), f"{run}/cleaned")
-    _print_row("cleaning report", clean_ops.cleaning_report(raw))
-    return read_stage(spark, f"{run}/cleaned")
+    cleaned = read_stage(spark, f"{run}/cleaned")
+    _print_row("cleaning report", clean_ops.cleaning_report_from(raw.count(), cleaned))
+    return cleaned
 
 
 def labels_into(spark: SparkSession, source_dir: str, run: str, q: float = 0.75, grid_size: float = 0.01

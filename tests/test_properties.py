@@ -105,3 +105,11 @@ def _reference_hour(text):
 def test_hhmm_hours_match_the_rule(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     assert [r[0] for r in df.select(hour_from_hhmm(F.col("t"))).collect()] == [_reference_hour(t) for t in texts]
+
+
+def test_cleaning_report_from_the_written_table_matches_the_raw_report(spark, odd_dir):
+    from hotgrid.operators import clean
+    raw = stages.raw_incidents(spark, odd_dir)
+    direct = clean.cleaning_report(raw).first().asDict()
+    from_table = clean.cleaning_report_from(raw.count(), clean.clean_incidents(raw)).first().asDict()
+    assert direct == from_table
