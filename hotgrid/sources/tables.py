@@ -46,13 +46,19 @@ def read_incidents(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
     return raw.withColumns({c: F.col(c).cast("string") for c in INCIDENT_SOURCE_COLUMNS if c in raw.columns})
 
 
+def _csv_writer(writer):
+    """Header CSV that keeps text exactly: no trimming of leading or trailing blanks."""
+    return (writer.option("header", True).option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+
+
 def write_stage(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
     """Write a stage table to a new ``path``; an existing path is an error, never replaced."""
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
-        writer.option("header", True).csv(path)
+        _csv_writer(writer).csv(path)
     else:
         writer.format(fmt).save(path)
 
@@ -75,7 +81,7 @@ def export_log_csv(log: DataFrame, path: str) -> None:
     with ``header=true``; an empty log still writes the header. ``path`` must
     not exist yet.
     """
-    log.write.mode("errorifexists").option("header", True).csv(path)
+    _csv_writer(log.write.mode("errorifexists")).csv(path)
 
 
 def write_json(spark: SparkSession, record: dict, path: str) -> None:

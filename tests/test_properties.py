@@ -113,3 +113,14 @@ def test_cleaning_report_from_the_written_table_matches_the_raw_report(spark, od
     direct = clean.cleaning_report(raw).first().asDict()
     from_table = clean.cleaning_report_from(raw.count(), clean.clean_incidents(raw)).first().asDict()
     assert direct == from_table
+
+
+def test_csv_round_trip_cleans_to_the_same_table(spark, odd_dir, scratch):
+    from hotgrid.operators import clean
+    from hotgrid.sources import read_incidents, write_stage
+    raw = stages.raw_incidents(spark, odd_dir).drop("ingested_at")
+    write_stage(raw, f"{scratch}/raw_csv", fmt="csv")
+    again = read_incidents(spark, f"{scratch}/raw_csv", fmt="csv")
+    from_parquet = clean.clean_incidents(raw)
+    from_csv = clean.clean_incidents(again)
+    assert from_csv.exceptAll(from_parquet).count() == 0 and from_parquet.exceptAll(from_csv).count() == 0
