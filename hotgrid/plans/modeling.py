@@ -8,6 +8,8 @@ importances). Later reports load the saved artifacts instead of refitting.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
@@ -26,7 +28,7 @@ from hotgrid.operators import preprocess as prep_ops
 from hotgrid.operators import quality as quality_ops
 from hotgrid.plans import incidents, stages
 from hotgrid.session import new_folder, work_dir
-from hotgrid.sources import read_stage, write_stage
+from hotgrid.sources import read_stage, table_path, write_stage
 
 _LOADERS = {
     "logistic_regression": LogisticRegressionModel,
@@ -93,18 +95,27 @@ def train_model_job(spark: SparkSession, source_dir: str, name: str, output_dir:
     if name == "random_forest":
         names = prep_ops.slot_names(preprocessor)
         write_stage(model_ops.feature_importances(spark, model, names), f"{path}/importances")
-    spark.createDataFrame([(path,)], "value string").coalesce(1).write.mode("errorifexists").text(f"{path}/ready")
+    mark = f"{_input_tag(spark, source_dir)}\t{path}"
+    spark.createDataFrame([(mark,)], "value string").coalesce(1).write.mode("errorifexists").text(f"{path}/ready")
     row = read_metrics(spark, path).first()
     return spark.createDataFrame([row], read_metrics(spark, path).schema)
 
 
+def _input_tag(spark: SparkSession, source_dir: str) -> str:
+    """Digest of the incident files a model is trained from (paths, sizes, modification times)."""
+    signature = stages.input_signature(spark, table_path(source_dir, stages.INCIDENTS))
+    return hashlib.sha1(repr(signature).encode("utf-8")).hexdigest()
+
+
 def latest_model_dir(spark: SparkSession, source_dir: str, name: str, output_dir: str | None = None) -> str | None:
-    """The newest complete version of a saved model, or ``None``."""
+    """The newest complete version of a saved model trained on the current incident files, or ``None``."""
     try:
         marks = spark.read.text(f"{models_root(spark, source_dir, name, output_dir)}/*/ready").collect()
     except AnalysisException:
         return None
-    return max((r.value for r in marks), default=None)
+    tag = _input_tag(spark, source_dir)
+    paths = [m.value.split("\t", 1)[1] for m in marks if m.value.startswith(tag + "\t")]
+    return max(paths, default=None)
 
 
 def read_metrics(spark: SparkSession, path: str) -> DataFrame:
