@@ -123,7 +123,7 @@ def hour_distribution(cleaned: DataFrame) -> DataFrame:
     return cleaned.groupBy("hour").agg(F.count(F.lit(1)).alias("incidents")).orderBy("hour")
 
 
-# DuckDB reference: cleaned incidents over the raw table ``incident_reports``.
+# DuckDB SQL stating the expected result: cleaned incidents over the raw table ``incident_reports``.
 _MISSING = "('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'None', 'NaN', 'nan', '<NA>', '#N/A')"
 _NUMBER = r"'^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$'"
 

@@ -17,7 +17,7 @@ AUC_BUCKETS = 1024
 
 
 def formula_scores(test: DataFrame, threshold: Column, rolling: str = "rolling_4_week_crime_count") -> DataFrame:
-    """A reference scorer: ``p = round(r / (r + 4t), 6)``, prediction ``p > 0.5``."""
+    """A simple baseline scorer: ``p = round(r / (r + 4t), 6)``, prediction ``p > 0.5``."""
     r = F.col(rolling).cast("double")
     probability = F.round(F.try_divide(r, r + F.lit(4.0) * threshold), 6)
     return test.withColumn("probability", probability) \
@@ -125,7 +125,7 @@ def model_metrics(scored: DataFrame, label: str = TARGET) -> DataFrame:
                           "tn", "fp", "fn", "tp")
 
 
-# DuckDB reference SQL: the formula scorer on the test split of the feature table.
+# DuckDB SQL stating the expected result: the formula scorer on the test split of the feature table.
 FORMULA_SCORES_SQL = f"""
 SELECT ft.*, CAST(round(CAST(rolling_4_week_crime_count AS DOUBLE)
                         / (rolling_4_week_crime_count + 4.0 * th.t), 6) AS DOUBLE) AS probability,

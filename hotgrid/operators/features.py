@@ -203,7 +203,7 @@ def calendar_lag_features(cell_weeks: DataFrame) -> DataFrame:
         .select(*CALENDAR_LAG_COLUMNS))
 
 
-# DuckDB reference SQL, over the raw table ``incident_reports``.
+# DuckDB SQL stating the expected result, over the raw table ``incident_reports``.
 
 
 def _rollup_mode(source: str, alias: str) -> str:

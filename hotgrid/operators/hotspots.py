@@ -102,7 +102,7 @@ def hotspot_threshold_approx(counts: DataFrame, eps: float = 0.001) -> DataFrame
                  F.count_if(F.col("crime_count") >= F.col("threshold")).alias("hotspots")))
 
 
-# DuckDB reference SQL, over the raw table ``incident_reports``.
+# DuckDB SQL stating the expected result, over the raw table ``incident_reports``.
 BINNED_INCIDENTS_SQL = f"""
 SELECT cleaned.*,
   CAST(date_trunc('week', date_occ) AS DATE) AS week_start,

@@ -120,7 +120,7 @@ def slot_names(preprocessor: PipelineModel, numeric=NUMERIC_FEATURES, categorica
     return names
 
 
-# DuckDB reference SQL over the training rows of the feature table.
+# DuckDB SQL stating the expected result, over the training rows of the feature table.
 _TRAIN_SQL = f"SELECT * FROM ({FEATURE_TABLE_SQL}) ft WHERE split = 'train'"
 
 SCALER_STATISTICS_SQL = f"WITH train AS ({_TRAIN_SQL})\n" + "\nUNION ALL\n".join(

@@ -139,7 +139,7 @@ def date_audit(raw: DataFrame, column: str = "date_occ") -> DataFrame:
                    F.min(parsed).alias("earliest"), F.max(parsed).alias("latest"))
 
 
-# DuckDB reference SQL over the raw table ``incident_reports``.
+# DuckDB SQL stating the expected result, over the raw table ``incident_reports``.
 
 # Columns of the raw incident table in stored order; the last is a timestamp.
 RAW_INCIDENT_COLUMNS = (

@@ -98,7 +98,7 @@ def hotspot_footprint(first_rows: DataFrame) -> DataFrame:
             .groupBy("lat_grid", "lon_grid").agg(F.count(F.lit(1)).alias("hotspot_weeks")))
 
 
-# DuckDB reference SQL, over the raw table ``incident_reports``.
+# DuckDB SQL stating the expected result, over the raw table ``incident_reports``.
 
 FIRST_PER_CELL_WEEK_SQL = f"""
 SELECT * FROM ({LABELLED_INCIDENTS_SQL}) labelled

@@ -88,7 +88,7 @@ def test_calendar_lags_match_brute_force(spark):
     assert got == expected
 
 
-def _reference_hour(text):
+def _rule_hour(text):
     if text is None:
         return None
     digits = "".join(ch for ch in text if ch.isdigit())
@@ -104,7 +104,7 @@ def _reference_hour(text):
 @given(st.lists(st.one_of(st.none(), st.text(alphabet="0123456789: ab", max_size=7)), min_size=1, max_size=40))
 def test_hhmm_hours_match_the_rule(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
-    assert [r[0] for r in df.select(hour_from_hhmm(F.col("t"))).collect()] == [_reference_hour(t) for t in texts]
+    assert [r[0] for r in df.select(hour_from_hhmm(F.col("t"))).collect()] == [_rule_hour(t) for t in texts]
 
 
 def test_cleaning_report_from_the_written_table_matches_the_raw_report(spark, odd_dir):
