@@ -20,8 +20,10 @@ from hotgrid.plans import stages
 
 # Profiling of the raw and cleaned feed.
 
-def table_overview(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Row count and each raw column's position, name and type."""
+def table_overview(spark: SparkSession, source_dir: str, show_rows: int = 5) -> DataFrame:
+    """Row count and each raw column's position, name and type; shows the first rows by ``record_id``."""
+    if show_rows:
+        first_raw_rows(spark, source_dir, show_rows).show(truncate=40, vertical=True)
     return profile_ops.table_overview(stages.raw_incidents(spark, source_dir))
 
 

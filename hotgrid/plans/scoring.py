@@ -66,7 +66,7 @@ def score_requests_job(spark: SparkSession, source_dir: str, output_dir: str | N
     stamp = F.lit(at.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
     write_stage(score_validated(validated, preprocessor, model, stamp), f"{out}/scored_requests")
     scored = read_stage(spark, f"{out}/scored_requests").select(*SCORED_COLUMNS)
-    append_log(scored, log_path or work_dir(spark, source_dir, "prediction_log"))
+    append_checked(scored, log_path or work_dir(spark, source_dir, "prediction_log"), id_col="request_id")
     return scored
 
 
@@ -109,9 +109,9 @@ def export_log_csv(spark: SparkSession, source_dir: str, output_dir: str | None
     return frame
 
 
-def append_checked(log_rows: DataFrame, log_path: str) -> None:
+def append_checked(log_rows: DataFrame, log_path: str, id_col: str = "entry_id") -> None:
     """Append rows to a log table after :func:`check_predictions` finds nothing."""
-    bad = log_ops.check_predictions(log_rows).limit(1).count()
+    bad = log_ops.check_predictions(log_rows.withColumnRenamed(id_col, "entry_id")).limit(1).count()
     if bad:
         raise InvalidLogRows("rows with an invalid probability or prediction were not appended")
     append_log(log_rows, log_path)

@@ -278,3 +278,13 @@ def test_check_predictions(spark):
     got = {tuple(r) for r in prediction_log.check_predictions(log).collect()}
     assert got == {(2, "probability_invalid"), (3, "prediction_invalid"), (4, "probability_invalid"),
                    (4, "prediction_invalid")}
+
+
+def test_log_rows_with_violations_are_not_appended(spark, scratch):
+    from hotgrid.plans.scoring import InvalidLogRows, append_checked
+    good = spark.createDataFrame([(1, 1, 0.7)], "entry_id bigint, prediction int, probability double")
+    bad = spark.createDataFrame([(2, 2, 0.7)], "entry_id bigint, prediction int, probability double")
+    append_checked(good, f"{scratch}/log")
+    with pytest.raises(InvalidLogRows):
+        append_checked(bad, f"{scratch}/log")
+    assert [r.entry_id for r in spark.read.parquet(f"{scratch}/log").collect()] == [1]
