@@ -124,3 +124,20 @@ def test_csv_round_trip_cleans_to_the_same_table(spark, odd_dir, scratch):
     from_parquet = clean.clean_incidents(raw)
     from_csv = clean.clean_incidents(again)
     assert from_csv.exceptAll(from_parquet).count() == 0 and from_parquet.exceptAll(from_csv).count() == 0
+
+
+def test_changing_a_week_leaves_history_up_to_that_week_unchanged(spark):
+    rows = _random_cells(11, cells=3, weeks=30)
+    schema = "week_start date, lat_grid double, lon_grid double, crime_count bigint, hotspot int"
+    changed_week = sorted({r[0] for r in rows})[12]
+    altered = [(w, la, lo, c + 100 if w == changed_week else c, h) for w, la, lo, c, h in rows]
+
+    def history(data):
+        df = features.add_history(spark.createDataFrame(data, schema))
+        return {(r.week_start, r.lat_grid): tuple(r[c] for c in features.HISTORY_FEATURES) for r in df.collect()}
+
+    before, after = history(rows), history(altered)
+    for key, value in before.items():
+        if key[0] <= changed_week:
+            assert after[key] == value, key
+    assert any(after[k] != v for k, v in before.items() if k[0] > changed_week)
