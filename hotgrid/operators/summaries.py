@@ -33,10 +33,14 @@ def coverage(first_rows: DataFrame) -> DataFrame:
 
 
 def coverage_approx(dated: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct weeks, cells and area names by HyperLogLog++ (relative error ``rsd``)."""
+    """Distinct weeks, cells and area names by HyperLogLog++ (relative error ``rsd``).
+
+    A cell enters the sketch as one 64-bit hash of its two coordinates, which
+    keeps the aggregate on the fast path.
+    """
     return dated.agg(
         F.approx_count_distinct("week_start", rsd).alias("weeks"),
-        F.approx_count_distinct(F.struct("lat_grid", "lon_grid"), rsd).alias("cells"),
+        F.approx_count_distinct(F.xxhash64("lat_grid", "lon_grid"), rsd).alias("cells"),
         F.approx_count_distinct("area_name", rsd).alias("areas"),
     )
 
