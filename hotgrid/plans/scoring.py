@@ -60,8 +60,9 @@ def score_requests_job(spark: SparkSession, source_dir: str, output_dir: str | N
     path = model_path or modeling.trained_model_dir(spark, source_dir, "random_forest", output_dir)
     preprocessor, model = modeling.load_artifacts(path, "random_forest")
     at = at or datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
-    validated = request_ops.validated_requests(stages.requests(spark, source_dir),
-                                               stages.vocabulary(spark, source_dir))
+    write_stage(request_ops.validated_requests(stages.requests(spark, source_dir),
+                                               stages.vocabulary(spark, source_dir)), f"{out}/validated")
+    validated = read_stage(spark, f"{out}/validated")
     write_stage(quarantine_rows(validated), f"{out}/quarantine")
     stamp = F.lit(at.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
     write_stage(score_validated(validated, preprocessor, model, stamp), f"{out}/scored_requests")
