@@ -6,10 +6,13 @@ Each function takes the session and the folder that holds the tables as
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hotgrid.llm import licenses, pii, quality, topk_search, toxicity
+from hotgrid.llm import decontaminate, html_text, licenses, packing, pii, quality, substring_dedup, topk_search, toxicity
+from hotgrid.llm.labelled_pages import LABELLED_PAGES
 from hotgrid.session import checkpoint_root
 from hotgrid.sources import read_table
 
@@ -24,6 +27,17 @@ def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     return topk_search.top_k_search(read_table(spark, source_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
 
 
+def tokenizer_path() -> str:
+    """The byte-level BPE vocabulary in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's pieces with their places in training sequences of 1024 tokens."""
+    checkpoint_root(spark)
+    return packing.pack_pieces(packing.tokenize_pieces(_documents(spark, source_dir), tokenizer_path()))
+
+
 def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quality of every document, from a network trained on labels outside the held-out third."""
     docs = _documents(spark, source_dir)
@@ -33,6 +47,27 @@ def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
         "doc_id", quality.held_out().alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))
 
 
+def repeats_removed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's words left after passages of 50 words that a document with a smaller id also holds are cut."""
+    checkpoint_root(spark)
+    return substring_dedup.remove_repeats(_documents(spark, source_dir), keep_text=False)
+
+
+def benchmark_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words of every document that repeat ten consecutive words of a benchmark item, and a digest of those items."""
+    found = decontaminate.find_benchmark_passages(_documents(spark, source_dir), read_table(spark, source_dir, "benchmark"))
+    hit = F.aggregate("hit_spans", F.lit(0), lambda n, s: n + s["end"] - s["start"]).cast("long")
+    return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (hit > 0).alias("contaminated"))
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = read_table(spark, source_dir, "pages").select("page_id", "url", "html")
+    return html_text.extract_main_text(pages, html_text.ContentModel(LABELLED_PAGES)).select(
+        "page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
 def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Toxicity of every document, from a grammar fitted to labels outside the held-out third."""
     docs = _documents(spark, source_dir)
