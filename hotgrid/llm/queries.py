@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hotgrid.llm import decontaminate, html_text, licenses, packing, pii, quality, substring_dedup, topk_search, toxicity
+from hotgrid.llm import decontaminate, html_text, jaccard_join, licenses, packing, pii, quality, substring_dedup, topk_search, toxicity
 from hotgrid.llm.labelled_pages import LABELLED_PAGES
 from hotgrid.session import checkpoint_root
 from hotgrid.sources import read_table
@@ -27,6 +27,11 @@ def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     return topk_search.top_k_search(read_table(spark, source_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
 
 
+def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The group of every document among those that share at least 80 % of their five-word shingles."""
+    return jaccard_join.near_duplicates(_documents(spark, source_dir))
+
+
 def tokenizer_path() -> str:
     """The byte-level BPE vocabulary in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")

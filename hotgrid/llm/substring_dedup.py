@@ -21,21 +21,14 @@ import pyarrow.compute
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hotgrid.llm.stages import join_small
 from hotgrid.llm.words import find_words, mix, slices
 
 # Perfect difference covers: every shift modulo the period is a difference of two positions.
 COVERS = {7: (0, 1, 3), 13: (0, 1, 3, 9), 21: (0, 1, 4, 14, 16), 31: (0, 1, 3, 8, 12, 18), 57: (0, 1, 3, 13, 32, 36, 43, 52)}
-# Joined to the texts by broadcast up to this many rows of three or four numbers, some 100 MB; by a shuffle beyond.
-BROADCAST_ROWS = 2_000_000
 _PLACES = "key long, doc_id long, start int, end int, known boolean"
 
 
-def join_small(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
-    """Joins per-document findings to the texts, without moving the texts if there are few findings."""
-    found = found.checkpoint()
-    return docs.join(F.broadcast(found) if found.count() <= BROADCAST_ROWS else found, "doc_id", how)
-
-
 def _send(hashes: np.ndarray, docs: np.ndarray, starts: np.ndarray, all_known: bool) -> pa.RecordBatch:
     """Rows for one place per distinct hash, that of the smallest document, and runs of places already settled here.
 

@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from hotgrid.llm import substring_dedup
+from hotgrid.llm import stages
 from hotgrid.llm.substring_dedup import COVERS, remove_repeats
 
 
@@ -35,7 +35,7 @@ def test_covers_hold_every_shift(period):
 
 @pytest.mark.parametrize("size, broadcast_rows", [(50, 2_000_000), (12, 0)])
 def test_equals_comparing_all_windows(spark, monkeypatch, size, broadcast_rows):
-    monkeypatch.setattr(substring_dedup, "BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(stages, "BROADCAST_ROWS", broadcast_rows)
     rng = random.Random(4)
     text = lambda n: [rng.choice("abcdefghé") * rng.randrange(1, 4) for _ in range(n)]
     shared = [text(n) for n in (size - 1, size, size + 1, 2 * size, 200)]
