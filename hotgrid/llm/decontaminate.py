@@ -21,6 +21,7 @@ from hotgrid.llm.fm_index import FmIndex
 from hotgrid.llm.words import ALPHANUMERIC, Words, find_words, slices, text_buffer
 
 BLOCK_BYTES = 8 << 20
+SHARD_BYTES = 1 << 20
 _FOUND = {"n_words": "long", "hit_spans": "array<struct<start:int,end:int>>", "items": "array<string>"}
 
 
@@ -68,33 +69,40 @@ def _merge(covered: np.ndarray) -> list[dict]:
     return [{"start": int(a), "end": int(b)} for a, b in edges.reshape(-1, 2)]
 
 
-def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> DataFrame:
+def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, size: int = 10, cut: bool = False) -> DataFrame:
     """Adds ``n_words``, ``hit_spans`` (word positions, end exclusive, merged) and ``items`` to every row of ``docs``.
 
     A word is hit inside any occurrence of ``size`` consecutive words of a
     benchmark item, or of a whole item with fewer words. Words are runs of ASCII
     letters and digits and non-ASCII characters; A-Z equal a-z. Null and empty
     texts have no words; items without words match nothing. Existing columns of
-    the added names are replaced. The benchmark travels to the tasks in blocks
-    of at most 8 MB (or one longer item), with one pass over the texts for each.
+    the added names are replaced. With ``cut``, no columns are added; instead
+    every span leaves ``text``, with the characters up to the next word. Texts
+    without hits then stay exactly as they are.
+
+    The benchmark travels to the tasks in blocks of at most 8 MB (or one longer
+    item), with one pass over the texts for each.
     """
-    docs = docs.drop(*_FOUND)
+    own = docs.schema
+    docs = docs if cut else docs.drop(*_FOUND)
     items = benchmark.select(F.col("item_id").cast("string").alias("item"), "text").filter("item is not null and text is not null")
     blocks = max(1, math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / BLOCK_BYTES))
-    kind = StructType.fromDDL(", ".join(f"{k} {v}" for k, v in _FOUND.items()))
-    schema = StructType([*docs.schema, *(StructField(f.name, f.dataType) for f in kind)])
+    found = StructType.fromDDL(", ".join(f"{k} {v}" for k, v in _FOUND.items()))
+    if cut:  # kept apart from columns of the same name that the table may have
+        found = StructType([StructField(f"_found_{f.name}", f.dataType) for f in found])
+    schema = StructType([*docs.schema, *found])
     for block in range(blocks):
         chosen = items.filter(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block)
-        windows = Windows([tuple(r) for r in chosen.collect()], size)
-        docs = docs.mapInArrow(_marker(windows, schema, block > 0), schema)
+        windows, last = Windows([tuple(r) for r in chosen.collect()], size), block == blocks - 1
+        docs = docs.mapInArrow(_marker(windows, schema.names, block > 0, cut and last), own if cut and last else schema)
     return docs
 
 
-def _marker(windows: Windows, schema: StructType, again: bool):
-    names = schema.names
+def _marker(windows: Windows, names: list[str], again: bool, cut: bool):
+    own = names[: -len(_FOUND)]
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in slices(batches):
+        for rows, data, offsets in slices(batches, SHARD_BYTES):
             words = find_words(data, offsets, ALPHANUMERIC, fold=True)
             window, start = windows.search(words)
             change = np.zeros(len(words.starts) + 1, np.int64)
@@ -106,40 +114,33 @@ def _marker(windows: Windows, schema: StructType, again: bool):
             for doc, w in set(zip(owner.tolist(), window.tolist())):
                 found[doc].update(windows.items[w])
             if again:
-                for doc, (spans, items) in enumerate(zip(rows["hit_spans"].to_pylist(), rows["items"].to_pylist())):
+                for doc, (spans, items) in enumerate(zip(rows[names[-2]].to_pylist(), rows[names[-1]].to_pylist())):
                     found[doc].update(items)
                     for span in spans:
                         covered[words.first[doc] + span["start"] : words.first[doc] + span["end"]] = 1
             spans = [_merge(covered[a:b]) if doc in found else [] for doc, (a, b) in enumerate(zip(words.first, words.last))]
+            if cut:
+                yield pa.RecordBatch.from_arrays([_without(rows["text"], spans, words, offsets) if name == "text" else rows[name] for name in own], own)
+                continue
             new = [pa.array(words.last - words.first, pa.int64()),
                    pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
                    pa.array([sorted(found.get(doc, ())) for doc in range(rows.num_rows)], pa.list_(pa.string()))]
-            yield pa.RecordBatch.from_arrays([*rows.columns[: len(names) - len(new)], *new], names)
+            yield pa.RecordBatch.from_arrays([*(rows[name] for name in own), *new], names)
 
     return mark
 
 
-def cut_passages(docs: DataFrame) -> DataFrame:
-    """Removes the words of ``hit_spans`` from ``text``, each span with the characters up to the next word; drops the found columns.
-
-    Texts without hits stay exactly as they are.
-    """
-    schema = StructType([f for f in docs.schema if f.name not in _FOUND])
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in slices(batches):
-            spans, texts = rows["hit_spans"].to_pylist(), rows["text"].to_pylist()
-            if any(spans):
-                words = find_words(data, offsets, ALPHANUMERIC)
-                for doc, own in enumerate(spans):
-                    first, last, kept, at = words.first[doc], words.last[doc], [], offsets[doc]
-                    for span in own or ():
-                        kept.append(data[at : words.starts[first + span["start"]]].tobytes())
-                        end = first + span["end"]
-                        at = words.starts[end] if end < last else offsets[doc + 1]
-                    if own:
-                        texts[doc] = b"".join([*kept, data[at : offsets[doc + 1]].tobytes()]).decode()
-            columns = [pa.array(texts, pa.string()) if name == "text" else rows[name] for name in schema.names]
-            yield pa.RecordBatch.from_arrays(columns, schema.names)
-
-    return docs.mapInArrow(cut, schema)
+def _without(texts: pa.Array, spans: list[list[dict]], words: Words, offsets: np.ndarray) -> pa.Array:
+    """The texts without the words of their spans."""
+    if not any(spans):
+        return texts
+    out = texts.to_pylist()
+    for doc, own in enumerate(spans):
+        first, last, kept, at = words.first[doc], words.last[doc], [], offsets[doc]
+        for span in own:
+            kept.append(words.data[at : words.starts[first + span["start"]]].tobytes())
+            end = first + span["end"]
+            at = words.starts[end] if end < last else offsets[doc + 1]
+        if own:
+            out[doc] = b"".join([*kept, words.data[at : offsets[doc + 1]].tobytes()]).decode()
+    return pa.array(out, texts.type)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hotgrid.llm.tokens import PieceTokenizer
+from hotgrid.llm.tokens import shared_tokenizer
 from hotgrid.llm.words import slices
 
 ISLAND_PIECES = 4096
@@ -34,13 +34,10 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 1024,
     are cut, into full pieces; the first one takes the rest. Null and empty
     texts consist of the end id alone.
     """
-    loaded: list[PieceTokenizer] = []
-
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not loaded:
-            loaded.append(PieceTokenizer(tokenizer_path))
+        tokenizer = shared_tokenizer(tokenizer_path)
         for rows, data, offsets in slices(batches):
-            ids, bounds = loaded[0].encode(data, offsets)
+            ids, bounds = tokenizer.encode(data, offsets)
             out = []
             for doc, a, b in zip(rows["doc_id"].to_pylist(), bounds[:-1].tolist(), bounds[1:].tolist()):
                 own = np.append(ids[a:b], np.uint32(end_id)).astype("<u4")

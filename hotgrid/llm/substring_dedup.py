@@ -26,6 +26,7 @@ from hotgrid.llm.words import find_words, mix, slices
 
 # Perfect difference covers: every shift modulo the period is a difference of two positions.
 COVERS = {7: (0, 1, 3), 13: (0, 1, 3, 9), 21: (0, 1, 4, 14, 16), 31: (0, 1, 3, 8, 12, 18), 57: (0, 1, 3, 13, 32, 36, 43, 52)}
+SHARED_BYTES = 1 << 20  # texts whose equal windows are settled together
 _PLACES = "key long, doc_id long, start int, end int, known boolean"
 
 
@@ -62,7 +63,7 @@ def _anchors(size: int, period: int):
     cover, width = np.isin(np.arange(period), COVERS[period]), size - period + 1
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in slices(batches):
+        for rows, data, offsets in slices(batches, SHARED_BYTES):
             words = find_words(data, offsets)
             hashes, count = words.grams(width), words.last - words.first
             doc = np.repeat(np.arange(len(count)), count)
@@ -77,7 +78,7 @@ def _windows(size: int, period: int):
     reach = period - 1
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in slices(batches):
+        for rows, data, offsets in slices(batches, SHARED_BYTES):
             words = find_words(data, offsets)
             hashes, count = words.grams(size), words.last - words.first
             doc = np.repeat(np.arange(len(count)), count)

@@ -7,6 +7,7 @@ once, and its ids are copied wherever the piece occurs again.
 
 from __future__ import annotations
 
+import functools
 import os
 
 import numpy as np
@@ -14,8 +15,8 @@ from tokenizers import Tokenizer
 
 from hotgrid.llm.words import SLICE_BYTES, _EXACT, _spans_hash, _WORD_BASE
 
-SLOTS = 1 << 19
-POOL = 1 << 22
+SLOTS = 1 << 18
+POOL = 1 << 21
 # First bytes of characters that are surely no white space: printable ASCII, and the lead bytes of scripts without any.
 _SOLID = np.array([0x21 <= b <= 0x7E or b >= 0xC3 and b not in (0xE1, 0xE2, 0xE3) for b in range(256)])
 _LETTER = np.array([48 <= b <= 57 or 65 <= b <= 90 or 97 <= b <= 122 for b in range(256)])
@@ -102,3 +103,9 @@ class PieceTokenizer:
                 n += len(ids)
             bounds.append(bounds[-1] + n)
         return np.concatenate(parts), np.array(bounds)
+
+
+@functools.lru_cache(maxsize=1)
+def shared_tokenizer(path: str) -> PieceTokenizer:
+    """One tokenizer for all tasks that a worker process runs in turn."""
+    return PieceTokenizer(path)

@@ -13,7 +13,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
+ROWS_AT_ONCE = 1024
 _WORD_BASE = 0x9E3779B97F4A7C15
 _GRAM_BASE = 0xD6E8FEB86659FD93
 
@@ -45,7 +46,7 @@ def _powers(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
         up[0] = down[0] = 1
         np.multiply.accumulate(up, out=up)
         np.multiply.accumulate(down, out=down)
-        if n <= 4 * SLICE_BYTES:
+        if n <= 8 * SLICE_BYTES:
             _POWERS[base] = (up, down)
     return up, down
 
@@ -104,12 +105,16 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Cuts batches between rows so that each part holds about a megabyte of text, or a single longer one."""
-    for batch in batches:
-        data, offsets = text_buffer(batch.column(column))
-        row = 0
-        while row < batch.num_rows:
-            end = int(max(row + 1, np.searchsorted(offsets, offsets[row] + SLICE_BYTES, "right") - 1))
-            yield batch.slice(row, end - row), data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row]
-            row = end
+def slices(batches: Iterator[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Cuts batches between rows so that each part holds ``limit`` bytes of text at most, or a single longer one.
+
+    Also yields the bytes and offsets of the part's ``text`` column.
+    """
+    for whole in batches:
+        for at in range(0, whole.num_rows, ROWS_AT_ONCE):
+            batch, row = whole.slice(at, ROWS_AT_ONCE), 0
+            data, offsets = text_buffer(batch.column("text"))
+            while row < batch.num_rows:
+                end = int(max(row + 1, np.searchsorted(offsets, offsets[row] + limit, "right") - 1))
+                yield batch.slice(row, end - row), data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row]
+                row = end

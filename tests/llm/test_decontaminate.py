@@ -48,10 +48,11 @@ def test_hits_equal_a_plain_search(spark, monkeypatch, block_bytes):
         assert [i for s in row.hit_spans for i in range(s.start, s.end)] == sorted(hit)
 
 
-def test_cut_removes_only_the_passage(spark):
+@pytest.mark.parametrize("block_bytes", [8 << 20, 10])
+def test_cut_removes_only_the_passage(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(decontaminate, "BLOCK_BYTES", block_bytes)
     passage = "one two three four five six seven eight nine ten"
     docs = spark.createDataFrame([(1, f"Keep this. {passage.upper()}! And é this."), (2, "clean  text"), (3, None), (4, passage)], "doc_id long, text string")
-    found = decontaminate.find_benchmark_passages(docs, spark.createDataFrame([(1, passage)], "item_id long, text string"))
-    cut = decontaminate.cut_passages(found)
+    cut = decontaminate.find_benchmark_passages(docs, spark.createDataFrame([(1, passage)], "item_id long, text string"), cut=True)
     assert cut.columns == docs.columns
     assert {r.doc_id: r.text for r in cut.collect()} == {1: "Keep this. And é this.", 2: "clean  text", 3: None, 4: ""}
