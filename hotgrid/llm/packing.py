@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hotgrid.llm.tokens import shared_tokenizer
+from hotgrid.llm.tokens import TEXT_BYTES, shared_tokenizer
 from hotgrid.llm.words import slices
 
 ISLAND_PIECES = 4096
@@ -36,7 +36,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 1024,
     """
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = shared_tokenizer(tokenizer_path)
-        for rows, data, offsets in slices(batches):
+        for rows, data, offsets in slices(batches, TEXT_BYTES):
             ids, bounds = tokenizer.encode(data, offsets)
             out = []
             for doc, a, b in zip(rows["doc_id"].to_pylist(), bounds[:-1].tolist(), bounds[1:].tolist()):

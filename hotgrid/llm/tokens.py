@@ -13,10 +13,11 @@ import os
 import numpy as np
 from tokenizers import Tokenizer
 
-from hotgrid.llm.words import SLICE_BYTES, _EXACT, _spans_hash, _WORD_BASE
+from hotgrid.llm.words import _EXACT, _spans_hash, _WORD_BASE
 
-SLOTS = 1 << 18
-POOL = 1 << 21
+SLOTS = 1 << 20
+POOL = 1 << 23
+TEXT_BYTES = 1 << 20  # texts encoded together; more of them share more pieces
 # First bytes of characters that are surely no white space: printable ASCII, and the lead bytes of scripts without any.
 _SOLID = np.array([0x21 <= b <= 0x7E or b >= 0xC3 and b not in (0xE1, 0xE2, 0xE3) for b in range(256)])
 _LETTER = np.array([48 <= b <= 57 or 65 <= b <= 90 or 97 <= b <= 122 for b in range(256)])
@@ -33,7 +34,7 @@ class PieceTokenizer:
         self._clear()
 
     def _clear(self) -> None:
-        self.keys, self.at, self.size = np.zeros(SLOTS, np.uint64), np.zeros(SLOTS, np.int64), np.zeros(SLOTS, np.int64)
+        self.keys, self.at, self.size = np.zeros(SLOTS, np.uint64), np.zeros(SLOTS, np.int32), np.zeros(SLOTS, np.int32)
         self.pool, self.used = np.zeros(POOL, np.uint32), 0
 
     @staticmethod
@@ -59,7 +60,7 @@ class PieceTokenizer:
         """Ids of all texts, and the place where each text's ids begin (one more for the end)."""
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
-        if len(data) > 4 * SLICE_BYTES:  # one very long text
+        if len(data) > 4 * TEXT_BYTES:  # one very long text
             return self._encode_long(data, offsets)
         starts = self._cuts(data, offsets)
         ends = np.append(starts[1:], len(data))
@@ -93,9 +94,9 @@ class PieceTokenizer:
         parts, bounds = [], [0]
         for a, b in zip(offsets[:-1], offsets[1:]):
             cuts, n = self._cuts(data[a:b], np.array([0, b - a])) if b > a else np.zeros(0, int), 0
-            edges = [a, *(a + cuts[np.flatnonzero(np.diff(cuts // SLICE_BYTES)) + 1]), b]
+            edges = [a, *(a + cuts[np.flatnonzero(np.diff(cuts // TEXT_BYTES)) + 1]), b]
             for x, y in zip(edges[:-1], edges[1:]):
-                if y - x > 4 * SLICE_BYTES:  # no blank for megabytes
+                if y - x > 4 * TEXT_BYTES:  # no blank for megabytes
                     ids = np.array(self.tokenizer.encode(data[x:y].tobytes().decode(), add_special_tokens=False).ids, np.uint32)
                 else:
                     ids = self.encode(data[x:y], np.array([0, y - x]))[0]

@@ -21,7 +21,7 @@ ODD = ["a  b\n\nc \n d\ne", "", " ", "\n", None, "a\n", " a", "   x", "don't '
 
 @pytest.mark.parametrize("slice_bytes", [1 << 20, 40])
 def test_cached_ids_equal_the_tokenizer(monkeypatch, slice_bytes):
-    monkeypatch.setattr(tokens, "SLICE_BYTES", slice_bytes)
+    monkeypatch.setattr(tokens, "TEXT_BYTES", slice_bytes)
     rng, fast = random.Random(1), tokens.PieceTokenizer(tokenizer_path())
     texts = ODD + ["".join(rng.choice("ab \n\t\r'sé×  ñ.,1!<|😀　\u0085") for _ in range(rng.randrange(60))) for _ in range(2000)]
     ids, at = fast.encode(*text_buffer(pa.array(texts)))
