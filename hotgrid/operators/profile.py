@@ -120,14 +120,16 @@ def _describe_numeric_approx(cleaned: DataFrame, columns, accuracy: int) -> Data
 
 
 def describe_categorical(cleaned: DataFrame, columns=TEXT_PROFILE_COLUMNS) -> DataFrame:
-    """Non-null count, distinct values, most frequent value (ties to the smallest) and its count."""
+    """Non-null count, distinct values, most frequent value (ties to the smallest) and its count.
+
+    A column without any value keeps its row, with counts of 0 and no top value.
+    """
     long = cleaned.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns])))
-    counts = (long.where(F.col("value").isNotNull())
-              .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")))
-    best = F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("value").alias("value")))
+    counts = long.groupBy("column_name", "value").agg(F.count("value").alias("n"))
+    best = F.min(F.when(F.col("value").isNotNull(), F.struct((-F.col("n")).alias("neg_n"), F.col("value").alias("value"))))
     return counts.groupBy("column_name").agg(
-        F.sum("n").alias("count"), F.count(F.lit(1)).alias("distinct"), best.alias("best"),
+        F.sum("n").alias("count"), F.count("value").alias("distinct"), best.alias("best"),
     ).select("column_name", "count", "distinct", F.col("best.value").alias("top"),
              (-F.col("best.neg_n")).alias("freq"))
 
@@ -197,7 +199,7 @@ DESCRIBE_CATEGORICAL_SQL = "WITH cleaned AS (" + CLEANED_INCIDENTS_SQL + ")\n" +
 
 
 # Delay buckets in days between occurrence and ingestion: label, lowest day, highest day (None: open).
-DELAY_BUCKETS = (("0-1 days", 0, 1), ("2-7 days", 2, 7), ("8-14 days", 8, 14), ("15-28 days", 15, 28),
+DELAY_BUCKETS = (("up to 1 day", 0, 1), ("2-7 days", 2, 7), ("8-14 days", 8, 14), ("15-28 days", 15, 28),
                  ("29-90 days", 29, 90), ("over 90 days", 91, None))
 _DAY_MICROS = 86_400_000_000
 

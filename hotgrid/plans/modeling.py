@@ -75,7 +75,7 @@ def train_model_job(spark: SparkSession, source_dir: str, name: str, output_dir:
     table = incidents.features_into(spark, source_dir, run, test_year)
     train, test = feature_ops.time_split(table, test_year)
     spec = [*feature_ops.NUMERIC_FEATURES, *feature_ops.CATEGORICAL_FEATURES, feature_ops.TARGET, "split"]
-    quality_ops.check_features(train.select(*spec), strict=True)
+    quality_ops.check_features(table.select(*spec), strict=True)  # both splits: a null in either stops the run
     preprocessor = prep_ops.fit_preprocessor(train)
     preprocessor.write().save(f"{path}/preprocessor")
     weighted = train.withColumns({prep_ops.WEIGHT_COL: prep_ops.weight_column(train),

@@ -37,7 +37,8 @@ def read_incidents(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
     if fmt == "parquet":
         raw = spark.read.parquet(path)
     elif fmt == "csv":
-        raw = (spark.read.option("header", True).option("escape", '"').option("inferSchema", False).csv(path))
+        raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+               .option("inferSchema", False).csv(path))
         raw = raw.toDF(*[_snake(c) for c in raw.columns])
         if "record_id" not in raw.columns:
             raw = raw.withColumn("record_id", F.monotonically_increasing_id())
@@ -65,7 +66,8 @@ def write_stage(df: DataFrame, path: str, fmt: str = "parquet", partition_by: li
 
 def read_stage(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     if fmt == "csv":
-        return spark.read.option("header", True).option("inferSchema", True).csv(path)
+        return (spark.read.option("header", True).option("inferSchema", True).option("escape", '"')
+                .option("multiLine", True).csv(path))
     return spark.read.format(fmt).load(path)
 
 

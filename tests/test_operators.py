@@ -12,7 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from hotgrid.functions import grid_floor, hour_from_hhmm, parse_occurrence, week_label, week_start
-from hotgrid.operators import clean, evaluate, features, hotspots, prediction_log, preprocess, requests
+from hotgrid.operators import clean, evaluate, features, hotspots, prediction_log, preprocess, profile, requests
 
 RAW_SCHEMA = ("record_id bigint, date_occ string, time_occ string, area string, area_name string, crm_cd string, "
               "crm_cd_desc string, premis_desc string, lat string, lon string")
@@ -226,10 +226,10 @@ REQUEST_SCHEMA = ("request_id bigint, year string, month string, day_of_week str
 
 def _request(request_id, **changes):
     # a made-up scoring form
-    base = dict(year="2024", month="December", day_of_week="Saturday", hour="22", area="1", area_name="Central",
-                lat_grid="34.05", lon_grid="-118.25", dominant_crime_type="VEHICLE - STOLEN",
-                dominant_premise="STREET", prev_week_crime_count="8", prev_2_week_crime_count="6",
-                prev_3_week_crime_count="7", rolling_4_week_crime_count="25", grid_total_previous_crimes="150",
+    base = dict(year="2025", month="March", day_of_week="Tuesday", hour="9", area="7", area_name="Wilshire",
+                lat_grid="34.06", lon_grid="-118.34", dominant_crime_type="BURGLARY",
+                dominant_premise="PARKING LOT", prev_week_crime_count="3", prev_2_week_crime_count="0",
+                prev_3_week_crime_count="5", rolling_4_week_crime_count="11", grid_total_previous_crimes="64",
                 crime_count=None, hotspot=None)
     base.update(changes)
     return (request_id, *base.values())
@@ -265,8 +265,8 @@ def test_check_ranges(spark):
         _request(2, area="27", lat_grid="3.405", day_of_week="SATURDAY", prev_week_crime_count="-1"),
         _request(3, area_name="Nowhere"),
     ], REQUEST_SCHEMA)
-    vocab = spark.createDataFrame([("area_names", "Central"), ("crime_types", "VEHICLE - STOLEN"),
-                                   ("premises", "STREET")], "field string, value string")
+    vocab = spark.createDataFrame([("area_names", "Wilshire"), ("crime_types", "BURGLARY"),
+                                   ("premises", "PARKING LOT")], "field string, value string")
     got = {tuple(r) for r in requests.check_ranges(requests.normalize_requests(raw), vocab).collect()}
     assert got == {(2, "area", "out_of_range"), (2, "lat_grid", "out_of_range"), (2, "day_of_week", "unknown_value"),
                    (2, "prev_week_crime_count", "out_of_range"), (3, "area_name", "unknown_value")}
@@ -288,3 +288,16 @@ def test_log_rows_with_violations_are_not_appended(spark, scratch):
     with pytest.raises(InvalidLogRows):
         append_checked(bad, f"{scratch}/log")
     assert [r.entry_id for r in spark.read.parquet(f"{scratch}/log").collect()] == [1]
+
+
+def test_describe_categorical_keeps_columns_without_values(spark):
+    rows = spark.createDataFrame([("a", None), ("a", None), (None, None)], "area_name string, premise string")
+    got = {tuple(r) for r in profile.describe_categorical(rows, ["area_name", "premise"]).collect()}
+    assert got == {("area_name", 2, 1, "a", 2), ("premise", 0, 0, None, None)}
+
+
+def test_csv_stage_keeps_quotes_and_line_breaks(spark, scratch):
+    from hotgrid.sources.tables import read_stage, write_stage
+    rows = [(1, 'says "so", twice'), (2, "two\nlines")]  # made-up text with awkward characters
+    write_stage(spark.createDataFrame(rows, "id int, text string"), f"{scratch}/stage", "csv")
+    assert sorted(tuple(r) for r in read_stage(spark, f"{scratch}/stage", "csv").collect()) == rows
