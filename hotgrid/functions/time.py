@@ -21,11 +21,12 @@ def _strict_timestamp(col: Column, pattern: str, fmt: str) -> Column:
     """``timestamp_ntz`` of text matching ``pattern`` that names a real time in ``fmt``; else null.
 
     The regex pins the shape (field widths, separators); the formatter rejects
-    impossible dates such as ``02/30/2022``. The wall-clock value is kept, so
-    run sessions in UTC (as :func:`hotgrid.session.build_session` does) to
-    avoid daylight-saving gaps of the session zone.
+    impossible dates such as ``02/30/2022``. The text is read as UTC and counted
+    from the epoch, so the wall-clock value is the same in every session zone.
     """
-    return F.when(col.rlike(pattern), F.try_to_timestamp(col, F.lit(fmt))).cast("timestamp_ntz")
+    instant = F.when(col.rlike(pattern), F.try_to_timestamp(F.concat(col, F.lit(" +00:00")), F.lit(f"{fmt} XXX")))
+    since_epoch = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.unix_seconds(instant).cast("decimal(18,6)"))
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + since_epoch
 
 
 def parse_occurrence(col: Column) -> Column:

@@ -102,7 +102,8 @@ def rollup_labelled(labelled: DataFrame) -> DataFrame:
 def inconsistent_groups(labelled: DataFrame) -> DataFrame:
     """Dated cell-weeks with more than one distinct non-null count or label."""
     dated = labelled.where(F.col("week_start").isNotNull())
-    return (dated.groupBy(*KEY)
+    return (dated.select(*KEY, "crime_count", "hotspot").distinct()  # few rows are left per cell-week
+            .groupBy(*KEY)
             .agg(F.count_distinct("crime_count").alias("count_values"),
                  F.count_distinct("hotspot").alias("label_values"))
             .where((F.col("count_values") > 1) | (F.col("label_values") > 1)))

@@ -20,8 +20,8 @@ from hotgrid.operators import clean as clean_ops
 from hotgrid.operators import features as feature_ops
 from hotgrid.operators import hotspots as hotspot_ops
 from hotgrid.plans import stages
-from hotgrid.session import checkpoint_root, new_folder, run_dir
-from hotgrid.sources import read_stage, write_json, write_stage
+from hotgrid.session import checkpoint_root, new_folder, run_dir, work_dir
+from hotgrid.sources import read_stage, table_path, write_json, write_stage
 
 
 class DataQualityError(RuntimeError):
@@ -116,7 +116,26 @@ def feature_table_job(spark: SparkSession, source_dir: str, output_dir: str | No
     Writes ``features`` partitioned by ``split`` (the train and test tables)
     and ``feature_columns.json``.
     """
-    return features_into(spark, source_dir, run_folder(spark, source_dir, output_dir), test_year)
+    parent, tag = _feature_tables(spark, source_dir, output_dir, test_year)
+    path = new_folder(parent)
+    table = features_into(spark, source_dir, path, test_year)
+    stages.mark_ready(spark, path, tag)
+    return table
+
+
+def _feature_tables(spark: SparkSession, source_dir: str, output_dir: str | None, test_year: int) -> tuple[str, str]:
+    """Folder of all written feature tables, and the tag of those made from the current incident files."""
+    parent = f"{output_dir.rstrip('/')}/feature_tables" if output_dir else work_dir(spark, source_dir, "feature_tables")
+    return parent, f"{stages.input_signature(spark, table_path(source_dir, stages.INCIDENTS))}:{test_year}"
+
+
+def current_features(spark: SparkSession, source_dir: str, output_dir: str | None = None, test_year: int = 2024
+                     ) -> DataFrame:
+    """The feature table written last from the current incident files; written first if there is none."""
+    path = stages.newest_ready(spark, *_feature_tables(spark, source_dir, output_dir, test_year))
+    if path is None:
+        return feature_table_job(spark, source_dir, output_dir, test_year)
+    return read_stage(spark, f"{path}/features").select(*feature_ops.FEATURE_TABLE_COLUMNS)
 
 
 def snapshot_features_job(spark: SparkSession, source_dir: str, output_dir: str | None = None,

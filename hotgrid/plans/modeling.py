@@ -8,8 +8,6 @@ importances). Later reports load the saved artifacts instead of refitting.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
@@ -17,7 +15,6 @@ from pyspark.ml.classification import (
     LogisticRegressionModel,
     RandomForestClassificationModel,
 )
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,22 +58,29 @@ def load_artifacts(path: str, name: str):
     return PipelineModel.load(f"{path}/preprocessor"), _LOADERS[name].load(f"{path}/classifier")
 
 
+def check_inputs(table: DataFrame, numeric=feature_ops.NUMERIC_FEATURES, categorical=feature_ops.CATEGORICAL_FEATURES
+                 ) -> None:
+    """Stop training when a model input is leaked, unexpected, missing or not numeric, or null in either split."""
+    used = [c for c in (*numeric, *categorical) if c in table.columns]
+    quality_ops.check_features(table.select(*used, feature_ops.TARGET, "split"), strict=True)
+
+
 def train_model_job(spark: SparkSession, source_dir: str, name: str, output_dir: str | None = None,
-                    test_year: int = 2024, **params) -> DataFrame:
+                    test_year: int = 2024, numeric=feature_ops.NUMERIC_FEATURES,
+                    categorical=feature_ops.CATEGORICAL_FEATURES, **params) -> DataFrame:
     """Fit, save, reload and evaluate one model; returns the one-row test metrics.
 
     A new version folder under :func:`models_root` receives ``preprocessor``,
     ``classifier``, ``test_scores``, ``metrics`` (JSON), for the forest
-    ``importances``, and last a ``ready`` marker. The stage tables go to a
-    fresh run folder.
+    ``importances``, and last a ``ready`` marker. All models train from the
+    same written feature table while the incident files are unchanged.
     """
-    run = incidents.run_folder(spark, source_dir, output_dir)
+    signature = stages.input_signature(spark, table_path(source_dir, stages.INCIDENTS))
     path = new_folder(models_root(spark, source_dir, name, output_dir))
-    table = incidents.features_into(spark, source_dir, run, test_year)
+    table = incidents.current_features(spark, source_dir, output_dir, test_year)
     train, test = feature_ops.time_split(table, test_year)
-    spec = [*feature_ops.NUMERIC_FEATURES, *feature_ops.CATEGORICAL_FEATURES, feature_ops.TARGET, "split"]
-    quality_ops.check_features(table.select(*spec), strict=True)  # both splits: a null in either stops the run
-    preprocessor = prep_ops.fit_preprocessor(train)
+    check_inputs(table, numeric, categorical)
+    preprocessor = prep_ops.fit_preprocessor(train, numeric, categorical)
     preprocessor.write().save(f"{path}/preprocessor")
     weighted = train.withColumns({prep_ops.WEIGHT_COL: prep_ops.weight_column(train),
                                   prep_ops.LABEL_COL: F.col("hotspot").cast("double")})
@@ -93,29 +97,17 @@ def train_model_job(spark: SparkSession, source_dir: str, name: str, output_dir:
     scored = read_stage(spark, f"{path}/test_scores")
     eval_ops.model_metrics(scored).coalesce(1).write.mode("errorifexists").json(f"{path}/metrics")
     if name == "random_forest":
-        names = prep_ops.slot_names(preprocessor)
+        names = prep_ops.slot_names(preprocessor, numeric, categorical)
         write_stage(model_ops.feature_importances(spark, model, names), f"{path}/importances")
-    mark = f"{_input_tag(spark, source_dir)}\t{path}"
-    spark.createDataFrame([(mark,)], "value string").coalesce(1).write.mode("errorifexists").text(f"{path}/ready")
+    stages.mark_ready(spark, path, signature)
     row = read_metrics(spark, path).first()
     return spark.createDataFrame([row], read_metrics(spark, path).schema)
 
 
-def _input_tag(spark: SparkSession, source_dir: str) -> str:
-    """Digest of the incident files a model is trained from (paths, sizes, modification times)."""
-    signature = stages.input_signature(spark, table_path(source_dir, stages.INCIDENTS))
-    return hashlib.sha1(repr(signature).encode("utf-8")).hexdigest()
-
-
 def latest_model_dir(spark: SparkSession, source_dir: str, name: str, output_dir: str | None = None) -> str | None:
     """The newest complete version of a saved model trained on the current incident files, or ``None``."""
-    try:
-        marks = spark.read.text(f"{models_root(spark, source_dir, name, output_dir)}/*/ready").collect()
-    except AnalysisException:
-        return None
-    tag = _input_tag(spark, source_dir)
-    paths = [m.value.split("\t", 1)[1] for m in marks if m.value.startswith(tag + "\t")]
-    return max(paths, default=None)
+    return stages.newest_ready(spark, models_root(spark, source_dir, name, output_dir),
+                               stages.input_signature(spark, table_path(source_dir, stages.INCIDENTS)))
 
 
 def read_metrics(spark: SparkSession, path: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,7 +68,8 @@ def score_requests_job(spark: SparkSession, source_dir: str, output_dir: str | N
     stamp = F.lit(at.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
     write_stage(score_validated(validated, preprocessor, model, stamp), f"{out}/scored_requests")
     scored = read_stage(spark, f"{out}/scored_requests").select(*SCORED_COLUMNS)
-    append_checked(scored, log_path or work_dir(spark, source_dir, "prediction_log"), id_col="request_id")
+    log_path = log_path or work_dir(spark, source_dir, "prediction_log")
+    append_checked(log_ops.with_entry_ids(scored, last_entry(spark, log_path)), log_path)
     return scored
 
 
@@ -110,9 +112,17 @@ def export_log_csv(spark: SparkSession, source_dir: str, output_dir: str | None
     return frame
 
 
-def append_checked(log_rows: DataFrame, log_path: str, id_col: str = "entry_id") -> None:
+def last_entry(spark: SparkSession, log_path: str) -> int:
+    """The largest ``entry_id`` of a log, or 0 for a log that doesn't exist yet."""
+    try:
+        return spark.read.parquet(log_path).agg(F.max("entry_id")).first()[0] or 0
+    except AnalysisException:
+        return 0
+
+
+def append_checked(log_rows: DataFrame, log_path: str) -> None:
     """Append rows to a log table after :func:`check_predictions` finds nothing."""
-    bad = log_ops.check_predictions(log_rows.withColumnRenamed(id_col, "entry_id")).limit(1).count()
+    bad = log_ops.check_predictions(log_rows).limit(1).count()
     if bad:
         raise InvalidLogRows("rows with an invalid probability or prediction were not appended")
     append_log(log_rows, log_path)

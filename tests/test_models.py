@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import datetime
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from hotgrid.operators import features as feature_ops
 from hotgrid.operators import models as model_ops
-from hotgrid.plans import incidents, modeling, stages
+from hotgrid.operators import prediction_log as log_ops
+from hotgrid.operators.quality import GateFailed
+from hotgrid.plans import incidents, modeling, scoring, stages
 from hotgrid.sources import read_stage
 
 
@@ -96,3 +101,43 @@ def test_inconsistent_labels_are_found_however_partitioned(spark, tiny_dir, scra
     assert [(r.week_start, r.lat_grid, r.lon_grid, r.count_values) for r in found] == [
         (busy.week_start, busy.lat_grid, busy.lon_grid, 2)]
     assert feature_ops.rollup_labelled(broken).where(~F.col("consistent")).count() == 1
+
+
+def test_models_share_one_feature_table(spark, tiny_dir, trained):
+    out, _ = trained
+    assert len(list(Path(out, "feature_tables").iterdir())) == 1
+
+
+def test_training_stops_on_unfit_inputs(spark, tiny_dir, trained):
+    table = incidents.current_features(spark, tiny_dir, trained[0]).withColumn("noise", F.lit(1))
+    modeling.check_inputs(table)
+    numeric = feature_ops.NUMERIC_FEATURES
+    for unfit, used in ((table, (*numeric, "crime_count")), (table, (*numeric, "noise")), (table.drop("hour"), numeric),
+                        (table.withColumn("hour", F.when(F.col("split") == "train", F.col("hour"))), numeric)):
+        with pytest.raises(GateFailed):
+            modeling.check_inputs(unfit, used)
+
+
+def test_log_reports_read_what_scoring_wrote(spark, tiny_dir, trained, scratch):
+    model = modeling.latest_model_dir(spark, tiny_dir, "random_forest", trained[0])
+    at = datetime.datetime(2025, 5, 6, 7, 8, 9)
+    scored = [scoring.score_requests_job(spark, tiny_dir, scratch, at, model, f"{scratch}/log").count() for _ in range(2)]
+    log = spark.read.parquet(f"{scratch}/log")
+    assert scored[0] > 0 and log.select("entry_id").distinct().count() == sum(scored)
+    assert log_ops.log_kpis(log).first().total == sum(scored)
+    assert log_ops.map_points(log).count() == sum(scored) == log_ops.filter_log(log).count()
+    assert [tuple(r) for r in log_ops.daily_trend(log).collect()] == [(at.date(), sum(scored))]
+    assert log_ops.probability_histogram(log).agg(F.sum("entries")).first()[0] == sum(scored)
+    assert log_ops.log_facets(log).count() > 0 and log_ops.check_predictions(log).count() == 0
+
+
+def test_unchanged_files_reuse_the_rollup_and_changed_ones_do_not(spark, tiny_dir, scratch):
+    folder = f"{scratch}/incident_reports.parquet"
+    lines = spark.read.parquet(f"{tiny_dir}/incident_reports.parquet")
+    lines.write.parquet(folder)
+    first = stages.input_signature(spark, folder)
+    before = stages.cell_weeks(spark, scratch).agg(F.sum("crime_count")).first()[0]
+    assert stages.input_signature(spark, folder) == first
+    lines.write.mode("append").parquet(folder)
+    assert stages.input_signature(spark, folder) != first
+    assert stages.cell_weeks(spark, scratch).agg(F.sum("crime_count")).first()[0] == 2 * before

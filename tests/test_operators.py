@@ -77,6 +77,15 @@ def test_parse_occurrence_is_strict(spark):
                    datetime.datetime(2020, 3, 1), None, None, None]
 
 
+def test_dates_do_not_depend_on_the_session_zone(spark):
+    df = spark.createDataFrame([("03/08/2020 02:30:00 AM",)], "t string")  # skipped by daylight saving in Los Angeles
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert df.select(parse_occurrence(F.col("t"))).first()[0] == datetime.datetime(2020, 3, 8, 2, 30)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def test_monday_weeks(spark):
     days = [datetime.date(2020, 1, 1), datetime.date(2023, 12, 31), datetime.date(2024, 1, 1)]
     df = spark.createDataFrame([(d,) for d in days], "d date")
@@ -301,3 +310,13 @@ def test_csv_stage_keeps_quotes_and_line_breaks(spark, scratch):
     rows = [(1, 'says "so", twice'), (2, "two\nlines")]  # made-up text with awkward characters
     write_stage(spark.createDataFrame(rows, "id int, text string"), f"{scratch}/stage", "csv")
     assert sorted(tuple(r) for r in read_stage(spark, f"{scratch}/stage", "csv").collect()) == rows
+
+
+def test_csv_records_are_numbered_by_file_and_line(spark, tmp_path):
+    from hotgrid.sources.tables import read_incidents
+    # made-up lines; the second file is the largest, which Spark reads first
+    for name, texts in {"a.csv": ["1", "2"], "b.csv": ["3", '"4\nstill 4"', *map(str, range(5, 40))], "c.csv": ["40"]}.items():
+        (tmp_path / name).write_text("LOCATION,LAT\n" + "".join(f"{t},34.1\n" for t in texts))
+    rows = read_incidents(spark, str(tmp_path), "csv").orderBy("record_id").collect()
+    assert [int(r.location.split("\n")[0]) for r in rows] == list(range(1, 41))
+    assert len({r.record_id for r in rows}) == 40
