@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -37,7 +37,7 @@ def first_rows(df: DataFrame, n: int = 5, order_by: str = "record_id") -> DataFr
     return df.orderBy(order_by).limit(n)
 
 
-def is_missing(df: DataFrame, name: str) -> F.Column:
+def is_missing(df: DataFrame, name: str) -> Column:
     col = F.col(name)
     if isinstance(df.schema[name].dataType, StringType):
         return col.isNull() | col.isin(list(RAW_MISSING_TOKENS))
@@ -87,21 +87,46 @@ def describe_numeric(cleaned: DataFrame, columns=NUMERIC_PROFILE_COLUMNS, approx
     hist = _value_histogram(cleaned, columns)
     stats = hist.groupBy("column_name").agg(
         F.sum("n").alias("count"), (F.sum(F.col("value") * F.col("n")) / F.sum("n")).alias("mean"),
-        F.min("value").alias("min"), F.max("value").alias("max"),
-        F.percentile("value", [0.25, 0.5, 0.75], F.col("n")).alias("q"))
-    spread = (hist.join(stats.select("column_name", "mean"), "column_name")
-              .groupBy("column_name")
-              .agg(F.sum(F.col("n") * (F.col("value") - F.col("mean")) ** 2).alias("ss"), F.sum("n").alias("_n")))
+        F.min("value").alias("min"), F.max("value").alias("max"))
+    placed = _with_positions(hist.join(stats, "column_name"))
+    shape = placed.groupBy("column_name").agg(
+        F.sum(F.col("n") * (F.col("value") - F.col("mean")) ** 2).alias("ss"),
+        *[_value_at(q).alias(f"q{int(q * 100)}") for q in (0.25, 0.5, 0.75)])
     order = F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("column_name"))
     names = cleaned.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
-    return (names.join(stats, "column_name", "left").join(spread, "column_name", "left")
+    return (names.join(stats, "column_name", "left").join(shape, "column_name", "left")
             .select("column_name", F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"), "mean",
-                    F.when(F.col("_n") > 1, F.sqrt(F.col("ss") / (F.col("_n") - 1))).alias("std"),
-                    "min", F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"),
-                    "max", order.alias("_order"))
+                    F.when(F.col("count") > 1, F.sqrt(F.col("ss") / (F.col("count") - 1))).alias("std"),
+                    "min", "q25", "q50", "q75", "max", order.alias("_order"))
             .orderBy("_order").drop("_order"))
 
 
+def _with_positions(values: DataFrame, buckets: int = 1024) -> DataFrame:
+    """Add ``first`` and ``last``, the positions (from 0) that a value takes in its sorted column.
+
+    Running sums go over value buckets and then within each bucket, so no task
+    sorts a whole column.
+    """
+    share = F.try_divide(F.col("value") - F.col("min"), F.col("max") - F.col("min"))
+    values = values.withColumn("bucket", F.coalesce(F.floor(share * buckets), F.lit(0)))
+    sizes = values.groupBy("column_name", "bucket").agg(F.sum("n").alias("size"))
+    below = F.sum("size").over(Window.partitionBy("column_name").orderBy("bucket")) - F.col("size")
+    within = F.sum("n").over(Window.partitionBy("column_name", "bucket").orderBy("value"))
+    return (values.withColumn("within", within)
+            .join(sizes.select("column_name", "bucket", below.alias("below")), ["column_name", "bucket"])
+            .withColumn("last", F.col("below") + F.col("within") - 1)
+            .withColumn("first", F.col("last") - F.col("n") + 1))
+
+
+def _value_at(q: float) -> Column:
+    """Aggregate: the ``q`` quantile, interpolated between the two values around its position."""
+    place = (F.max("count") - 1) * q
+    at = lambda rounded: F.max(F.when(F.col("first") <= rounded, F.when(F.col("last") >= rounded, F.col("value"))))
+    exact = (F.col("count") - 1) * q
+    low, high = at(F.floor(exact)), at(F.ceil(exact))
+    return low + (high - low) * (place - F.floor(place))
+
+
 def _describe_numeric_approx(cleaned: DataFrame, columns, accuracy: int) -> DataFrame:
     aggs = []
     for c in columns:
