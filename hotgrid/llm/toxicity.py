@@ -2,8 +2,8 @@
 
 A lexicon transducer turns words into classes: insult, threat, target, negation
 or reported speech. Besides listed words it accepts the stems of insults that
-were learned from labelled texts, whatever their endings. A clause transducer then reads the classes of one clause
-from left to right; its states remember an open negation, a report and a target,
+were learned from labelled texts, with any ending. Other learned stems mark slurs: a single such word may be
+harmless, several are not. A clause transducer then reads the classes of one clause from left to right; its states remember an open negation, a report and a target,
 and its output is what the clause says: a plain insult, one aimed at somebody,
 a threat, or one that is denied or merely quoted. Scores come from the weights
 of these matches, not from words alone. The weights are fitted to labels.
@@ -46,7 +46,7 @@ _WORDS = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 # The clause transducer: (state, class) -> (next state, output). A state is the set of what was seen before in
 # the clause: d(enied), q(uoted), a(imed). Outputs are the features that get weights.
 STATES = ("", "a", "d", "da", "q", "qa", "qd", "qda")
-OUTPUTS = ("insult", "aimed insult", "denied insult", "quoted insult", "threat", "aimed threat", "denied threat", "quoted threat")
+OUTPUTS = ("insult", "aimed insult", "denied insult", "quoted insult", "threat", "aimed threat", "denied threat", "quoted threat", "slur")
 
 
 def _clause_transducer() -> dict[tuple[str, str], tuple[str, str | None]]:
@@ -54,6 +54,7 @@ def _clause_transducer() -> dict[tuple[str, str], tuple[str, str | None]]:
     for state in STATES:
         for kind, mark in (("target", "a"), ("negation", "d"), ("report", "q")):
             arcs[state, kind] = ("".join(m for m in "qda" if m in state or m == mark), None)
+        arcs[state, "slur"] = (state, "slur")
         how = "quoted " if "q" in state else "denied " if "d" in state else "aimed " if "a" in state else ""
         for kind in ("insult", "threat"):
             if kind == "threat" and not how:
@@ -66,20 +67,32 @@ def _clause_transducer() -> dict[tuple[str, str], tuple[str, str | None]]:
 CLAUSE = _clause_transducer()
 
 
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = range(3, 9)
 
 
-def matches(text: str, stems: frozenset = frozenset()) -> Counter:
-    """How often each output of the grammar occurs in ``text``; words that begin with one of ``stems`` are insults."""
+def _stems(word: str) -> list[str]:
+    """Beginnings of a word that leave an ending, and the whole word, marked by a blank."""
+    return [word[:n] for n in STEM_LENGTHS if n < len(word)] + [word + " "]
+
+
+def matches(text: str, stems: frozenset = frozenset(), slurs: frozenset = frozenset()) -> Counter:
+    """How often each output of the grammar occurs in ``text``. Words with one of ``stems`` are insults, others with one of ``slurs`` slurs."""
     found: Counter = Counter()
     low = text.lower()
     words = set(_WORDS.findall(low))
-    learned = {w for w in words if any(w[:n] in stems for n in STEM_LENGTHS)} if stems else ()
+    learned = {}
+    if stems or slurs:
+        for word in words:
+            own = _stems(word)
+            if not stems.isdisjoint(own):
+                learned[word] = "insult"
+            elif word not in WORD_CLASS and not slurs.isdisjoint(own):
+                learned[word] = "slur"
     if not learned and STRONG.isdisjoint(words):
         return found
     state = ""
     for token in _TOKENS.findall(low):
-        kind = "insult" if token in learned else WORD_CLASS.get(token)
+        kind = learned.get(token) or WORD_CLASS.get(token)
         if kind:
             state, output = CLAUSE[state, kind]
             if output:
@@ -89,12 +102,19 @@ def matches(text: str, stems: frozenset = frozenset()) -> Counter:
     return found
 
 
-def learn_stems(texts: list[str], labels: list[int], least: int = 5, purity: float = 10.0) -> frozenset:
-    """Word stems that mark toxic texts: in at least ``least`` of them, and ``purity`` times as often as in clean ones.
+def learn_stems(texts: list[str], labels: list[int], times: int = 1, least: int = 5, purity: float = 40.0,
+                clean_cost: int = 10) -> frozenset:
+    """Word stems that mark toxic texts by standing in them at least ``times``.
 
-    Stems are taken greedily by the number of toxic texts that no earlier stem explains, less ten for each clean text.
+    Each marks ``least`` toxic texts or more, and a share of them ``purity`` times as large as its share of clean ones.
+    Stems are taken greedily by the number of toxic texts that no earlier stem explains, less ``clean_cost`` for each
+    clean text; among equals, the longest is taken.
     """
-    stems_of = [{w[:n] for w in set(_WORDS.findall(t.lower())) for n in STEM_LENGTHS if len(w) >= n} for t in texts]
+    stems_of = []
+    for text in texts:
+        words = _WORDS.findall(text.lower())
+        count = Counter(stem for w in (set(words) if times == 1 else words) for stem in _stems(w))
+        stems_of.append({stem for stem, n in count.items() if n >= times})
     toxic, clean = Counter(), Counter()
     for stems, label in zip(stems_of, labels):
         (toxic if label else clean).update(stems)
@@ -104,31 +124,32 @@ def learn_stems(texts: list[str], labels: list[int], least: int = 5, purity: flo
     chosen = set()
     while True:
         gain = Counter(s for stems in left for s in stems)
-        gain = {s: n - 10 * clean[s] for s, n in gain.items()}
+        gain = {s: n - clean_cost * clean[s] for s, n in gain.items()}
         if not gain or max(gain.values()) < least:
             return frozenset(chosen)
-        best = min(gain, key=lambda s: (-gain[s], len(s), s))
+        best = min(gain, key=lambda s: (-gain[s], -len(s), s))
         chosen.add(best)
         left = [stems for stems in left if best not in stems]
 
 
 def _features(found: Counter) -> np.ndarray:
-    """Counts of the outputs, three at most; what is aimed at somebody also counts as said plainly."""
-    return np.array([min(found[name] + found[f"aimed {name}"], 3) for name in OUTPUTS], float)
+    """Counts of the outputs, three at most; what is aimed at somebody also counts as said plainly. The first slur is free."""
+    plain = [min(found[name] + found[f"aimed {name}"], 3) for name in OUTPUTS[:-1]]
+    return np.array([*plain, min(max(found["slur"] - 1, 0), 3)], float)
 
 
 # Prior weights of the outputs: how clearly each one speaks for toxicity before any label is seen.
-PRIOR = np.array([2.0, 1.0, 0.5, 0.5, 0.3, 2.7, 0.0, 0.2])
+PRIOR = np.array([2.0, 1.0, 0.5, 0.5, 0.3, 2.7, 0.0, 0.2, 1.0])
 PRIOR_BIAS = -2.0
 
 
-def fit_weights(texts: list[str], labels: list[int], stems: frozenset = frozenset(), pull: float = 0.1,
-                steps: int = 3000) -> tuple[np.ndarray, float]:
+def fit_weights(texts: list[str], labels: list[int], stems: frozenset = frozenset(), slurs: frozenset = frozenset(),
+                pull: float = 0.1, steps: int = 3000) -> tuple[np.ndarray, float]:
     """Logistic weights of the outputs, held near the prior where labels say little; never negative."""
     weights, bias = PRIOR.copy(), PRIOR_BIAS
     if not texts:
         return weights, bias
-    x, y = np.stack([_features(matches(t, stems)) for t in texts]), np.asarray(labels, float)
+    x, y = np.stack([_features(matches(t, stems, slurs)) for t in texts]), np.asarray(labels, float)
     for _ in range(steps):
         off = 1 / (1 + np.exp(-(x @ weights + bias))) - y
         weights = np.maximum(weights - 2.0 * (off @ x / len(y) + pull * (weights - PRIOR) / len(y)), 0)
@@ -137,9 +158,10 @@ def fit_weights(texts: list[str], labels: list[int], stems: frozenset = frozense
 
 
 class Grammar(NamedTuple):
-    """Learned parts of the grammar: stems of insults, and the outputs' weights."""
+    """Learned parts of the grammar: stems of insults and of slurs, and the outputs' weights."""
 
     stems: frozenset = frozenset()
+    slurs: frozenset = frozenset()
     weights: np.ndarray = PRIOR
     bias: float = PRIOR_BIAS
 
@@ -147,12 +169,16 @@ class Grammar(NamedTuple):
         return float(1 / (1 + np.exp(-(_features(found) @ self.weights + self.bias))))
 
 
+def learn_grammar(texts: list[str], labels: list[int]) -> Grammar:
+    """All learned parts, from texts with labels 0 and 1."""
+    stems, slurs = learn_stems(texts, labels), learn_stems(texts, labels, times=2, purity=10.0, clean_cost=3)
+    return Grammar(stems, slurs, *fit_weights(texts, labels, stems, slurs))
+
+
 def train_toxicity(docs: DataFrame, labels: DataFrame, rows: int = 4000) -> Grammar:
-    """Learns stems and weights from a bounded labelled sample (``rows`` texts, whole)."""
+    """Learns both kinds of stems and the weights from a bounded labelled sample (``rows`` texts, whole)."""
     sample = sorted(labelled_sample(docs, labels, "toxic", rows).collect(), key=lambda r: (r["doc_id"], r["text"] or "", r["label"]))
-    texts, known = [r["text"] or "" for r in sample], [r["label"] for r in sample]
-    stems = learn_stems(texts, known)
-    return Grammar(stems, *fit_weights(texts, known, stems))
+    return learn_grammar([r["text"] or "" for r in sample], [r["label"] for r in sample])
 
 
 def score_toxicity(docs: DataFrame, model: Grammar) -> DataFrame:
@@ -166,7 +192,7 @@ def score_toxicity(docs: DataFrame, model: Grammar) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [matches(text.as_py() or "", model.stems) for text in batch.column("text")]
+            found = [matches(text.as_py() or "", model.stems, model.slurs) for text in batch.column("text")]
             scores = [model.score(f) for f in found]
             said = [", ".join(f"{name}: {f[name]}" for name in OUTPUTS if f[name]) for f in found]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64()), pa.array(said, pa.string())], schema.names)

@@ -107,6 +107,16 @@ def test_insults_are_learned_by_their_stems(spark):
     assert 0 <= toxicity.score_toxicity(documents(spark, [None]), toxicity.Grammar()).first().toxicity_score <= 1
 
 
+def test_repeated_slurs_mark_a_text_and_single_ones_do_not():
+    # Made-up words: those that begin with "drobak" also occur in clean texts, but only once in each.
+    endings = "abcdefghijklmnopqrstuvwxyz"
+    clean = [f"plain words here{' drobak' + endings[i % 26] if i % 5 == 0 else ''} and there" for i in range(200)]
+    toxic = [f"plain drobak{endings[i % 26]} words drobak{endings[(7 * i + 3) % 26]} here drobak{endings[(3 * i + 1) % 26]}" for i in range(40)]
+    model = toxicity.learn_grammar(clean + toxic, [0] * 200 + [1] * 40)
+    score = lambda text: model.score(toxicity.matches(text, model.stems, model.slurs))
+    assert score("one drobakxy and drobakyz then drobakzq") >= 0.7 > score("one drobakxy only")
+
+
 def test_quality_network_learns_byte_patterns(spark):
     rng = random.Random(8)
     good = [" ".join("".join(rng.choice("abcdefg") for _ in range(5)) for _ in range(rng.randrange(1, 150))) for _ in range(150)]
