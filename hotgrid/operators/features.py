@@ -123,6 +123,22 @@ def add_history(df: DataFrame, lags=(1, 2, 3), rolling: int = 4) -> DataFrame:
     return df.withColumns(cols)
 
 
+def next_week_rows(rolled: DataFrame) -> DataFrame:
+    """One row per cell for the first week after the data, with the history that the cell has by then.
+
+    Categories are those of the cell's latest week. Cells with fewer than
+    three active weeks lack history and are left out.
+    """
+    week = F.date_add(rolled.select(F.max("week_start")).scalar(), 7)
+    latest = (rolled.groupBy(*CELL).agg(F.max_by(F.struct(*MODE_COLUMNS), "week_start").alias("last"))
+              .select(week.alias("week_start"), *CELL, "last.*"))
+    counts = rolled.select("week_start", *CELL, "crime_count")
+    history = add_history(counts.unionByName(latest.select("week_start", *CELL), allowMissingColumns=True))
+    return (drop_warmup(history.where(F.col("crime_count").isNull()).drop("crime_count", "week_start"))
+            .join(latest, list(CELL))
+            .withColumns({"year": F.year("week_start"), "month": F.month("week_start")}))
+
+
 def drop_warmup(df: DataFrame) -> DataFrame:
     """Drop rows lacking any history feature: each cell's first three rows."""
     return df.dropna(subset=list(HISTORY_FEATURES))

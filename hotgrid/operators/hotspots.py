@@ -93,6 +93,24 @@ def hotspot_summary(cell_weeks: DataFrame) -> DataFrame:
     )
 
 
+def current_lines(raw: DataFrame) -> DataFrame:
+    """The latest line of every report number: last ingested, ties to the largest ``record_id``.
+
+    A map-side aggregate, so a report delivered very often is no burden.
+    """
+    latest = F.max_by(F.struct(*raw.columns), F.struct("ingested_at", "record_id"))
+    return raw.groupBy(F.col("dr_no").alias("_report")).agg(latest.alias("line")).select("line.*")
+
+
+def restated_labels(cell_weeks: DataFrame, restated: DataFrame) -> DataFrame:
+    """Cell-weeks whose count or label differs in ``restated``; cell-weeks absent there count as 0."""
+    after = restated.select(*KEY, F.col("crime_count").alias("restated_count"), F.col("hotspot").alias("restated_hotspot"))
+    joined = cell_weeks.join(after, list(KEY), "left").fillna(0, ["restated_count", "restated_hotspot"])
+    return (joined.where((F.col("crime_count") != F.col("restated_count")) | (F.col("hotspot") != F.col("restated_hotspot")))
+            .select(*KEY, "crime_count", "restated_count", "hotspot", "restated_hotspot", "threshold",
+                    restated.select(F.max("threshold")).scalar().alias("restated_threshold")))
+
+
 def hotspot_threshold_approx(counts: DataFrame, eps: float = 0.001) -> DataFrame:
     """Approximate 0.75 quantile of the counts (rank error ``eps * n``) and the cell-weeks at or above it."""
     accuracy = max(1, int(round(1.0 / eps)))
@@ -171,3 +189,16 @@ SELECT lat_grid, lon_grid, CAST(sum(length) AS BIGINT) AS hotspot_weeks, CAST(co
   CAST(max(length) AS BIGINT) AS longest_streak, min(s) AS first_hot_week, max(e) AS last_hot_week
 FROM runs GROUP BY lat_grid, lon_grid
 """
+
+_CURRENT_CELL_WEEKS_SQL = CELL_WEEKS_SQL.replace("incident_reports", "current_lines")
+RESTATED_LABELS_SQL = f"""
+WITH current_lines AS (
+  SELECT * FROM incident_reports
+  QUALIFY row_number() OVER (PARTITION BY dr_no ORDER BY ingested_at DESC NULLS LAST, record_id DESC) = 1),
+restated AS ({_CURRENT_CELL_WEEKS_SQL})
+SELECT c.week_start, c.lat_grid, c.lon_grid, c.crime_count, coalesce(r.crime_count, 0) AS restated_count,
+  c.hotspot, coalesce(r.hotspot, 0) AS restated_hotspot, c.threshold, (SELECT max(threshold) FROM restated) AS restated_threshold
+FROM ({CELL_WEEKS_SQL}) c
+LEFT JOIN restated r ON c.week_start = r.week_start AND c.lat_grid = r.lat_grid AND c.lon_grid = r.lon_grid
+WHERE c.crime_count <> coalesce(r.crime_count, 0) OR c.hotspot <> coalesce(r.hotspot, 0)
+"""

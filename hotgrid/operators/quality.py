@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import DoubleType, FloatType, NumericType
 
 from hotgrid.operators.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES, TARGET
 
@@ -52,17 +52,61 @@ def check_features(features: DataFrame, numeric=NUMERIC_FEATURES, categorical=CA
     return found
 
 
+MODEL_INPUT_RULES = ("leaked", "missing", "unexpected", "not_numeric", "nulls")
+
+
+def _input_violations(rows: DataFrame, numeric, categorical) -> dict[str, list[str]]:
+    """The columns of ``rows`` that break each rule of :data:`MODEL_INPUT_RULES`."""
+    types = {f.name: f.dataType for f in rows.schema.fields}
+    approved = [*numeric, *categorical]
+    present = [c for c in approved if c in types]
+
+    def is_null(c: str):
+        missing = F.col(c).isNull()
+        return missing | F.isnan(c) if isinstance(types[c], (DoubleType, FloatType)) else missing
+
+    holes = rows.agg(F.count(F.lit(1)), *[F.coalesce(F.bool_or(is_null(c)), F.lit(False)) for c in present]).first()[1:]
+    return {
+        "leaked": [c for c in types if c in LEAK_COLUMNS],
+        "missing": [c for c in approved if c not in types],
+        "unexpected": [c for c in types if c not in approved and c not in LEAK_COLUMNS],
+        "not_numeric": [c for c in numeric if c in types and not isinstance(types[c], NumericType)],
+        "nulls": [c for c, hole in zip(present, holes) if hole],
+    }
+
+
+def check_model_inputs(train: DataFrame, test: DataFrame, numeric=NUMERIC_FEATURES, categorical=CATEGORICAL_FEATURES,
+                       strict: bool = False) -> DataFrame:
+    """``(split, rule, violations)``: how many columns of each split break each rule; always ten rows.
+
+    The frames are checked with all their columns, exactly as a model gets
+    them. NaN counts as null. ``strict`` raises and names the columns.
+    """
+    found = {split: _input_violations(rows, numeric, categorical) for split, rows in (("train", train), ("test", test))}
+    broken = [f"{rule} in {split}: {', '.join(cols)}" for split, rules in found.items() for rule, cols in rules.items() if cols]
+    if strict and broken:
+        raise GateFailed("; ".join(broken))
+    return train.sparkSession.createDataFrame(
+        [(split, rule, len(found[split][rule])) for split in found for rule in MODEL_INPUT_RULES],
+        "split string, rule string, violations bigint")
+
+
 def check_importances(importances: DataFrame, strict: bool = False) -> DataFrame:
-    """``(feature, rule)`` for a missing column, a non-numeric importance or a blank name."""
-    cols = set(importances.columns)
-    missing = [c for c in ("feature", "importance") if c not in cols]
-    if missing:
-        return importances.sparkSession.createDataFrame([(None, f"missing_{c}") for c in missing],
-                                                        "feature string, rule string")
+    """``(rule, violations)``: absent columns, rows whose importance is no number, rows without a feature name.
+
+    Always three rows. Null, NaN and other text are no numbers. An absent
+    column counts under ``missing_column`` only.
+    """
+    have = set(importances.columns)
     value = F.col("importance").cast("string").try_cast("double")
-    entries = F.array(F.when(F.col("importance").isNotNull() & value.isNull(), F.lit("not_numeric")),
-                      F.when(F.col("feature").isNull() | (F.trim(F.col("feature")) == ""), F.lit("blank_name")))
-    found = importances.select("feature", F.explode(F.filter(entries, lambda e: e.isNotNull())).alias("rule"))
-    if strict and found.limit(1).count():
-        raise GateFailed("importance table failed its checks")
+    no_number = F.count_if(value.isNull() | F.isnan(value)) if "importance" in have else F.lit(0)
+    no_name = F.count_if(F.coalesce(F.col("feature").rlike(r"^\s*$"), F.lit(True))) if "feature" in have else F.lit(0)
+    absent = F.lit(len({"feature", "importance"} - have))
+    rules = [F.struct(F.lit(rule).alias("rule"), count.cast("bigint").alias("violations"))
+             for rule, count in (("missing_column", absent), ("not_numeric", no_number), ("missing_name", no_name))]
+    found = importances.agg(F.array(*rules).alias("found")).select(F.inline("found"))
+    if strict:
+        broken = [f"{r.rule}: {r.violations}" for r in found.where("violations > 0").collect()]
+        if broken:
+            raise GateFailed("importance table failed its checks: " + ", ".join(broken))
     return found

@@ -148,3 +148,19 @@ def snapshot_features_job(spark: SparkSession, source_dir: str, output_dir: str
     table = read_stage(spark, f"{run}/snapshot")
     _check_chronology_or_fail(table)
     return table.select(*feature_ops.SNAPSHOT_COLUMNS).orderBy("week_start", "year", "month", "day", "hour")
+
+
+def restated_labels_job(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Recount cell-weeks with every report counted once, in its latest version; list those that were wrong.
+
+    Writes ``current_lines`` (one line per report number), ``restated_cell_weeks``
+    with a threshold of their own, and ``restated_labels``, the returned differences.
+    """
+    run = run_folder(spark, source_dir, output_dir)
+    write_stage(hotspot_ops.current_lines(stages.raw_incidents(spark, source_dir)), f"{run}/current_lines")
+    binned = hotspot_ops.bin_incidents(clean_ops.clean_incidents(read_stage(spark, f"{run}/current_lines")))
+    labels = hotspot_ops.label_hotspots(hotspot_ops.cell_week_counts(binned))
+    write_stage(hotspot_ops.cell_week_table(labels), f"{run}/restated_cell_weeks")
+    restated = read_stage(spark, f"{run}/restated_cell_weeks")
+    write_stage(hotspot_ops.restated_labels(stages.cell_weeks(spark, source_dir), restated), f"{run}/restated_labels")
+    return read_stage(spark, f"{run}/restated_labels")

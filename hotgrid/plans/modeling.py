@@ -58,11 +58,22 @@ def load_artifacts(path: str, name: str):
     return PipelineModel.load(f"{path}/preprocessor"), _LOADERS[name].load(f"{path}/classifier")
 
 
-def check_inputs(table: DataFrame, numeric=feature_ops.NUMERIC_FEATURES, categorical=feature_ops.CATEGORICAL_FEATURES
-                 ) -> None:
-    """Stop training when a model input is leaked, unexpected, missing or not numeric, or null in either split."""
+def model_inputs(table: DataFrame, test_year: int = 2024, numeric=feature_ops.NUMERIC_FEATURES,
+                 categorical=feature_ops.CATEGORICAL_FEATURES) -> tuple[DataFrame, DataFrame]:
+    """Train and test rows with exactly the columns that preprocessing reads."""
     used = [c for c in (*numeric, *categorical) if c in table.columns]
-    quality_ops.check_features(table.select(*used, feature_ops.TARGET, "split"), strict=True)
+    return tuple(split.select(*used) for split in feature_ops.time_split(table, test_year))
+
+
+def check_model_inputs(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """How many model inputs of the written feature table break each rule, by split."""
+    return quality_ops.check_model_inputs(*model_inputs(incidents.current_features(spark, source_dir, output_dir)))
+
+
+def check_inputs(table: DataFrame, numeric=feature_ops.NUMERIC_FEATURES, categorical=feature_ops.CATEGORICAL_FEATURES,
+                 test_year: int = 2024) -> None:
+    """Stop training when a model input is leaked, unexpected, missing or not numeric, or null in either split."""
+    quality_ops.check_model_inputs(*model_inputs(table, test_year, numeric, categorical), strict=True)
 
 
 def train_model_job(spark: SparkSession, source_dir: str, name: str, output_dir: str | None = None,
@@ -79,7 +90,7 @@ def train_model_job(spark: SparkSession, source_dir: str, name: str, output_dir:
     path = new_folder(models_root(spark, source_dir, name, output_dir))
     table = incidents.current_features(spark, source_dir, output_dir, test_year)
     train, test = feature_ops.time_split(table, test_year)
-    check_inputs(table, numeric, categorical)
+    check_inputs(table, numeric, categorical, test_year)
     preprocessor = prep_ops.fit_preprocessor(train, numeric, categorical)
     preprocessor.write().save(f"{path}/preprocessor")
     weighted = train.withColumns({prep_ops.WEIGHT_COL: prep_ops.weight_column(train),
@@ -148,6 +159,11 @@ def compare_models(spark: SparkSession, source_dir: str, output_dir: str | None
     return result
 
 
+def check_importances(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Findings of the saved importance table; reports over it stop when there are any."""
+    return quality_ops.check_importances(feature_importances(spark, source_dir, output_dir))
+
+
 def feature_importances(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     path = trained_model_dir(spark, source_dir, "random_forest", output_dir)
     return read_stage(spark, f"{path}/importances").select("feature", "importance", "rank")
@@ -155,14 +171,18 @@ def feature_importances(spark: SparkSession, source_dir: str, output_dir: str |
 
 def top_importances(spark: SparkSession, source_dir: str, k: int = 20, output_dir: str | None = None) -> DataFrame:
     path = trained_model_dir(spark, source_dir, "random_forest", output_dir)
-    top = model_ops.top_importances(read_stage(spark, f"{path}/importances"), k)
+    importances = read_stage(spark, f"{path}/importances")
+    quality_ops.check_importances(importances, strict=True)
+    top = model_ops.top_importances(importances, k)
     out = new_folder(f"{path}/top_importances")
     write_stage(top, out)
     return read_stage(spark, out).select("rank", "feature", "importance")
 
 
 def importance_summary(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    return model_ops.importance_summary(feature_importances(spark, source_dir, output_dir))
+    importances = feature_importances(spark, source_dir, output_dir)
+    quality_ops.check_importances(importances, strict=True)
+    return model_ops.importance_summary(importances)
 
 
 def score_test_split(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

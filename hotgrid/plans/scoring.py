@@ -8,15 +8,18 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hotgrid.operators import features as feature_ops
 from hotgrid.operators import models as model_ops
 from hotgrid.operators import prediction_log as log_ops
 from hotgrid.operators import requests as request_ops
+from hotgrid.operators.ranking import add_position
 from hotgrid.plans import incidents, modeling, stages
 from hotgrid.session import work_dir
-from hotgrid.sources import append_log, read_stage, write_stage
+from hotgrid.sources import append_log, read_stage, table_path, write_stage
 from hotgrid.sources import export_log_csv as write_log_csv
 
 SCORED_COLUMNS = ("request_id", *log_ops.LOG_COLUMNS)
+FORECAST_FEATURES = ("week_start", "lat_grid", "lon_grid", "year", "month", *feature_ops.MODE_COLUMNS, *feature_ops.HISTORY_FEATURES)
 
 
 class InvalidLogRows(RuntimeError):
@@ -73,6 +76,38 @@ def score_requests_job(spark: SparkSession, source_dir: str, output_dir: str | N
     return scored
 
 
+def prediction_log_job(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Score the submitted requests into the existing prediction log; returns the whole extended log.
+
+    The run folder receives the log as ``prediction_history.parquet``, so every
+    log report runs on it with that folder as its source, and each report's
+    result under ``reports``. Rejected requests are quarantined by the scoring
+    job, which also refuses invalid new entries.
+    """
+    out = incidents.run_folder(spark, source_dir, output_dir)
+    scored = score_requests_job(spark, source_dir, output_dir)
+    write_stage(log_ops.extend_log(stages.prediction_log(spark, source_dir), scored), table_path(out, stages.LOG))
+    for report in (log_kpis, probability_histogram, daily_trend, map_points, log_facets, check_predictions):
+        write_stage(report(spark, out), f"{out}/reports/{report.__name__}")
+    return stages.prediction_log(spark, out)
+
+
+def forecast_next_week_job(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rank the grid cells by the probability of being a hotspot in the first week after the data.
+
+    Cells need three active weeks of history. Uses the saved forest, trained
+    first if there is none, and writes the ``forecast`` table.
+    """
+    out = incidents.run_folder(spark, source_dir, output_dir)
+    artifacts = modeling.load_artifacts(modeling.trained_model_dir(spark, source_dir, "random_forest", output_dir), "random_forest")
+    rows = feature_ops.next_week_rows(stages.labelled_rollup(spark, source_dir))
+    write_stage(model_ops.score(rows, *artifacts, keep=FORECAST_FEATURES), f"{out}/scored_cells")
+    scored = read_stage(spark, f"{out}/scored_cells")
+    ranked = add_position(scored, -F.floor(F.col("probability") * 1000), F.desc("probability"), "lat_grid", "lon_grid", name="rank")
+    write_stage(ranked.withColumn("rank", F.col("rank").cast("int")), f"{out}/forecast")
+    return read_stage(spark, f"{out}/forecast")
+
+
 # Prediction-log reports over the ``prediction_history`` table.
 
 def log_kpis(spark: SparkSession, source_dir: str) -> DataFrame:

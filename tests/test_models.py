@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from hotgrid.operators import features as feature_ops
 from hotgrid.operators import models as model_ops
 from hotgrid.operators import prediction_log as log_ops
+from hotgrid.operators import quality
 from hotgrid.operators.quality import GateFailed
 from hotgrid.plans import incidents, modeling, scoring, stages
 from hotgrid.sources import read_stage
@@ -141,3 +142,57 @@ def test_unchanged_files_reuse_the_rollup_and_changed_ones_do_not(spark, tiny_di
     lines.write.mode("append").parquet(folder)
     assert stages.input_signature(spark, folder) != first
     assert stages.cell_weeks(spark, scratch).agg(F.sum("crime_count")).first()[0] == 2 * before
+
+
+def test_model_inputs_are_clean_and_each_rule_counts_columns(spark, tiny_dir, trained):
+    table = incidents.current_features(spark, tiny_dir, trained[0])
+    assert {r.violations for r in quality.check_model_inputs(*modeling.model_inputs(table)).collect()} == {0}
+    train, test = modeling.model_inputs(table)
+    unfit = (test.drop("hour").withColumns({"hotspot": F.lit(1), "noise": F.lit(1), "area": F.col("area").cast("string"),
+                                            "lat_grid": F.lit(float("nan")), "area_name": F.lit(None).cast("string")}))
+    found = {(r.split, r.rule): r.violations for r in quality.check_model_inputs(train, unfit).collect()}
+    assert len(found) == 10 and {rule: n for (split, rule), n in found.items() if split == "test"} == {
+        "leaked": 1, "missing": 1, "unexpected": 1, "not_numeric": 1, "nulls": 2}
+    with pytest.raises(GateFailed, match="noise"):
+        quality.check_model_inputs(train, unfit, strict=True)
+
+
+def test_importance_findings(spark, tiny_dir, trained):
+    assert {r.rule: r.violations for r in modeling.check_importances(spark, tiny_dir, trained[0]).collect()} == {
+        "missing_column": 0, "not_numeric": 0, "missing_name": 0}
+    rows = [("a", "0.5"), (" ", "x"), (None, None), ("b", "NaN"), ("b", "NaN")]
+    table = spark.createDataFrame(rows, "feature string, importance string")
+    counts = lambda df: {r.rule: r.violations for r in quality.check_importances(df).collect()}
+    assert counts(table) == {"missing_column": 0, "not_numeric": 4, "missing_name": 2}
+    assert counts(table.drop("feature")) == {"missing_column": 1, "not_numeric": 4, "missing_name": 0}
+    with pytest.raises(GateFailed):
+        quality.check_importances(table, strict=True)
+
+
+def test_extended_log_keeps_old_entries_and_feeds_every_report(spark, tiny_dir, trained):
+    old = stages.prediction_log(spark, tiny_dir)
+    log = scoring.prediction_log_job(spark, tiny_dir, trained[0])
+    assert log.schema.names == old.select("entry_id", *log_ops.LOG_COLUMNS).columns
+    last = old.agg(F.max("entry_id")).first()[0]
+    assert log.where(F.col("entry_id") <= last).exceptAll(old.select(*log.columns)).count() == 0
+    new = log.where(F.col("entry_id") > last)
+    ids = sorted(r.entry_id for r in new.select("entry_id").collect())
+    assert ids and ids == list(range(last + 1, last + 1 + len(ids)))
+    assert log_ops.log_kpis(log).first().total == old.count() + len(ids)
+    assert log_ops.check_predictions(new).count() == 0
+
+
+def test_forecast_continues_each_cells_history(spark, tiny_dir, trained):
+    forecast = scoring.forecast_next_week_job(spark, tiny_dir, trained[0]).collect()
+    weeks = {}
+    for r in stages.cell_weeks(spark, tiny_dir).orderBy("week_start").collect():
+        weeks.setdefault((r.lat_grid, r.lon_grid), []).append((r.week_start, r.crime_count))
+    coming = max(w[-1][0] for w in weeks.values()) + datetime.timedelta(days=7)
+    assert {(r.lat_grid, r.lon_grid) for r in forecast} == {cell for cell, w in weeks.items() if len(w) >= 3}
+    for r in forecast:
+        counts = [n for _, n in weeks[r.lat_grid, r.lon_grid]]
+        assert (r.week_start, r.year, r.month) == (coming, coming.year, coming.month)
+        assert [r.prev_week_crime_count, r.prev_2_week_crime_count, r.prev_3_week_crime_count] == counts[:-4:-1]
+        assert (r.rolling_4_week_crime_count, r.grid_total_previous_crimes) == (sum(counts[-4:]), sum(counts))
+    ranked = sorted(forecast, key=lambda r: (-r.probability, r.lat_grid, r.lon_grid))
+    assert [r.rank for r in ranked] == list(range(1, len(forecast) + 1))
