@@ -11,9 +11,10 @@ of these matches, not from words alone. The weights are fitted to labels.
 
 from __future__ import annotations
 
+import functools
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -110,17 +111,31 @@ def learn_stems(texts: list[str], labels: list[int], times: int = 1, least: int
     Stems are taken greedily by the number of toxic texts that no earlier stem explains, less ``clean_cost`` for each
     clean text; among equals, the longest is taken.
     """
-    stems_of = []
-    for text in texts:
-        words = _WORDS.findall(text.lower())
-        count = Counter(stem for w in (set(words) if times == 1 else words) for stem in _stems(w))
-        stems_of.append({stem for stem, n in count.items() if n >= times})
+    def present(text: str, stems_of: Callable[[str], list[str]]) -> set[str]:
+        words = Counter(_WORDS.findall(text.lower()))
+        count: Counter = Counter()
+        for word, n in words.items():
+            for stem in stems_of(word):
+                count[stem] += 1 if times == 1 else n
+        return {stem for stem, n in count.items() if n >= times}
+
+    # Only stems of toxic texts matter, so the clean ones are counted for those alone.
     toxic, clean = Counter(), Counter()
-    for stems, label in zip(stems_of, labels):
-        (toxic if label else clean).update(stems)
+    for text, label in zip(texts, labels):
+        if label:
+            toxic.update(present(text, _stems))
+    often = {s for s, n in toxic.items() if n >= least}
+    known = functools.cache(lambda word: [s for s in _stems(word) if s in often])
+    left = []
+    for text, label in zip(texts, labels):
+        found = present(text, known)
+        if label:
+            left.append(found)
+        else:
+            clean.update(found)
     ratio = max(len(labels) - sum(labels), 1) / max(sum(labels), 1)
-    marks = {s for s, n in toxic.items() if n >= least and n * ratio >= purity * (clean[s] + 0.5)}
-    left = [stems & marks for stems, label in zip(stems_of, labels) if label]
+    marks = {s for s in often if toxic[s] * ratio >= purity * (clean[s] + 0.5)}
+    left = [stems & marks for stems in left]
     chosen = set()
     while True:
         gain = Counter(s for stems in left for s in stems)
