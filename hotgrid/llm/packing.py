@@ -5,6 +5,8 @@ packings evolves: a child takes over whole well-filled sequences of one parent,
 drops what it then holds twice, and puts displaced pieces where they fit best.
 After an epoch the elite, sequences that are full or nearly so, is settled. The
 pieces of all others migrate to new islands, fewer each time, until one is left.
+Pieces that find no partners don't gather there: once epochs settle hardly
+anything, every island settles all its sequences but the emptiest.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from hotgrid.llm.tokens import TEXT_BYTES, shared_tokenizer
 from hotgrid.llm.words import slices
 
 ISLAND_PIECES = 4096
+EPOCHS = 12  # after these, sequences are settled however full they are
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 _PLACED = "row long, doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long, settled boolean"
 
@@ -137,12 +140,13 @@ def evolve(sizes: list[int], capacity: int, population: int = 4, generations: in
     return max(found, key=Packing.fitness)
 
 
-def _island(capacity: int, epoch: int, slack: int, last: bool):
+def _island(capacity: int, epoch: int, slack: int, closing: bool, last: bool):
     """Evolves one island's packing and marks the sequences that are settled."""
 
     def island(key: tuple, table: pa.Table) -> pa.Table:
         number, sizes = key[0].as_py(), table["length"].to_pylist()
         best = evolve(sizes, capacity, seed=number)
+        emptiest = None if last or len(best.bins) == 1 else max(best.free, key=best.free.get)
         at, sequence, offset, settled = [], [], [], []
         for b, own in best.bins.items():
             place = 0
@@ -150,7 +154,7 @@ def _island(capacity: int, epoch: int, slack: int, last: bool):
                 at.append(piece)
                 sequence.append(epoch << 58 | number << 20 | b)
                 offset.append(place)
-                settled.append(last or best.free[b] <= slack)
+                settled.append(best.free[b] <= slack or closing and b != emptiest)
                 place += sizes[piece]
         placed = table.drop_columns(["island"]).take(pa.array(at, pa.int64()))
         for name, column in (("sequence_id", pa.array(sequence, pa.int64())), ("offset", pa.array(offset, pa.int64())), ("settled", pa.array(settled))):
@@ -171,16 +175,18 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, island_pieces: int = IS
     whole = rows.filter(F.col("length") >= capacity).withColumns(
         {"sequence_id": -F.col("row") - 1, "offset": F.lit(0).cast("long"), "settled": F.lit(True)})
     done, loose = [whole], rows.filter(F.col("length") < capacity)
-    count, epoch, slack = loose.count(), 0, 0
+    count, epoch, slack, closing = loose.count(), 0, 0, False
     while count:
-        islands = max(1, math.ceil(count / island_pieces)) if epoch < 12 else 1
+        islands = math.ceil(count / island_pieces)
         last = islands == 1
+        closing = closing or last or epoch >= EPOCHS
         dealt = loose.withColumn("island", F.pmod(F.xxhash64("row", F.lit(epoch)), F.lit(islands)))
-        placed = dealt.groupBy("island").applyInArrow(_island(capacity, epoch, slack, last), _PLACED).checkpoint()
+        placed = dealt.groupBy("island").applyInArrow(_island(capacity, epoch, slack, closing, last), _PLACED).checkpoint()
         done.append(placed.filter("settled"))
         loose = placed.filter("not settled").drop("sequence_id", "offset", "settled")
         left = 0 if last else loose.count()
         slack = slack + 1 if left > 0.5 * count else slack  # too few full sequences: settle for a little less
+        closing = closing or left > 0.95 * count  # new neighbours don't help these pieces
         count, epoch = left, epoch + 1
     result = done[0]
     for part in done[1:]:

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from hotgrid.llm import tokens
+from hotgrid.llm import packing, tokens
 from hotgrid.llm.packing import evolve, pack_pieces, tokenize_pieces
 from hotgrid.llm.queries import tokenizer_path
 from hotgrid.llm.words import text_buffer
@@ -55,6 +55,27 @@ def test_pieces_fill_sequences_without_gaps(spark):
     assert len(sequences) <= 1.03 * sum(r.length for r in rows) / 256 + 1
 
 
+def test_pieces_without_partners_stay_on_small_islands(spark, monkeypatch):
+    plain = packing._island
+
+    def watched(*args):
+        island = plain(*args)
+
+        def small(key, table):
+            assert table.num_rows <= 100
+            return island(key, table)
+
+        return small
+
+    monkeypatch.setattr(packing, "_island", watched)
+    pieces = spark.range(400).selectExpr("id doc_id", "0 piece", "0L start", "IF(id % 4 = 0, 20L, 70L) length", "0L ids_crc32")
+    rows = pack_pieces(pieces, 100, island_pieces=50).collect()
+    sizes = defaultdict(int)
+    for r in rows:
+        sizes[r.sequence_id] += r.length
+    assert len(rows) == 400 and max(sizes.values()) <= 100 and len(sizes) == 300
+
+
 def test_evolution_keeps_every_piece():
     sizes = np.random.default_rng(3).integers(1, 100, 500).tolist()
     best = evolve(sizes, 100, population=5, generations=10)
