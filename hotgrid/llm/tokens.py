@@ -2,13 +2,17 @@
 
 A tokenizer of this kind never joins a word with the blank before the next one,
 nor with a mark behind it. Texts are cut there, each distinct piece is encoded
-once, and its ids are copied wherever the piece occurs again.
+once, and its ids are copied wherever the piece occurs again. Added tokens, such
+as end-of-text marks, stay whole, and the text between them is encoded as if it
+stood alone, as the tokenizer itself does. They have to match as they are written,
+without taking neighbouring blanks along.
 """
 
 from __future__ import annotations
 
 import functools
 import os
+import re
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -30,15 +34,25 @@ class PieceTokenizer:
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        added = sorted((t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+        self.added = re.compile(b"|".join(map(re.escape, added)) or rb"(?!)")  # the longest of several wins
         self._clear()
 
     def _clear(self) -> None:
         self.keys, self.at, self.size = np.zeros(SLOTS, np.uint64), np.zeros(SLOTS, np.int32), np.zeros(SLOTS, np.int32)
         self.pool, self.used = np.zeros(POOL, np.uint32), 0
 
-    @staticmethod
-    def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    def _added_tokens(self, data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int]]:
+        """Start and end of every added token that lies within one text."""
+        raw = data.tobytes()
+        if not self.added.search(raw):
+            return []
+        return [m.span() for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()) for m in self.added.finditer(raw, a, b)]
+
+    def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        added = self._added_tokens(data, offsets)
+        if added:
+            offsets = np.unique(np.concatenate([offsets, np.ravel(added)]))
         cut = np.zeros(len(data) + 1, bool)
         solid_next = np.append(_SOLID[data[1:]], False)
         cut[:-1] = (data == 32) & solid_next
@@ -54,6 +68,8 @@ class PieceTokenizer:
         broken = ends[data[ends] == 10]
         cut[broken] = False
         cut[offsets] = True
+        for start, end in added:
+            cut[start + 1 : end] = False
         return np.flatnonzero(cut[:-1])
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

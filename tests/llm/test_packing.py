@@ -10,6 +10,7 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 from hotgrid.llm import packing, tokens
 from hotgrid.llm.packing import evolve, pack_pieces, tokenize_pieces
@@ -22,15 +23,24 @@ ODD = ["a  b\n\nc \n d\ne", "", " ", "\n", None, "a\n", " a", "   x", "don't '
 @pytest.mark.parametrize("slice_bytes", [1 << 20, 40])
 def test_cached_ids_equal_the_tokenizer(monkeypatch, slice_bytes):
     monkeypatch.setattr(tokens, "TEXT_BYTES", slice_bytes)
-    rng, fast = random.Random(1), tokens.PieceTokenizer(tokenizer_path())
+    rng, fast, plain = random.Random(1), tokens.PieceTokenizer(tokenizer_path()), Tokenizer.from_file(tokenizer_path())
     texts = ODD + ["".join(rng.choice("ab \n\t\r'sé×  ñ.,1!<|😀　\u0085") for _ in range(rng.randrange(60))) for _ in range(2000)]
+    texts += ["end.<|endoftext|>Next", "cut <|endo", "ftext|> here", "<|endoftext|>" * 3]
+    texts += ["".join(rng.choice(["<|endoftext|>", *"ab \n's.é|>"]) for _ in range(rng.randrange(30))) for _ in range(2000)]
     ids, at = fast.encode(*text_buffer(pa.array(texts)))
     for text, a, b in zip(texts, at[:-1], at[1:]):
-        assert ids[a:b].tolist() == fast.tokenizer.encode(text or "", add_special_tokens=False).ids, text
+        assert ids[a:b].tolist() == plain.encode(text or "", add_special_tokens=False).ids, text
+
+
+def test_long_text_keeps_added_tokens(monkeypatch):
+    monkeypatch.setattr(tokens, "TEXT_BYTES", 50)
+    text = "some words.<|endoftext|>\nMore <|endoftext|> " * 40
+    ids, _ = tokens.PieceTokenizer(tokenizer_path()).encode(*text_buffer(pa.array([text])))
+    assert ids.tolist() == Tokenizer.from_file(tokenizer_path()).encode(text, add_special_tokens=False).ids
 
 
 def test_pieces_fill_sequences_without_gaps(spark):
-    rng, plain = random.Random(2), tokens.PieceTokenizer(tokenizer_path()).tokenizer
+    rng, plain = random.Random(2), Tokenizer.from_file(tokenizer_path())
     texts = ODD + ["word " * rng.randrange(1, 300) for _ in range(300)] + ["long text " * 2000]
     docs = spark.createDataFrame([(i, t, 5) for i, t in enumerate(texts)], "doc_id long, text string, length int").repartition(3)
     rows = pack_pieces(tokenize_pieces(docs, tokenizer_path(), 256), 256, island_pieces=100).collect()
