@@ -31,7 +31,9 @@ CLOSES = {
     "option": {"option"}, "body": {"head"},
 }
 _NEVER_TEXT = frozenset("head script style textarea noscript template iframe xmp form button select svg object".split())
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)(?:>|\Z)""", re.S)
+# A quote opens a value only right after an equals sign, and only if it is closed; any other is a character like the rest.
+_VALUE = r"""\s*+=\s*+(?:"[^"]*"|'[^']*'|[^\s>]*+)"""
+_TAG = re.compile(rf"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[\s/]++|[^\s/>][^\s/>=]*+(?:{_VALUE})?+)*+)(?:>|\Z)""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Words in class, id and role that tell an element's purpose.
