@@ -4,7 +4,8 @@ Every pair of neighbouring words of a text is hashed and looked up among the
 word pairs of the templates. A match at word ``i`` of the text and word ``j`` of
 a template votes for the diagonal ``i - j``. A diagonal that collects every pair
 of a phrase is a verbatim occurrence; neighbouring diagonals of a longer notice
-are merged, so that copies with added or missing words are found too.
+are merged, so that copies with added or missing words are found too. There, each
+word pair of the notice counts once, however often the text repeats it.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ PHRASES = {
     "cc by": "cc-by",
     "mit license": "mit",
 }
-# Sentences from the notices of common licenses, with their labels.
+# Sentences from the notices of common licenses, with their labels. Each has at most 63 word pairs, one bit for each.
 NOTICES = {
     "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
@@ -69,14 +70,14 @@ def find_licenses(docs: DataFrame, similarity: float = 0.7, drift: int = 3) -> D
              .select("doc_id", "row", "n_words", "place.*"))
     votes = (pairs.join(F.broadcast(templates(spark)), "pair", "left")
              .groupBy("doc_id", "row", "n_words", "template", "label", "base", "pairs", (F.col("word") - F.col("at")).alias("diagonal"))
-             .agg(F.count_distinct("at").cast("long").alias("votes")))
+             .agg(F.bit_or(F.expr("shiftleft(1L, at - 1)")).alias("found")))
     # Neighbouring diagonals of one template in one text form a run; phrases count on a single diagonal only.
     near = Window.partitionBy("row", "template").orderBy("diagonal")
     gap = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(near), F.lit(0))
     runs = (votes.withColumn("new", (F.col("base") | (gap > drift)).cast("int"))
             .withColumn("run", F.sum("new").over(near.rowsBetween(Window.unboundedPreceding, 0)))
             .groupBy("doc_id", "row", "n_words", "template", "label", "base", "pairs", "run")
-            .agg(F.min("diagonal").alias("start"), F.least(F.sum("votes"), F.first("pairs")).alias("votes"))
+            .agg(F.min("diagonal").alias("start"), F.bit_count(F.bit_or("found")).alias("votes"))
             .withColumn("share", F.col("votes") / F.col("pairs")))
     phrase, notice = F.col("base") & (F.col("share") == 1), ~F.col("base") & (F.col("share") >= similarity)
 

@@ -82,6 +82,12 @@ def test_changed_notice_is_still_found(spark):
     assert licenses.find_licenses(documents(spark, [text])).first().labels == "mit"
 
 
+def test_repeated_words_are_no_notice(spark):
+    texts = ["all rights all rights", "rights reserved and rights reserved", "All rights reserved."]
+    rows = {r.doc_id: (r.labels, r.license_score) for r in licenses.find_licenses(documents(spark, texts)).collect()}
+    assert rows == {0: ("", 0.5), 1: ("", 0.5), 2: ("all-rights-reserved", 1.0)}
+
+
 def test_repeated_rows_keep_results_of_their_own(spark):
     docs = documents(spark, ["mit license"]).union(documents(spark, ["mit license"]))
     assert [r.n_base for r in licenses.find_licenses(docs).collect()] == [1, 1]
