@@ -11,7 +11,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hotgrid.llm import decontaminate, html_text, jaccard_join, licenses, packing, pii, quality, substring_dedup, topk_search, toxicity
+from hotgrid.llm import (
+    decontaminate,
+    html_text,
+    jaccard_join,
+    lexical_search,
+    licenses,
+    packing,
+    pii,
+    quality,
+    sharding,
+    substring_dedup,
+    topk_search,
+    toxicity,
+)
 from hotgrid.llm.labelled_pages import LABELLED_PAGES
 from hotgrid.session import checkpoint_root
 from hotgrid.sources import read_table
@@ -100,3 +113,17 @@ def license_mentions(spark: SparkSession, source_dir: str) -> DataFrame:
     """License phrases and notices of every document."""
     return licenses.find_licenses(_documents(spark, source_dir)).select(
         "doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", F.col("license_score").alias("score"))
+
+
+def sharded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's place in 40 equal shards, and its shard if there were one more."""
+    text = F.coalesce("text", F.lit(""))
+    sized = _documents(spark, source_dir).select(
+        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"))
+    return sharding.assign_shards(sized, [1] * 40).select(
+        "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", sharding.shard_of(["doc_id"], [1] * 41).alias("grown_shard"))
+
+
+def benchmark_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 documents that rank highest for the words of every benchmark item."""
+    return lexical_search.search_documents(_documents(spark, source_dir), read_table(spark, source_dir, "benchmark"), k=20)
