@@ -15,11 +15,12 @@ from hotgrid.functions.time import (
     week_start,
     weekday_name,
 )
-from hotgrid.functions.grid import grid_floor
+from hotgrid.functions.grid import cell_index, grid_floor
 
 __all__ = [
     "FORM_MISSING_TOKENS",
     "RAW_MISSING_TOKENS",
+    "cell_index",
     "grid_floor",
     "hour_from_hhmm",
     "integral_value",

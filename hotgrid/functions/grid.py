@@ -13,3 +13,8 @@ def grid_floor(coordinate: Column, size: float = 0.01, digits: int = 4) -> Colum
     ``34.05`` lands in ``34.04`` and ``-118.2437`` in ``-118.25``.
     """
     return F.round(F.floor(coordinate / F.lit(size).cast("double")) * F.lit(size).cast("double"), digits)
+
+
+def cell_index(corner: str, size: float = 0.01) -> Column:
+    """Whole number of the grid row or column whose corner is ``corner``; neighbours differ by 1."""
+    return F.round(F.col(corner) / F.lit(size).cast("double")).cast("int")
