@@ -22,3 +22,11 @@ def join_small(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
     """Joins per-document findings to the texts by ``doc_id``, without moving the texts if there are few findings."""
     found = written(found)
     return docs.join(F.broadcast(found) if found.count() <= BROADCAST_ROWS else found, "doc_id", how)
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores in front if ``df`` has a column of that name."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
