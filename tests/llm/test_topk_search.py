@@ -38,3 +38,10 @@ def test_unusable_rows_take_no_part(spark):
 
 def test_empty_table(spark):
     assert search(spark, [], 3) == set()
+
+
+def test_very_large_components_are_scored_exactly(spark):
+    rng = np.random.default_rng(2)
+    rows = [(i, [float(x) for x in v]) for i, v in enumerate(rng.integers(-(10**6), 10**6, (300, 5)) * rng.choice([1, 10], (300, 1)))]
+    rows += [(1000, [5000.0, 1.0, 0.0, 0.0, 0.0]), (1001, [9000.0, 1.0, 0.0, 0.0, 0.0])]
+    assert search(spark, rows, 7, shard_rows=80) == {(q, r, i, int(s)) for q, r, i, s in brute_force([(i, np.array(v).tolist()) for i, v in rows], 7)}
