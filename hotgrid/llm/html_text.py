@@ -69,6 +69,7 @@ def parse(source: str) -> Page:
     page = Page([Node("#root", -1)])
     stack, block, at = [("#root", 0)], 0, 0
     links = 0
+    opened: Counter[str] = Counter()  # elements on the stack by name, so that end tags without a start cost nothing
 
     def text(raw: str) -> None:
         if raw:
@@ -85,8 +86,10 @@ def parse(source: str) -> Page:
         if not tag:
             continue
         if match[1]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), None)
-            if depth is None or tag in INLINE and any(name not in INLINE for name, _ in stack[depth:]):
+            if not opened[tag]:
+                continue
+            depth = next(i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag)
+            if tag in INLINE and any(name not in INLINE for name, _ in stack[depth:]):
                 continue
             closed = stack[depth:]
             del stack[depth:]
@@ -101,6 +104,7 @@ def parse(source: str) -> Page:
                         break
                     if stack[i][0] not in INLINE and stack[i][0] not in ("p", "td", "th"):
                         break
+        opened.subtract(name for name, _ in closed)
         links = max(0, links - sum(name == "a" for name, _ in closed))
         if tag not in INLINE or any(name not in INLINE for name, _ in closed):
             block += 1
@@ -119,6 +123,7 @@ def parse(source: str) -> Page:
             if "data-content=" in match[3]:
                 page.nodes[node].label = int('data-content="1"' in match[3])
         stack.append((tag, node))
+        opened[tag] += 1
         links += tag == "a"
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}(?=[\s/>])", re.I).search(source, at)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
 from hotgrid.llm.html_text import ContentModel, extract_main_text, parse
@@ -34,3 +36,9 @@ def test_article_is_kept_and_menu_dropped(spark):
     pages = spark.createDataFrame([(0, page), (1, None), (2, ""), (3, "<p></p>")], "page_id long, html string")
     texts = {r.page_id: r.main_text for r in extract_main_text(pages, ContentModel(LABELLED_PAGES)).collect()}
     assert texts == {0: f"{STORY}\n\n{STORY}", 1: "", 2: "", 3: ""}
+
+
+def test_end_tags_without_a_start_take_no_time():
+    started = time.monotonic()
+    assert elements("<i>" * 100_000 + "text" + "</q>" * 100_000) == ([], "text")
+    assert time.monotonic() - started < 20
