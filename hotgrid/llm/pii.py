@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hotgrid.llm.stages import unused_name
+
 # Patterns are written so that Java's matcher needs neither deep recursion nor repeated starts inside one long run
 # of characters; they match the same spans as their plain forms in the comments.
 _MAIL = "A-Za-z0-9._%+-"
@@ -69,9 +71,9 @@ def _confirmed(kind: str, match: Column) -> Column:
     return _mod97(match) if kind == "iban" else F.lit(True)
 
 
-def _spans(kind: str) -> Column:
+def _spans(kind: str, text: Column) -> Column:
     """All confirmed matches of a kind with their place; code points, end exclusive."""
-    text, pattern = F.col("_text"), PATTERNS[kind]
+    pattern = PATTERNS[kind]
     matches, between = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
     start = F.struct(F.lit(0).alias("end"), F.array().cast("array<struct<start:int,end:int,match:string>>").alias("found"))
 
@@ -79,10 +81,12 @@ def _spans(kind: str) -> Column:
         begin = state["end"] + F.length(pair["gap"])
         end = begin + F.length(pair["match"])
         span = F.struct(begin.alias("start"), end.alias("end"), pair["match"].alias("match"))
-        return F.struct(end.alias("end"), F.concat(state["found"], F.array(span)).alias("found"))
+        # Most matches fail, so only confirmed ones are worth a copy of the array.
+        found = F.when(_confirmed(kind, pair["match"]), F.concat(state["found"], F.array(span))).otherwise(state["found"])
+        return F.struct(end.alias("end"), found.alias("found"))
 
     pairs = F.arrays_zip(F.slice(between, 1, F.size(matches)).alias("gap"), matches.alias("match"))
-    found = F.filter(F.aggregate(pairs, start, step)["found"], lambda s: _confirmed(kind, s["match"]))
+    found = F.aggregate(pairs, start, step)["found"]
     sure, words = CONTEXT[kind]
 
     def rate(span: Column) -> Column:
@@ -103,18 +107,21 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     E-mail and IP addresses, payment cards that pass the Luhn check and
     international telephone numbers always count; bank accounts must pass the
     mod-97 check, and local telephone numbers need a supporting word within 40
-    characters. Null and empty texts have no spans. An existing ``pii_spans`` is
-    replaced.
+    characters. Null and empty texts have no spans. Every repeated row gets its
+    own result, and an empty table stays empty. An existing ``pii_spans`` is
+    replaced, all other columns are kept.
     """
     order = {kind: i for i, kind in enumerate(PATTERNS)}
     rank = F.create_map(*[F.lit(x) for pair in order.items() for x in pair])
     key = lambda s: F.struct(s["start"].alias("start"), F.element_at(rank, s["kind"]).alias("rank"), s["kind"].alias("kind"),
                              s["end"].alias("end"), s["score"].alias("score"))
-    found = docs.drop("pii_spans").withColumn("_text", F.coalesce("text", F.lit("")))
-    found = found.withColumns({f"_{kind}": _spans(kind) for kind in PATTERNS})
-    in_order = F.array_sort(F.transform(F.concat(*[f"_{kind}" for kind in PATTERNS]), key))
+    docs = docs.drop("pii_spans")
+    text, *kinds = (unused_name(docs, f"_{name}") for name in ("text", *PATTERNS))
+    found = docs.withColumn(text, F.coalesce("text", F.lit("")))
+    found = found.withColumns({name: _spans(kind, F.col(text)) for kind, name in zip(PATTERNS, kinds)})
+    in_order = F.array_sort(F.transform(F.concat(*kinds), key))
     spans = F.transform(in_order, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["score"].alias("score")))
-    return found.withColumn("pii_spans", spans).drop("_text", *[f"_{kind}" for kind in PATTERNS])
+    return found.withColumn("pii_spans", spans).drop(text, *kinds)
 
 
 def redact(docs: DataFrame) -> DataFrame:

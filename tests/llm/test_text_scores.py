@@ -56,6 +56,14 @@ def test_long_runs_and_added_kinds(spark):
     assert "local_phone" in [s.kind for s in rows[11].pii_spans]
 
 
+def test_very_many_short_numbers_and_clashing_columns(spark):
+    text = "17, " * 200_000 + "me@example.org"
+    docs = documents(spark, [text, None]).selectExpr("*", "1 as _text", "2 as _email", "3 as _card")
+    found = pii.find_personal_data(docs)
+    assert found.columns == [*docs.columns, "pii_spans"]
+    assert sorted([(s.kind, s.start) for s in r.pii_spans] for r in found.collect()) == [[], [("email", 800_000)]]
+
+
 def test_redaction_replaces_every_span(spark):
     docs = documents(spark, ["mail me@example.org now", None, "nothing", "a +499 1234 5678 9 b"])
     text = {r.doc_id: r.text for r in pii.redact(pii.find_personal_data(docs)).collect()}
