@@ -3,20 +3,18 @@
 from __future__ import annotations
 
 import json
-import re
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hotgrid.sources.csv_feed import read_csv_feed
+
 # Source columns of the raw incident feed that cleaning reads, all as text.
 INCIDENT_SOURCE_COLUMNS = (
     "date_occ", "time_occ", "area", "area_name", "crm_cd", "crm_cd_desc", "premis_desc", "lat", "lon",
 )
 
 
-LINES_PER_TASK = 2**33  # monotonically_increasing_id numbers the lines of each task below this
-
-
 def table_path(source_dir: str, name: str) -> str:
     """Path of table ``name`` stored as ``<source_dir>/<name>.parquet``."""
     return f"{source_dir.rstrip('/')}/{name}.parquet"
@@ -26,35 +24,16 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(source_dir, name))
 
 
-def _snake(name: str) -> str:
-    return re.sub(r"[^0-9a-z]+", "_", name.strip().lower()).strip("_")
-
-
-def _with_load_order(spark: SparkSession, path: str, raw: DataFrame) -> DataFrame:
-    """Add ``record_id``, ascending by file name and line; a file with quoted line breaks is read by one task."""
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-             .select(F.col("_metadata.file_path").alias("_file")))
-    ranked = files.select("_file", F.row_number().over(Window.orderBy("_file")).alias("_rank"))  # one row per file
-    line = F.monotonically_increasing_id() % F.lit(LINES_PER_TASK)
-    return (raw.select("*", F.col("_metadata.file_path").alias("_file"), line.alias("_line")).join(ranked, "_file")
-            .withColumn("record_id", F.col("_rank") * F.lit(LINES_PER_TASK) + F.col("_line")).drop("_file", "_rank", "_line"))
-
-
 def read_incidents(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Raw incident lines with every source column as nullable text.
 
-    Parquet input keeps its ``record_id``. A header CSV export is read without
-    type inference, its headers are turned into snake_case (``Crm Cd Desc`` ->
-    ``crm_cd_desc``) and ``record_id`` follows the file names and the lines in each.
+    Parquet input keeps its ``record_id``. Header CSV files are read by
+    :func:`hotgrid.sources.csv_feed.read_csv_feed`, which numbers their records.
     """
     if fmt == "parquet":
         raw = spark.read.parquet(path)
     elif fmt == "csv":
-        raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
-               .option("inferSchema", False).csv(path))
-        raw = raw.toDF(*[_snake(c) for c in raw.columns])
-        if "record_id" not in raw.columns:
-            raw = _with_load_order(spark, path, raw)
+        raw = read_csv_feed(spark, path, None)
     else:
         raise ValueError(f"unsupported format {fmt!r}")
     return raw.withColumns({c: F.col(c).cast("string") for c in INCIDENT_SOURCE_COLUMNS if c in raw.columns})
