@@ -76,6 +76,26 @@ def check_inputs(table: DataFrame, numeric=feature_ops.NUMERIC_FEATURES, categor
     quality_ops.check_model_inputs(*model_inputs(table, test_year, numeric, categorical), strict=True)
 
 
+def training_vectors(train: DataFrame, preprocessor) -> DataFrame:
+    """Encoded features, label and balanced weight of every training row."""
+    weighted = train.withColumns({prep_ops.WEIGHT_COL: prep_ops.weight_column(train), prep_ops.LABEL_COL: F.col("hotspot").cast("double")})
+    return preprocessor.transform(weighted).select(prep_ops.FEATURES_COL, prep_ops.LABEL_COL, prep_ops.WEIGHT_COL)
+
+
+def fit_model(train: DataFrame, name: str, numeric=feature_ops.NUMERIC_FEATURES, categorical=feature_ops.CATEGORICAL_FEATURES, **params) -> tuple:
+    """Preprocessor and classifier, both fitted on the rows of ``train`` alone."""
+    preprocessor = prep_ops.fit_preprocessor(train, numeric, categorical)
+    vectors = training_vectors(train, preprocessor).persist(StorageLevel.MEMORY_AND_DISK)
+    model = _estimator(name, vectors.count(), params).fit(vectors)
+    vectors.unpersist()
+    return preprocessor, model
+
+
+def save_artifacts(path: str, preprocessor, model) -> None:
+    preprocessor.write().save(f"{path}/preprocessor")
+    model.write().save(f"{path}/classifier")
+
+
 def train_model_job(spark: SparkSession, source_dir: str, name: str, output_dir: str | None = None,
                     test_year: int = 2024, numeric=feature_ops.NUMERIC_FEATURES,
                     categorical=feature_ops.CATEGORICAL_FEATURES, **params) -> DataFrame:
@@ -91,17 +111,7 @@ def train_model_job(spark: SparkSession, source_dir: str, name: str, output_dir:
     table = incidents.current_features(spark, source_dir, output_dir, test_year)
     train, test = feature_ops.time_split(table, test_year)
     check_inputs(table, numeric, categorical, test_year)
-    preprocessor = prep_ops.fit_preprocessor(train, numeric, categorical)
-    preprocessor.write().save(f"{path}/preprocessor")
-    weighted = train.withColumns({prep_ops.WEIGHT_COL: prep_ops.weight_column(train),
-                                  prep_ops.LABEL_COL: F.col("hotspot").cast("double")})
-    vectors = (preprocessor.transform(weighted)
-               .select(prep_ops.FEATURES_COL, prep_ops.LABEL_COL, prep_ops.WEIGHT_COL)
-               .persist(StorageLevel.MEMORY_AND_DISK))
-    rows = vectors.count()
-    model = _estimator(name, rows, params).fit(vectors)
-    model.write().save(f"{path}/classifier")
-    vectors.unpersist()
+    save_artifacts(path, *fit_model(train, name, numeric, categorical, **params))
 
     preprocessor, model = load_artifacts(path, name)
     write_stage(model_ops.score(test, preprocessor, model, keep=SCORE_KEYS), f"{path}/test_scores")
