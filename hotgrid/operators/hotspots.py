@@ -26,8 +26,9 @@ def assign_week(df: DataFrame, ts_col: str = "date_occ") -> DataFrame:
 
 
 def parse_week_label(df: DataFrame, label_col: str = "week") -> DataFrame:
-    """Recover ``week_start`` from a ``start/end`` week label."""
-    return df.withColumn("week_start", F.substring_index(F.col(label_col), "/", 1).try_cast("date"))
+    """Recover ``week_start`` from a ``start/end`` week label; null if no real ``yyyy-MM-dd`` date stands before the slash."""
+    label = F.col(label_col)
+    return df.withColumn("week_start", F.when(label.rlike(r"^\d{4}-\d{2}-\d{2}/"), F.substring_index(label, "/", 1).try_cast("date")))
 
 
 def assign_grid(df: DataFrame, size: float = 0.01) -> DataFrame:
@@ -77,6 +78,13 @@ def attach_labels(binned: DataFrame, cell_weeks: DataFrame) -> DataFrame:
     return binned.join(labels, list(KEY), "left").select(*LABELLED_COLUMNS)
 
 
+def weekly_trend(labelled: DataFrame) -> DataFrame:
+    """Incidents, active cells and hotspot cells per week, from labelled incidents."""
+    cells = labelled.groupBy(*KEY).agg(F.count(F.lit(1)).alias("incidents"), F.max("hotspot").alias("hotspot"))
+    return cells.groupBy("week_start").agg(F.sum("incidents").alias("incidents"), F.count(F.lit(1)).alias("cells"),
+                                           F.count_if(F.col("hotspot") == 1).alias("hotspot_cells"))
+
+
 def hotspot_summary(cell_weeks: DataFrame) -> DataFrame:
     """Cell-weeks, threshold, class counts, hotspot share, distinct cells and weeks."""
     return cell_weeks.agg(
@@ -111,6 +119,19 @@ def restated_labels(cell_weeks: DataFrame, restated: DataFrame) -> DataFrame:
                     restated.select(F.max("threshold")).scalar().alias("restated_threshold")))
 
 
+def add_late_lines(streamed: DataFrame, late: DataFrame, threshold: float) -> DataFrame:
+    """Counts and labels of ``streamed`` cell-weeks before and after their ``late`` lines are added.
+
+    Cell-weeks that have nothing but late lines are included.
+    """
+    added = late.groupBy(*KEY).agg(F.count(F.lit(1)).alias("late_count"), F.max("ingested_at").alias("last_arrival"))
+    both = streamed.select(*KEY, F.col("crime_count").alias("streamed_count")).join(added, list(KEY), "full_outer").fillna(0, ["streamed_count", "late_count"])
+    count = F.col("streamed_count") + F.col("late_count")
+    label = lambda n: (n >= F.lit(float(threshold))).cast("int")
+    return both.select(*KEY, "streamed_count", "late_count", count.alias("crime_count"), label(F.col("streamed_count")).alias("streamed_hotspot"),
+                       label(count).alias("hotspot"), "last_arrival")
+
+
 def hotspot_threshold_approx(counts: DataFrame, eps: float = 0.001) -> DataFrame:
     """Approximate 0.75 quantile of the counts (rank error ``eps * n``) and the cell-weeks at or above it."""
     accuracy = max(1, int(round(1.0 / eps)))
@@ -202,3 +223,8 @@ FROM ({CELL_WEEKS_SQL}) c
 LEFT JOIN restated r ON c.week_start = r.week_start AND c.lat_grid = r.lat_grid AND c.lon_grid = r.lon_grid
 WHERE c.crime_count <> coalesce(r.crime_count, 0) OR c.hotspot <> coalesce(r.hotspot, 0)
 """
+
+WEEKLY_TREND_SQL = f"""
+SELECT week_start, CAST(sum(crime_count) AS BIGINT) AS incidents, count(*) AS cells, CAST(sum(hotspot) AS BIGINT) AS hotspot_cells
+FROM ({CELL_WEEKS_SQL}) c GROUP BY week_start
+"""

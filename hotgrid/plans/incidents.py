@@ -22,6 +22,15 @@ from hotgrid.operators import hotspots as hotspot_ops
 from hotgrid.plans import stages
 from hotgrid.session import checkpoint_root, new_folder, run_dir, work_dir
 from hotgrid.sources import read_stage, table_path, write_json, write_stage
+from hotgrid.sources.csv_feed import read_csv_feed
+
+
+# Columns of the labelled incidents as other tools expect them in a CSV file.
+CSV_HEADER = {
+    "date_occ": "DATE OCC", "year": "YEAR", "month": "MONTH", "day": "DAY", "day_of_week": "DAY_OF_WEEK", "hour": "HOUR", "area": "AREA",
+    "area_name": "AREA NAME", "crm_cd": "Crm Cd", "crm_cd_desc": "Crm Cd Desc", "premis_desc": "Premis Desc", "lat": "LAT", "lon": "LON",
+    "week": "WEEK", "lat_grid": "LAT_GRID", "lon_grid": "LON_GRID", "crime_count": "CRIME_COUNT", "hotspot": "Hotspot",
+}
 
 
 class DataQualityError(RuntimeError):
@@ -86,6 +95,17 @@ def features_into(spark: SparkSession, source_dir: str, run: str, test_year: int
     return table
 
 
+def load_csv_feed_job(spark: SparkSession, feed_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the incident feed from the CSV files in ``feed_dir``, numbering its records over all files.
+
+    Writes ``incident_reports.parquet``, so the run folder serves all other jobs
+    and reports as their source.
+    """
+    run = run_folder(spark, feed_dir, output_dir)
+    write_stage(read_csv_feed(spark, feed_dir), table_path(run, stages.INCIDENTS))
+    return read_stage(spark, table_path(run, stages.INCIDENTS))
+
+
 def clean_incidents_job(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read the raw feed as text, clean it and write the ``cleaned`` table; print the cleaning report."""
     return clean_into(spark, source_dir, run_folder(spark, source_dir, output_dir))
@@ -164,3 +184,24 @@ def restated_labels_job(spark: SparkSession, source_dir: str, output_dir: str |
     restated = read_stage(spark, f"{run}/restated_cell_weeks")
     write_stage(hotspot_ops.restated_labels(stages.cell_weeks(spark, source_dir), restated), f"{run}/restated_labels")
     return read_stage(spark, f"{run}/restated_labels")
+
+
+def labelled_csv_job(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Hand the labelled incidents over as CSV (``labelled_csv``) and return the weekly trend that the files give."""
+    run = run_folder(spark, source_dir, output_dir)
+    labelled = labelled_into(spark, source_dir, run)
+    write_stage(labelled.select(*[F.col(c).alias(name) for c, name in CSV_HEADER.items()]), f"{run}/labelled_csv", "csv")
+    return weekly_trend_from_csv(spark, f"{run}/labelled_csv")
+
+
+def weekly_trend_from_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Incidents, active cells and hotspot cells per week of labelled incidents in CSV files.
+
+    Rows without a week are left out. Stops with :class:`DataQualityError` when
+    a week label holds no date.
+    """
+    rows = hotspot_ops.parse_week_label(read_csv_feed(spark, path, ("week", "lat_grid", "lon_grid", "hotspot")).where(F.col("week").isNotNull()))
+    unread = rows.where(F.col("week_start").isNull()).select("week").limit(3).collect()
+    if unread:
+        raise DataQualityError(f"week labels without a date: {', '.join(repr(r[0]) for r in unread)}")
+    return hotspot_ops.weekly_trend(rows.select("week_start", *[F.col(c).cast("double").alias(c) for c in hotspot_ops.CELL], F.col("hotspot").cast("int").alias("hotspot")))
