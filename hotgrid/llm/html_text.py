@@ -44,6 +44,7 @@ HINTS = {
     "main": "article content main post story entry body text prose",
 }
 _HINT = {word: kind for kind, words in HINTS.items() for word in words.split()}
+_STATES = frozenset("has have no with without is".split())  # names such as has-comments tell what an element has, not what it is
 
 
 @dataclass
@@ -64,6 +65,17 @@ class Page:
     texts: list[tuple[int, int, str]] = field(default_factory=list)  # node, block, raw text
 
 
+def _hint(tag: str, attributes: str) -> str:
+    """What the names of an element speak for: ``away``, ``main``, ``both`` or ``none``."""
+    kinds = {_HINT[tag]} if tag in _HINT and tag != "body" else set()
+    for name in (name for value in _NAMES.findall(attributes) for name in value.strip("\"'").split()):
+        words = [w.lower() for w in _NAME_PARTS.findall(name)]
+        if words and words[0] not in _STATES:
+            found = {_HINT[w] for w in words if w in _HINT and w != "body"}
+            kinds |= {"away"} if "away" in found else found  # post-footer is a footer
+    return "both" if len(kinds) == 2 else kinds.pop() if kinds else "none"
+
+
 def parse(source: str) -> Page:
     """Tree of a page, forgiving missing and crossed end tags. Inline elements belong to their block."""
     page = Page([Node("#root", -1)])
@@ -116,9 +128,7 @@ def parse(source: str) -> Page:
             continue
         node = stack[-1][1]
         if tag not in INLINE:
-            names = [tag, *(w.lower() for value in _NAMES.findall(match[3]) for w in _NAME_PARTS.findall(value))]
-            hints = {_HINT[w] for w in names if w in _HINT and w != "body"}
-            page.nodes.append(Node(tag, node, "away" if "away" in hints else "main" if hints else "none"))
+            page.nodes.append(Node(tag, node, _hint(tag, match[3])))
             node = len(page.nodes) - 1
             if "data-content=" in match[3]:
                 page.nodes[node].label = int('data-content="1"' in match[3])
@@ -134,7 +144,8 @@ def parse(source: str) -> Page:
 
 def _looks(node: Node) -> tuple[str, str]:
     size = "no" if not node.own else "long" if node.own > 80 else "short"
-    return node.tag, f"{size} text{', mostly links' if 2 * node.linked > node.own else ''}"
+    text = f"{size} text{', mostly links' if 2 * node.linked > node.own else ''}"
+    return f"{node.tag} with{'' if node.own else 'out'} text", text
 
 
 class ContentModel:
@@ -155,7 +166,7 @@ class ContentModel:
                 total[node.label] += 1
                 looks.update((look, node.label) for look in _looks(node))
         self.looks = {look: tuple(math.log((looks[look, s] + smooth) / (total[s] + 2 * smooth)) for s in (0, 1)) for look, _ in looks}
-        hints = ("away", "main", "none")
+        hints = ("away", "main", "both", "none")
         self.step = {(over, own): [[math.log((steps[over, own, a, b] + smooth) / (steps[over, own, a, 0] + steps[over, own, a, 1] + 2 * smooth))
                                     for b in (0, 1)] for a in (0, 1)] for over in hints for own in hints}
 

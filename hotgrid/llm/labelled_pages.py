@@ -26,4 +26,17 @@ LABELLED_PAGES = [
     f"{_HEAD}<body><nav>{_MENU}</nav><article data-content=\"1\"><p>{SHORT}</p><p>{SHORT}</p><form data-content=\"0\"><p>{LONG}</p><input></form><div class='ad' data-content=\"0\">{_TEXT}</div></article><div class='sidebar'>{_MENU}{_TEXT}</div><footer>{SHORT}</footer></body></html>",
     f"{_HEAD}<body><table><tr><td class='menu'>{_MENU}</td><td class='post' data-content=\"1\">{_ARTICLE}</td></tr></table><div class='related'>{_MENU}</div><form><p>{SHORT}</p></form></body></html>",
     f"{_HEAD}<body><div class='wrapper'><div class='banner'>{SHORT}</div><div class='story' data-content=\"1\"><div><p>{LONG}</p></div><div><p>{LONG}</p><p>{SHORT}</p></div></div></div><footer><div>{_MENU}</div><div>{LONG}</div></footer></body></html>",
+    # Short articles without a named container
+    f"{_HEAD}<body><div>{_MENU}</div><div data-content=\"1\"><p>{LONG}</p><p>{LONG}</p></div><div><a href='/i'>Imprint</a></div></body></html>",
+    f"<html><body><div data-content=\"1\"><p>{LONG}</p></div><div data-content=\"1\"><p>{LONG}</p></div></body></html>",
+    f"<html><body><div>{_MENU}</div><div data-content=\"1\">{LONG}</div><div data-content=\"1\">{LONG}</div></body></html>",
+    f"<html><body><div><div>{_MENU}</div><div data-content=\"1\"><div>{LONG}</div><div>{SHORT}</div><div>{LONG}</div></div></div></body></html>",
+    f"{_HEAD}<body><div data-content=\"1\">{LONG}</div><div data-content=\"1\">{LONG}</div><div data-content=\"1\">{LONG}</div></body></html>",
+    f"{_HEAD}<body><div data-content=\"1\">{LONG}<br><br>{LONG}</div><div><a href='/i'>Imprint</a></div></body></html>",
+    f"{_HEAD}<body><h1 data-content=\"1\">Heading</h1><p data-content=\"1\">{LONG}</p></body></html>",
+    f"{_HEAD}<body><nav>{_MENU}</nav><h1 data-content=\"1\">Heading</h1><p data-content=\"1\">{LONG}</p><p data-content=\"1\">{SHORT}</p><footer>{SHORT}</footer></body></html>",
+    f"{_HEAD}<body><div><div>{_MENU}</div><div data-content=\"1\"><div><p>{LONG}</p></div></div><div class='footer'><p>{SHORT}</p></div></div></body></html>",
+    # Names that speak for both
+    f"{_HEAD}<body><div class='post sidebar-left' data-content=\"1\"><h2>Heading</h2><p>{LONG}</p><p>{SHORT}</p></div><div class='comment' id='entry-1'><p>{LONG}</p></div></body></html>",
+    f"{_HEAD}<body><div class='content'><div class='sidebar content'>{_MENU}<p>{LONG}</p></div><div class='post' data-content=\"1\"><p>{LONG}</p></div></div></body></html>",
 ]

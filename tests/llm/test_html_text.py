@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import itertools
+import math
 import time
 
 import pytest
 
+from hotgrid.llm import html_text
 from hotgrid.llm.html_text import ContentModel, extract_main_text, parse
 from hotgrid.llm.labelled_pages import LABELLED_PAGES
 
@@ -42,3 +45,34 @@ def test_end_tags_without_a_start_take_no_time():
     started = time.monotonic()
     assert elements("<i>" * 100_000 + "text" + "</q>" * 100_000) == ([], "text")
     assert time.monotonic() - started < 20
+
+
+MENU = "<ul><li><a href='/a'>Home</a></li><li><a href='/b'>News</a></li><li><a href='/c'>Contact</a></li></ul>"
+
+
+@pytest.mark.parametrize("body, blocks", [
+    (f"<div>{MENU}</div><div><p>{STORY}</p><p>{STORY}</p></div><div><a href='/i'>Imprint</a></div>", [STORY, STORY]),
+    (f"<div>{MENU}</div><div>{STORY}</div><div>{STORY}</div>", [STORY, STORY]),
+    (f"<h1>The ferry</h1><p>{STORY}</p>", ["The ferry", STORY]),
+    (f"<nav>{MENU}</nav><h1>The ferry</h1><p>{STORY}</p><p>Nobody minded.</p><footer>All rights</footer>", ["The ferry", STORY, "Nobody minded."]),
+    (f"<div class='post has-comments'><p>{STORY}</p></div><div class='comments'><div class='comment'><p>{STORY}</p></div></div>", [STORY]),
+    (f"<div class='sidebar content'><p>{STORY}</p>{MENU}</div><div class='entry-content'><p>{STORY}</p></div>", [STORY]),
+    (f"<div>{MENU}</div><div class='footer'>All rights</div>", []),
+])
+def test_short_articles_stay_and_menus_go(body, blocks):
+    assert ContentModel(LABELLED_PAGES).main_text(f"<html><body>{body}</body></html>") == "\n\n".join(blocks)
+
+
+def test_marginals_equal_enumerating_all_states():
+    model = ContentModel(LABELLED_PAGES)
+    page = parse(f"<div class='post'><h1>The ferry</h1><p>{STORY}</p><div class='ad'>Buy</div></div><ul class='menu'><li><a href='/'>Home</a></li></ul><p>{STORY}</p>")
+    weight, content = 0.0, [0.0] * len(page.nodes)
+    for states in itertools.product((0, 1), repeat=len(page.nodes) - 1):
+        states = (0, *states)  # the page itself is no content
+        log = 0.0
+        for node, state in list(zip(page.nodes, states))[1:]:
+            log += sum(model.looks.get(look, (0.0, 0.0))[state] for look in html_text._looks(node))
+            log += model.step[page.nodes[node.parent].hint, node.hint][states[node.parent]][state]
+        weight += math.exp(log)
+        content = [total + state * math.exp(log) for total, state in zip(content, states)]
+    assert model.marginals(page)[1:] == pytest.approx([total / weight for total in content[1:]], abs=1e-6)
