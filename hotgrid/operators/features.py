@@ -187,11 +187,9 @@ def check_chronology(features: DataFrame) -> DataFrame:
 
 
 def snapshot_features(first_rows: DataFrame, test_year: int = 2024) -> DataFrame:
-    """History-free variant: the first incident's values per cell-week, complete rows, sorted by time."""
+    """History-free variant: the first incident's values per cell-week, complete rows only."""
     cols = [c for c in SNAPSHOT_COLUMNS if c != "split"]
-    return (first_rows.select(*cols).dropna()
-            .withColumn("split", split_column(test_year))
-            .orderBy("week_start", "year", "month", "day", "hour"))
+    return first_rows.select(*cols).dropna().withColumn("split", split_column(test_year))
 
 
 def calendar_lag_features(cell_weeks: DataFrame) -> DataFrame:

@@ -87,7 +87,7 @@ def describe_numeric(cleaned: DataFrame, columns=NUMERIC_PROFILE_COLUMNS, approx
     hist = _value_histogram(cleaned, columns)
     stats = hist.groupBy("column_name").agg(
         F.sum("n").alias("count"), (F.sum(F.col("value") * F.col("n")) / F.sum("n")).alias("mean"),
-        F.min("value").alias("min"), F.max("value").alias("max"))
+        F.min("value").alias("min"), F.max("value").alias("max"), F.percentile_approx("value", [0.001, 0.999], 10_000).alias("usual"))
     placed = _with_positions(hist.join(stats, "column_name"))
     shape = placed.groupBy("column_name").agg(
         F.sum(F.col("n") * (F.col("value") - F.col("mean")) ** 2).alias("ss"),
@@ -105,9 +105,11 @@ def _with_positions(values: DataFrame, buckets: int = 1024) -> DataFrame:
     """Add ``first`` and ``last``, the positions (from 0) that a value takes in its sorted column.
 
     Running sums go over value buckets and then within each bucket, so no task
-    sorts a whole column.
+    sorts a whole column. Buckets divide the usual range of values; stray values
+    beyond it fall into the outermost ones.
     """
-    share = F.try_divide(F.col("value") - F.col("min"), F.col("max") - F.col("min"))
+    low, high = F.col("usual")[0], F.col("usual")[1]
+    share = F.greatest(F.least(F.try_divide(F.col("value") - low, high - low), F.lit(1.0)), F.lit(0.0))
     values = values.withColumn("bucket", F.coalesce(F.floor(share * buckets), F.lit(0)))
     sizes = values.groupBy("column_name", "bucket").agg(F.sum("n").alias("size"))
     below = F.sum("size").over(Window.partitionBy("column_name").orderBy("bucket")) - F.col("size")
@@ -153,10 +155,10 @@ def describe_categorical(cleaned: DataFrame, columns=TEXT_PROFILE_COLUMNS) -> Da
         F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns])))
     counts = long.groupBy("column_name", "value").agg(F.count("value").alias("n"))
     best = F.min(F.when(F.col("value").isNotNull(), F.struct((-F.col("n")).alias("neg_n"), F.col("value").alias("value"))))
-    return counts.groupBy("column_name").agg(
-        F.sum("n").alias("count"), F.count("value").alias("distinct"), best.alias("best"),
-    ).select("column_name", "count", "distinct", F.col("best.value").alias("top"),
-             (-F.col("best.neg_n")).alias("freq"))
+    found = counts.groupBy("column_name").agg(F.sum("n").alias("count"), F.count("value").alias("distinct"), best.alias("best"))
+    names = cleaned.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return names.join(found, "column_name", "left").fillna(0, ["count", "distinct"]).select(
+        "column_name", "count", "distinct", F.col("best.value").alias("top"), (-F.col("best.neg_n")).alias("freq"))
 
 
 def date_audit(raw: DataFrame, column: str = "date_occ") -> DataFrame:

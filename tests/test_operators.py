@@ -305,6 +305,17 @@ def test_describe_categorical_keeps_columns_without_values(spark):
     assert got == {("area_name", 2, 1, "a", 2), ("premise", 0, 0, None, None)}
 
 
+def test_describe_categorical_of_an_empty_feed_keeps_its_rows(spark):
+    got = {tuple(r) for r in profile.describe_categorical(spark.createDataFrame([], "a string, b string"), ["a", "b"]).collect()}
+    assert got == {("a", 0, 0, None, None), ("b", 0, 0, None, None)}
+
+
+def test_quartiles_with_stray_values(spark):
+    rows = [(float(i),) for i in range(1, 1000)] + [(-1e12,), (1e12,)]
+    (got,) = profile.describe_numeric(spark.createDataFrame(rows, "lat double"), ["lat"]).collect()
+    assert (got.q25, got.q50, got.q75) == (250.0, 500.0, 750.0)
+
+
 def test_csv_stage_keeps_quotes_and_line_breaks(spark, scratch):
     from hotgrid.sources.tables import read_stage, write_stage
     rows = [(1, 'says "so", twice'), (2, "two\nlines")]  # made-up text with awkward characters

@@ -6,7 +6,8 @@ import datetime
 
 from pyspark.sql import functions as F
 
-from hotgrid.streaming import jobs
+from hotgrid.operators import hotspots
+from hotgrid.streaming import alerts, jobs
 
 SCHEMA = ("record_id bigint, date_occ string, time_occ string, area string, area_name string, crm_cd string, "
           "crm_cd_desc string, premis_desc string, lat string, lon string, ingested_at timestamp")
@@ -49,3 +50,32 @@ def test_a_repeated_batch_counts_once(spark, scratch):
     spark.createDataFrame([(newest, 0, "b"), (newest, 1, "c"), (newest, 1, "d")],
                           jobs.FINISHED_BATCHES).write.parquet(f"{counts}/finished")
     assert [r.crime_count for r in jobs.read_cell_weeks(spark, counts, threshold=1).collect()] == [7]
+
+
+def test_an_alert_names_the_line_that_reaches_the_threshold(spark, scratch):
+    # two days behind the newest file is still in time; the line of 2024-01-22 is late for its week
+    files = [[_line(4, "2024-01-03T00:00:00"), _line(9, "2024-01-04T00:00:00")],
+             [_line(2, "2024-01-06T00:00:00"), _line(1, "2024-01-05T00:00:00"), _line(3, "2024-01-05T00:00:00")],
+             [_line(5, "2024-01-04T12:00:00"), _line(6, "2024-01-22T00:00:00", "01/01/2024 12:00:00 AM"), _line(7, "2024-02-20T00:00:00", "02/19/2024 12:00:00 AM")]]
+    seen = []
+    for rows in files:
+        frame = spark.createDataFrame(rows, SCHEMA)
+        frame.coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+        alerts.start_hotspot_alerts(spark, f"{scratch}/landing", frame.schema, 3.5, f"{scratch}/alerts", f"{scratch}/checkpoint").awaitTermination()
+        seen.append([(r.week_start.isoformat(), r.record_id) for r in alerts.read_alerts(spark, f"{scratch}/alerts").collect()])
+    assert seen == [[], [("2024-01-01", 3)], [("2024-01-01", 3)]]
+
+
+def test_late_lines_correct_counts_the_same_way_every_time(spark, scratch):
+    rows = [_line(1, "2024-01-03T00:00:00"), _line(2, "2024-01-22T00:00:00"), _line(3, "2024-02-20T00:00:00", "01/10/2024 12:00:00 AM"),
+            _line(4, "2024-01-17T00:00:00", "01/16/2024 12:00:00 AM")]
+    frame = spark.createDataFrame(rows, SCHEMA)
+    frame.write.parquet(f"{scratch}/landing")
+    for query in jobs.start_cell_week_counts(spark, f"{scratch}/landing", frame.schema, f"{scratch}/counts", f"{scratch}/late", f"{scratch}/checkpoint"):
+        query.awaitTermination()
+    for _ in range(2):
+        got = jobs.reconcile_late_lines(spark, f"{scratch}/counts", f"{scratch}/late", 2, f"{scratch}/corrected")
+        assert sorted((r.week_start.isoformat(), r.streamed_count, r.late_count, r.crime_count, r.streamed_hotspot, r.hotspot) for r in got.collect()) == [
+            ("2024-01-01", 1, 1, 2, 0, 1), ("2024-01-08", 0, 1, 1, 0, 0)]
+    assert hotspots.add_late_lines(spark.createDataFrame([], "week_start date, lat_grid double, lon_grid double, crime_count long"),
+                                   spark.createDataFrame([], jobs.LATE_LINES), 2).count() == 0
