@@ -125,6 +125,23 @@ def model_metrics(scored: DataFrame, label: str = TARGET) -> DataFrame:
                           "tn", "fp", "fn", "tp")
 
 
+def patrol_coverage(scored: DataFrame, percents: tuple[int, ...] = (5, 10, 20)) -> DataFrame:
+    """Incidents in the cells that a patrol would choose each week, by three rankings.
+
+    ``scored`` has one row per cell-week with ``probability``,
+    ``prev_week_crime_count`` and ``crime_count``. The share of cells is rounded
+    up. The best ranking knows the week's counts and shows what is attainable.
+    """
+    rankings = {"forest_incidents": "probability", "baseline_incidents": "prev_week_crime_count", "best_incidents": "crime_count"}
+    place = lambda column: F.row_number().over(Window.partitionBy("week_start").orderBy(F.desc_nulls_last(column), "lat_grid", "lon_grid"))  # one row per cell
+    week = Window.partitionBy("week_start")
+    ranked = (scored.withColumns({name: place(column) for name, column in rankings.items()}).withColumn("cells", F.count(F.lit(1)).over(week))
+              .withColumn("area_pct", F.explode(F.array(*map(F.lit, percents)))))
+    chosen = F.call_function("div", F.col("area_pct") * F.col("cells") + 99, F.lit(100))
+    covered = [F.coalesce(F.sum(F.when(F.col(name) <= F.col("chosen"), F.col("crime_count"))), F.lit(0)).alias(name) for name in rankings]
+    return ranked.withColumn("chosen", chosen).groupBy("week_start", "area_pct", "cells", "chosen").agg(F.sum("crime_count").alias("incidents"), *covered)
+
+
 # DuckDB SQL stating the expected result: the formula scorer on the test split of the feature table.
 FORMULA_SCORES_SQL = f"""
 SELECT ft.*, CAST(round(CAST(rolling_4_week_crime_count AS DOUBLE)

@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hotgrid.functions import cell_index
 from hotgrid.operators.clean import CLEANED_COLUMNS
 from hotgrid.operators.hotspots import CELL, CELL_WEEKS_SQL, KEY, LABELLED_COLUMNS, LABELLED_INCIDENTS_SQL
+from hotgrid.operators.near_repeats import with_surroundings
 
 NUMERIC_FEATURES = (
     "year", "month", "hour", "area", "lat_grid", "lon_grid",
@@ -192,6 +194,24 @@ def snapshot_features(first_rows: DataFrame, test_year: int = 2024) -> DataFrame
     return first_rows.select(*cols).dropna().withColumn("split", split_column(test_year))
 
 
+NEIGHBOUR_FEATURES = ("near_prev_week_count", "near_4_week_count", "near_total_previous_count")
+
+
+def neighbour_features(table: DataFrame, cell_weeks: DataFrame, grid_size: float = 0.01) -> DataFrame:
+    """``table`` with the earlier counts of the up to eight cells around each cell; quiet weeks and cells count 0.
+
+    The counts come from ``cell_weeks``, over the calendar week before, the four
+    weeks before and all weeks before.
+    """
+    place = {"lat_index": cell_index("lat_grid", grid_size), "lon_index": cell_index("lon_grid", grid_size), "day": F.unix_date("week_start")}
+    around = with_surroundings(cell_weeks.select(*[c.alias(n) for n, c in place.items()], F.col("crime_count").alias("incidents")), "day")
+    past = Window.partitionBy("lat_index", "lon_index").orderBy("day")
+    near = lambda first, last: F.coalesce(F.sum("near").over(past.rangeBetween(first, last)), F.lit(0)).cast("bigint")
+    counts = around.select("lat_index", "lon_index", "day", "own", near(-7, -7).alias(NEIGHBOUR_FEATURES[0]), near(-28, -7).alias(NEIGHBOUR_FEATURES[1]),
+                           near(Window.unboundedPreceding, -7).alias(NEIGHBOUR_FEATURES[2])).where("own > 0").drop("own")
+    return table.withColumns(place).join(counts, list(place)).drop(*place)
+
+
 def calendar_lag_features(cell_weeks: DataFrame) -> DataFrame:
     """History counted in calendar weeks, quiet weeks as zero, for every active cell-week.
 
@@ -306,3 +326,17 @@ FROM ({LABELLED_INCIDENTS_SQL}) l WHERE week_start IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY week_start, lat_grid, lon_grid ORDER BY record_id) = 1
 ORDER BY week_start, year, month, day, hour
 """
+
+NEIGHBOUR_FEATURES_SQL = f"""
+WITH f AS ({FEATURE_TABLE_SQL}), c AS ({CELL_WEEKS_SQL}),
+near AS (
+  SELECT f.week_start, f.lat_grid, f.lon_grid, date_diff('day', c.week_start, f.week_start) AS back, c.crime_count AS n
+  FROM f JOIN c ON c.week_start < f.week_start AND round(abs(c.lat_grid - f.lat_grid), 4) <= 0.01 AND round(abs(c.lon_grid - f.lon_grid), 4) <= 0.01
+    AND NOT (c.lat_grid = f.lat_grid AND c.lon_grid = f.lon_grid)),
+sums AS (
+  SELECT week_start, lat_grid, lon_grid, sum(CASE WHEN back = 7 THEN n END) AS a, sum(CASE WHEN back <= 28 THEN n END) AS b, sum(n) AS t
+  FROM near GROUP BY week_start, lat_grid, lon_grid)
+SELECT f.week_start, f.lat_grid, f.lon_grid, CAST(coalesce(a, 0) AS BIGINT) AS near_prev_week_count, CAST(coalesce(b, 0) AS BIGINT) AS near_4_week_count,
+  CAST(coalesce(t, 0) AS BIGINT) AS near_total_previous_count, f.hotspot, f.split
+FROM f LEFT JOIN sums s ON f.week_start = s.week_start AND f.lat_grid = s.lat_grid AND f.lon_grid = s.lon_grid
+"""

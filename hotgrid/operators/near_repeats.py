@@ -30,7 +30,7 @@ def _pairs_within(count: str) -> Column:
     return n * (n - 1) / 2
 
 
-def _with_surroundings(totals: DataFrame, *time: str) -> DataFrame:
+def with_surroundings(totals: DataFrame, *time: str) -> DataFrame:
     """Every cell's ``own`` incidents and those ``near`` it, in its up to eight neighbours; per value of ``time``."""
     steps = F.array(*[F.struct(F.lit(lat).alias("lat"), F.lit(lon).alias("lon")) for lat in (-1, 0, 1) for lon in (-1, 0, 1)])
     here = (F.col("step.lat") == 0) & (F.col("step.lon") == 0)
@@ -49,7 +49,7 @@ def near_repeats(totals: DataFrame, max_lag: int = 28) -> DataFrame:
     """
     # Each cell-day meets the days up to max_lag after it in its own cell, where the neighbours' counts lie as well.
     ahead = Window.partitionBy("lat_index", "lon_index").orderBy("day").rangeBetween(0, max_lag)
-    later = (_with_surroundings(totals, "day").withColumn("later", F.collect_list(F.struct("day", "own", "near")).over(ahead))
+    later = (with_surroundings(totals, "day").withColumn("later", F.collect_list(F.struct("day", "own", "near")).over(ahead))
              .where(F.col("own") > 0).select("day", "own", F.explode("later").alias("later"))
              .select((F.col("later.day") - F.col("day")).alias("lag_days"), F.col("own").cast(WHOLE).alias("own"),
                      F.col("later.own").alias("same"), F.col("later.near").alias("next")))
@@ -59,7 +59,7 @@ def near_repeats(totals: DataFrame, max_lag: int = 28) -> DataFrame:
     by_lag = later.groupBy("lag_days").agg(F.sum(same).alias("same"), F.sum(F.col("own") * F.col("next") / once).alias("next"))
     observed = by_lag.select("lag_days", F.explode(F.create_map(F.lit(SAME_CELL), "same", F.lit(NEXT_CELL), "next")).alias("ring", "pairs"))
 
-    per_ring = (_with_surroundings(totals).where(F.col("own") > 0)
+    per_ring = (with_surroundings(totals).where(F.col("own") > 0)
                 .agg(F.sum(_pairs_within("own")).alias("same"), F.sum(F.col("own").cast(WHOLE) * F.col("near") / 2).alias("next"), F.sum("own").alias("n")))
     ring_totals = per_ring.select(_pairs_within("n").alias("all_pairs"),
                                   F.explode(F.create_map(F.lit(SAME_CELL), "same", F.lit(NEXT_CELL), "next")).alias("ring", "ring_pairs"))

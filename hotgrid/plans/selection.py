@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
@@ -116,6 +117,70 @@ def calibrate_forest_job(spark: SparkSession, source_dir: str, output_dir: str |
     return read_stage(spark, f"{run}/reliability")
 
 
+def patrol_coverage_job(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """How many of each week's incidents the saved forest's top-ranked cells would have covered; writes ``patrol_coverage``."""
+    run = incidents.run_folder(spark, source_dir, output_dir)
+    artifacts = modeling.load_artifacts(modeling.trained_model_dir(spark, source_dir, "random_forest", output_dir), "random_forest")
+    test = feature_ops.time_split(incidents.current_features(spark, source_dir, output_dir))[1]
+    write_stage(model_ops.score(test, *artifacts, keep=(*modeling.SCORE_KEYS, "crime_count", "prev_week_crime_count")), f"{run}/scored")
+    write_stage(eval_ops.patrol_coverage(read_stage(spark, f"{run}/scored")), f"{run}/patrol_coverage")
+    return read_stage(spark, f"{run}/patrol_coverage")
+
+
+def neighbour_features_job(spark: SparkSession, source_dir: str, output_dir: str | None = None, **forest) -> DataFrame:
+    """Add the surrounding cells' earlier counts to the training tables and test whether the forest gains from them.
+
+    Writes ``features``, by split, with all model features, and ``metrics``: those
+    of a forest with the new features beside those of the saved one.
+    """
+    run = incidents.run_folder(spark, source_dir, output_dir)
+    table = feature_ops.neighbour_features(incidents.current_features(spark, source_dir, output_dir), stages.cell_weeks(spark, source_dir))
+    write_stage(table, f"{run}/features", partition_by=["split"])
+    table, numeric = read_stage(spark, f"{run}/features"), (*feature_ops.NUMERIC_FEATURES, *feature_ops.NEIGHBOUR_FEATURES)
+    modeling.check_inputs(table, numeric)
+    train, test = feature_ops.time_split(table)
+    found = {"with_neighbours": _metrics(test, *modeling.fit_model(train, "random_forest", numeric, **forest)),
+             "without": modeling.read_metrics(spark, modeling.trained_model_dir(spark, source_dir, "random_forest", output_dir)).first().asDict()}
+    rows = [(name, *[m[c] for c in modeling.METRIC_COLUMNS]) for name, m in found.items()]
+    write_stage(spark.createDataFrame(rows, f"features string, {METRICS}, {COUNTS}"), f"{run}/metrics")
+    return table.select("week_start", "lat_grid", "lon_grid", *feature_ops.NEIGHBOUR_FEATURES, "hotspot", "split")
+
+
+def retrain_forest_job(spark: SparkSession, source_dir: str, output_dir: str | None = None, day: datetime.date = datetime.date(2024, 7, 1), **forest
+                       ) -> DataFrame:
+    """Fit a candidate on all weeks that ended by ``day`` and serve it only if it beats the current forest on the weeks after.
+
+    Both are judged on the test rows from ``day`` on. Writes the ``candidate``
+    model, the ``served`` model with its preprocessor, and ``decision``
+    (returned). The current model keeps its own folder, so it can be served again.
+    """
+    run = incidents.run_folder(spark, source_dir, output_dir)
+    table = incidents.current_features(spark, source_dir, output_dir)
+    modeling.check_inputs(table)
+    train, test = feature_ops.time_split(table)
+    fitted = {"current": train, "candidate": table.where(F.date_add("week_start", 7) <= F.lit(day))}
+    judged = test.where(F.col("week_start") >= F.lit(day))
+    judged_rows, models, found = judged.count(), {}, {}
+    for name, rows in fitted.items():
+        found[name] = dict.fromkeys(modeling.METRIC_COLUMNS)
+        if _classes(rows) < 2:
+            continue
+        if name == "current":
+            models[name] = modeling.load_artifacts(modeling.trained_model_dir(spark, source_dir, "random_forest", output_dir), "random_forest")
+        else:
+            models[name] = modeling.fit_model(rows, "random_forest", **forest)
+            modeling.save_artifacts(f"{run}/candidate", *models[name])
+        if judged_rows:
+            found[name] = _metrics(judged, *models[name])
+    old, new = (found[name]["roc_auc"] for name in ("current", "candidate"))
+    served = "candidate" if old is not None and new is not None and new > old else "current"
+    if served in models:
+        modeling.save_artifacts(f"{run}/served", *models[served])
+    rows = [(name, fitted[name].count(), judged_rows, *[found[name][c] for c in modeling.METRIC_COLUMNS], name == served) for name in fitted]
+    write_stage(spark.createDataFrame(rows, f"model string, fitted_rows bigint, judged_rows bigint, {METRICS}, {COUNTS}, served boolean"), f"{run}/decision")
+    return read_stage(spark, f"{run}/decision")
+
+
 def feature_drift_job(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compare the features of all logged predictions with the training rows; writes ``feature_drift``."""
     run = incidents.run_folder(spark, source_dir, output_dir)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import random
@@ -11,8 +12,10 @@ import pytest
 
 from hotgrid.operators import calibration as calibration_ops
 from hotgrid.operators import drift as drift_ops
+from hotgrid.operators import evaluate as eval_ops
 from hotgrid.operators import features as feature_ops
 from hotgrid.plans import incidents, selection
+from tests.oracle import assert_same
 
 FOREST = {"num_trees": 5}
 
@@ -104,3 +107,35 @@ def test_drift_equals_a_plain_version(spark):
 def test_drift_job_covers_every_model_feature(spark, tiny_dir):
     rows = selection.feature_drift_job(spark, tiny_dir).collect()
     assert {r.feature for r in rows} == {*feature_ops.NUMERIC_FEATURES, *feature_ops.CATEGORICAL_FEATURES}
+
+
+def test_neighbour_features_match_sql(spark, tiny_dir, scratch):
+    assert_same(selection.neighbour_features_job(spark, tiny_dir, **FOREST), tiny_dir, feature_ops.NEIGHBOUR_FEATURES_SQL)
+
+
+def test_patrol_coverage_equals_plain_ranking(spark, tiny_dir):
+    rng = random.Random(4)
+    rows = [(w, x / 100, y / 100, rng.choice([0.1, 0.5, 0.9]), rng.randrange(4), rng.randrange(1, 9)) for w in (1, 2) for x in range(5) for y in range(5) if rng.random() < 0.9]
+    frame = spark.createDataFrame(rows, "week_start int, lat_grid double, lon_grid double, probability double, prev_week_crime_count long, crime_count long")
+    for r in eval_ops.patrol_coverage(frame).collect():
+        week = [row for row in rows if row[0] == r.week_start]
+        chosen = -(-r.area_pct * len(week) // 100)
+        covered = [sum(row[5] for row in sorted(week, key=lambda row: (-row[i], row[1], row[2]))[:chosen]) for i in (3, 4, 5)]
+        assert (r.cells, r.chosen, r.incidents) == (len(week), chosen, sum(row[5] for row in week))
+        assert [r.forest_incidents, r.baseline_incidents, r.best_incidents] == covered
+    covered = selection.patrol_coverage_job(spark, tiny_dir).collect()
+    assert all(max(r.forest_incidents, r.baseline_incidents) <= r.best_incidents <= r.incidents for r in covered)
+
+
+def test_retraining_serves_the_better_forest(spark, tiny_dir, scratch, table):
+    day = datetime.date(2024, 7, 1)
+    rows = {r.model: r for r in selection.retrain_forest_job(spark, tiny_dir, scratch, day, **FOREST).collect()}
+    weeks = table.week_start
+    assert rows["current"].fitted_rows == (table.split == "train").sum()
+    assert rows["candidate"].fitted_rows == (weeks <= day - datetime.timedelta(days=7)).sum()
+    assert rows["current"].judged_rows == rows["candidate"].judged_rows == ((weeks >= day) & (table.split == "test")).sum()
+    assert rows["candidate"].served == (rows["candidate"].roc_auc > rows["current"].roc_auc) != rows["current"].served
+    run = next(f"{scratch}/{name}" for name in os.listdir(scratch) if os.path.exists(f"{scratch}/{name}/decision"))
+    assert {"preprocessor", "classifier"} <= set(os.listdir(f"{run}/served"))
+    nothing = selection.retrain_forest_job(spark, tiny_dir, scratch, datetime.date(2030, 1, 1), **FOREST).collect()
+    assert [(r.judged_rows, r.roc_auc, r.served) for r in sorted(nothing)] == [(0, None, False), (0, None, True)]
