@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from hotgrid.session import checkpoint_root, new_folder
 
-# Findings are joined to texts by broadcast up to this many rows of a few numbers, some 100 MB; by a shuffle beyond.
-BROADCAST_ROWS = 2_000_000
+BROADCAST_BYTES = 64 << 20  # findings are joined to texts by broadcast up to this size in memory, by a shuffle beyond
 
 
 def written(df: DataFrame) -> DataFrame:
@@ -18,10 +18,16 @@ def written(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def memory_bytes(found: DataFrame) -> int:
+    """Size of a table of numbers and lists of numbers in memory, rather too large than too small."""
+    lists = [F.coalesce(F.greatest(F.size(f.name), F.lit(0)), F.lit(0)) * 8 for f in found.schema if isinstance(f.dataType, ArrayType)]
+    return found.agg(F.sum(sum(lists, F.lit(48 + 16 * len(found.columns))).cast("bigint"))).first()[0] or 0
+
+
 def join_small(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
-    """Joins per-document findings to the texts by ``doc_id``, without moving the texts if there are few findings."""
+    """Joins per-document findings to the texts by ``doc_id``, without moving the texts if the findings are small."""
     found = written(found)
-    return docs.join(F.broadcast(found) if found.count() <= BROADCAST_ROWS else found, "doc_id", how)
+    return docs.join(F.broadcast(found) if memory_bytes(found) <= BROADCAST_BYTES else found, "doc_id", how)
 
 
 def unused_name(df: DataFrame, name: str) -> str:

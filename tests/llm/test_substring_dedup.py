@@ -33,9 +33,9 @@ def test_covers_hold_every_shift(period):
     assert {(a - b) % period for a in COVERS[period] for b in COVERS[period]} == set(range(period))
 
 
-@pytest.mark.parametrize("size, broadcast_rows", [(50, 2_000_000), (12, 0)])
-def test_equals_comparing_all_windows(spark, monkeypatch, size, broadcast_rows):
-    monkeypatch.setattr(stages, "BROADCAST_ROWS", broadcast_rows)
+@pytest.mark.parametrize("size, broadcast_bytes", [(50, 2_000_000), (12, 0)])
+def test_equals_comparing_all_windows(spark, monkeypatch, size, broadcast_bytes):
+    monkeypatch.setattr(stages, "BROADCAST_BYTES", broadcast_bytes)
     rng = random.Random(4)
     text = lambda n: [rng.choice("abcdefghé") * rng.randrange(1, 4) for _ in range(n)]
     shared = [text(n) for n in (size - 1, size, size + 1, 2 * size, 200)]
