@@ -105,38 +105,55 @@ def _pack(order: list[int], sizes: list[int], capacity: int) -> Packing:
     return packing
 
 
-def _cross(mother: Packing, father: Packing, sizes: list[int], slack: int, rng: random.Random) -> Packing:
-    """The mother's packing with about half of the father's well-filled sequences put in."""
-    full = [b for b, free in father.free.items() if free <= slack and rng.random() < 0.5]
-    taken = {piece for b in full for piece in father.bins[b]}
+def _cross(mother: Packing, father: Packing, sizes: list[int], rng: random.Random) -> Packing:
+    """The mother's packing with whole sequences of the father put in, mostly well-filled ones.
+
+    Her sequences that share a piece with those are dissolved, and so are her
+    emptiest and a few others. Their pieces go where they fit best.
+    """
+    injected = sorted(father.bins, key=lambda b: father.free[b] + rng.random())[: rng.randrange(len(father.bins) // 2 + 1)]
+    taken = {piece for b in injected for piece in father.bins[b]}
+    dissolved = set(sorted(mother.bins, key=lambda b: -mother.free[b])[: 1 + rng.randrange(3)])
+    dissolved.update(rng.sample(list(mother.bins), min(rng.randrange(3), len(mother.bins))))
     child, displaced = Packing(mother.capacity), []
-    for b in full:
+    for b in injected:
         child.add_bin(list(father.bins[b]), father.capacity - father.free[b])
     for b, pieces in mother.bins.items():
-        if taken.isdisjoint(pieces) and mother.free[b] <= slack:
+        if b not in dissolved and taken.isdisjoint(pieces):
             child.add_bin(list(pieces), mother.capacity - mother.free[b])
         else:
             displaced += [p for p in pieces if p not in taken]
-    displaced.sort(key=lambda p: -sizes[p])
+    least = rng.choice((0.0, 0.5, 0.9))  # from any order to nearly the largest first
+    displaced.sort(key=lambda p: -sizes[p] * rng.uniform(least, 1))
     for piece in displaced:
         child.best_fit(piece, sizes[piece])
     return child
 
 
-def evolve(sizes: list[int], capacity: int, population: int = 4, generations: int = 6, slack: int = 1, seed: int = 0) -> Packing:
-    """Best packing found; stops early when no packing can have fewer sequences."""
+def evolve(sizes: list[int], capacity: int, population: int = 8, effort: int = 40_000, seed: int = 0) -> Packing:
+    """Best packing found; stops early when no packing can have fewer sequences.
+
+    ``effort`` is the number of pieces that all children together may hold, so
+    small islands evolve for more generations. Each child takes the place of the
+    worst packing unless it is worse still; the best ones always survive.
+    """
     rng = random.Random(seed)
     decreasing = sorted(range(len(sizes)), key=lambda i: -sizes[i])
     least = -(-sum(sizes) // capacity)
     found = [_pack(decreasing, sizes, capacity)]
-    while len(found) < population and len(found[0].bins) > least:
+    while len(found) < min(population, 1 + effort // max(len(sizes), 1)) and len(found[0].bins) > least:
         shaken = sorted(decreasing, key=lambda i: -sizes[i] * rng.uniform(0.8, 1.2))
         found.append(_pack(shaken, sizes, capacity))
-    for _ in range(generations):
+        effort -= len(sizes)
+    while effort > 0 and len(found) > 1:
         found.sort(key=Packing.fitness, reverse=True)
-        if len(found[0].bins) <= least or len(found) < 2:
+        if len(found[0].bins) <= least:
             break
-        found[-1] = _cross(found[0], found[rng.randrange(1, len(found))], sizes, slack, rng)
+        mother, father = rng.sample(found[: len(found) // 2 + 1], 2)
+        child = _cross(mother, father, sizes, rng)
+        effort -= len(sizes)
+        if child.fitness() >= found[-1].fitness():
+            found[-1] = child
     return max(found, key=Packing.fitness)
 
 

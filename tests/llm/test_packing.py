@@ -88,10 +88,37 @@ def test_pieces_without_partners_stay_on_small_islands(spark, monkeypatch):
 
 def test_evolution_keeps_every_piece():
     sizes = np.random.default_rng(3).integers(1, 100, 500).tolist()
-    best = evolve(sizes, 100, population=5, generations=10)
+    best = evolve(sizes, 100, population=5, effort=8000)
     assert sorted(p for pieces in best.bins.values() for p in pieces) == list(range(500))
     assert all(sum(sizes[p] for p in pieces) + best.free[b] == 100 for b, pieces in best.bins.items())
 
 
 def test_empty_table(spark):
     assert pack_pieces(tokenize_pieces(spark.createDataFrame([], "doc_id long, text string"), tokenizer_path())).count() == 0
+
+
+def fewest(sizes, capacity):
+    """Fewest sequences for a few pieces, by trying every way to fill them."""
+    best = len(sizes)
+
+    def place(rest, loads):
+        nonlocal best
+        if len(loads) >= best:
+            return
+        if not rest:
+            best = len(loads)
+            return
+        for i in range(len(loads)):
+            if loads[i] + rest[0] <= capacity and loads[i] not in loads[:i]:
+                place(rest[1:], [*loads[:i], loads[i] + rest[0], *loads[i + 1 :]])
+        place(rest[1:], [*loads, rest[0]])
+
+    place(sorted(sizes, reverse=True), [])
+    return best
+
+
+def test_small_inputs_need_the_fewest_sequences():
+    rng = random.Random(6)
+    for _ in range(150):
+        sizes = [rng.randrange(1, 60) for _ in range(rng.randrange(1, 13))]
+        assert len(evolve(sizes, 100).bins) == fewest(sizes, 100)

@@ -154,3 +154,23 @@ def test_long_text_is_scored_whole():
     data = np.frombuffer(b"abc " * 100_000 + b"!!!!!!!!", np.uint8)
     whole = model.predict(data, np.array([0, len(data)]))
     assert whole.shape == (1,) and whole != model.predict(data[:-8], np.array([0, len(data) - 8]))
+
+
+def test_network_equals_plain_loops():
+    net = quality.ByteConvNet(filters=3, embed=2)
+    p = {name: value.astype(float) for name, value in net.params.items()}
+    texts = [b"", b"short", b"ab" * 200, bytes(range(32, 127)) * 9]
+    data, offsets = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
+    for text, score in zip(texts, net.predict(data, offsets, block=3)):
+        answers, at = [], 0
+        while not at or at + quality.CHUNK - quality.HOP < len(text):
+            piece = text[at : at + quality.CHUNK]
+            chunk = piece.ljust(quality.CHUNK)
+            strongest = [max(sum(p["embed"][chunk[i + j], e] * p["filters"][2 * j + e, f] for j in range(quality.WIDTH) for e in range(2)) + p["bias"][f]
+                             for i in range(0, quality.CHUNK - quality.WIDTH + 1, quality.STRIDE)) for f in range(3)]
+            seen = [chunk[i : i + 4] for i in range(quality.CHUNK - 3)]
+            again = max(len(seen) - len(set(seen)) - max(quality.CHUNK - len(piece) - 4, 0), 0) / max(len(piece), 1)
+            answers.append([*np.tanh(strongest), again])
+            at += quality.HOP
+        pooled = np.concatenate([np.max(answers, 0), np.mean(answers, 0)])
+        assert score == pytest.approx(1 / (1 + np.exp(-(pooled @ p["out"] + p["out_bias"][0]))), abs=1e-5)
