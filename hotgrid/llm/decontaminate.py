@@ -78,7 +78,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, size: int = 1
     texts have no words; items without words match nothing. Existing columns of
     the added names are replaced. With ``cut``, no columns are added; instead
     every span leaves ``text``, with the characters up to the next word. Texts
-    without hits then stay exactly as they are.
+    without hits then stay exactly as they are. Repeated rows get equal results,
+    and an empty table stays empty.
 
     The benchmark travels to the tasks in blocks of at most 8 MB (or one longer
     item), with one pass over the texts for each.

@@ -221,7 +221,8 @@ def _log_sum(a: float, b: float) -> float:
 def extract_main_text(pages: DataFrame, model: ContentModel) -> DataFrame:
     """Replaces ``html`` by ``main_text``, the page's text without menus, notices, adverts, forms, comments and markup.
 
-    Null, empty and text-free pages give an empty text. An existing ``main_text`` is replaced.
+    Null, empty and text-free pages give an empty text. Repeated rows get equal texts, and an empty table stays empty. An
+    existing ``main_text`` is replaced.
     """
     pages = pages.drop("main_text")
     kept = [f for f in pages.schema if f.name != "html"]

@@ -169,8 +169,9 @@ def train_quality(docs: DataFrame, labels: DataFrame, rows: int = 3000) -> ByteC
 def score_quality(docs: DataFrame, model: ByteConvNet | float) -> DataFrame:
     """Adds ``quality_score``, the probability that a text is good, to every row of ``docs``.
 
-    Whole texts are scored; null and empty texts count as one blank chunk. An
-    existing ``quality_score`` column is replaced.
+    Whole texts are scored; null and empty texts count as one blank chunk.
+    Repeated rows get equal scores, and an empty table stays empty. An existing
+    ``quality_score`` column is replaced.
     """
     docs = docs.drop("quality_score")
 

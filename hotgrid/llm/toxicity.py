@@ -200,7 +200,8 @@ def score_toxicity(docs: DataFrame, model: Grammar) -> DataFrame:
     """Adds ``toxicity_score`` (0 to 1) and ``toxic_matches``, the grammar's outputs with their counts.
 
     Null and empty texts match nothing and get the score of a clean text.
-    Existing columns of these names are replaced.
+    Repeated rows get equal scores, and an empty table stays empty. Existing
+    columns of these names are replaced.
     """
     docs = docs.drop("toxicity_score", "toxic_matches")
     schema = StructType([*docs.schema, StructField("toxicity_score", DoubleType()), StructField("toxic_matches", StringType())])
