@@ -71,9 +71,12 @@ def check_model_inputs(spark: SparkSession, source_dir: str, output_dir: str | N
 
 
 def check_inputs(table: DataFrame, numeric=feature_ops.NUMERIC_FEATURES, categorical=feature_ops.CATEGORICAL_FEATURES,
-                 test_year: int = 2024) -> None:
-    """Stop training when a model input is leaked, unexpected, missing or not numeric, or null in either split."""
-    quality_ops.check_model_inputs(*model_inputs(table, test_year, numeric, categorical), numeric, categorical, strict=True)
+                 test_year: int = 2024, approved=feature_ops.NUMERIC_FEATURES) -> None:
+    """Stop training when a model input is leaked, unexpected, missing or not numeric, or null in either split.
+
+    ``approved`` lists the numeric features that a model may use.
+    """
+    quality_ops.check_model_inputs(*model_inputs(table, test_year, numeric, categorical), approved, strict=True)
 
 
 def training_vectors(train: DataFrame, preprocessor) -> DataFrame:

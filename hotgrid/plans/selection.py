@@ -137,7 +137,7 @@ def neighbour_features_job(spark: SparkSession, source_dir: str, output_dir: str
     table = feature_ops.neighbour_features(incidents.current_features(spark, source_dir, output_dir), stages.cell_weeks(spark, source_dir))
     write_stage(table, f"{run}/features", partition_by=["split"])
     table, numeric = read_stage(spark, f"{run}/features"), (*feature_ops.NUMERIC_FEATURES, *feature_ops.NEIGHBOUR_FEATURES)
-    modeling.check_inputs(table, numeric)
+    modeling.check_inputs(table, numeric, approved=numeric)
     train, test = feature_ops.time_split(table)
     found = {"with_neighbours": _metrics(test, *modeling.fit_model(train, "random_forest", numeric, **forest)),
              "without": modeling.read_metrics(spark, modeling.trained_model_dir(spark, source_dir, "random_forest", output_dir)).first().asDict()}
