@@ -2,45 +2,44 @@
 
 from __future__ import annotations
 
-import datetime
 import math
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from hotgrid.operators import clean as clean_ops
 from hotgrid.operators import hotspots as hotspot_ops
-from hotgrid.streaming.jobs import CLOSE_AFTER_DAYS, on_time, read_landing, start_append
-
-ALERTS = "week_start date, lat_grid double, lon_grid double, record_id bigint, arrived bigint"
-
-
-def reaching_line(needed: int):
-    """Keeps the count of one cell-week and returns the line with which it reaches ``needed``."""
-    def follow(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:  # the week has closed, so no more lines can count
-            state.remove()
-            return
-        (count,) = state.get if state.exists else (0,)
-        missing, first = needed - count, None
-        for chunk in chunks:
-            count += len(chunk)
-            if missing > 0:  # never more lines in memory than the count still lacks, beside one chunk
-                first = pd.concat([first, chunk]) if first is not None else chunk
-                first = first.sort_values(["arrived", "record_id"]).head(missing)
-        state.update((min(count, needed),))
-        closes = datetime.datetime.combine(key[0], datetime.time(), datetime.timezone.utc) + datetime.timedelta(days=CLOSE_AFTER_DAYS)
-        state.setTimeoutTimestamp(max(int(closes.timestamp() * 1000), state.getCurrentWatermarkMs() + 1))
-        if 0 < missing <= len(first if first is not None else ()):
-            line = first.iloc[missing - 1]
-            yield pd.DataFrame({"week_start": [key[0]], "lat_grid": [key[1]], "lon_grid": [key[2]],
-                                "record_id": [int(line["record_id"])], "arrived": [int(line["arrived"])]})
-    return follow
+from hotgrid.session import run_stamp
+from hotgrid.streaming.jobs import DAY_MICROS, closing_micros, on_time, read_landing
+
+ALERTS = "week_start date, lat_grid double, lon_grid double, record_id bigint, alerted_at timestamp, batch_id bigint, attempt string"
+OPEN_COUNTS = "week_start date, lat_grid double, lon_grid double, seen bigint"
+FINISHED_BATCHES = "newest bigint, batch_id bigint, attempt string"
+
+
+def _last_finished(spark: SparkSession, output_path: str, batch_id: int) -> Row | None:
+    """The finished batch before ``batch_id``, in the attempt that readers take."""
+    try:
+        finished = spark.read.schema(FINISHED_BATCHES).parquet(f"{output_path}/finished")
+    except AnalysisException:  # no batch is finished yet
+        return None
+    return finished.where(F.col("batch_id") < batch_id).orderBy(F.desc("batch_id"), "attempt").first()
+
+
+def reaching_lines(lines: DataFrame, totals: DataFrame, needed: int) -> DataFrame:
+    """The line with which each cell-week's count reaches ``needed``.
+
+    ``totals`` has the lines ``seen`` before and those ``added`` now. Only the
+    lines of cell-weeks that get there now are sorted.
+    """
+    reached = (totals.where((F.col("seen") < needed) & (F.col("seen") + F.col("added") >= needed))
+               .select(*hotspot_ops.KEY, (F.lit(needed) - F.col("seen")).alias("missing")))
+    place = F.row_number().over(Window.partitionBy(*hotspot_ops.KEY).orderBy("ingested_at", "record_id"))
+    return (lines.join(reached, list(hotspot_ops.KEY)).withColumn("place", place).where(F.col("place") == F.col("missing"))
+            .select(*hotspot_ops.KEY, "record_id", F.col("ingested_at").alias("alerted_at")))
 
 
 def start_hotspot_alerts(spark: SparkSession, landing: str, schema: StructType, threshold: float, output_path: str, checkpoint: str,
@@ -54,17 +53,43 @@ def start_hotspot_alerts(spark: SparkSession, landing: str, schema: StructType,
     checkpoint holds the count of every cell-week, up to the threshold, until
     lines have arrived ``grace_days`` after the week closed. A file may land so
     many days behind others; older lines are dropped. Late lines never count.
+
+    Each micro-batch writes its alerts and the open counts, and then one row to
+    the list of finished batches. A batch that is repeated after a failure starts
+    from the same counts, and readers take one of its attempts.
     """
-    raw = read_landing(spark, landing, schema, max_files_per_trigger).withWatermark("ingested_at", f"{grace_days} days")
-    lines = hotspot_ops.bin_incidents(clean_ops.clean_incidents(raw, keep=("ingested_at",)))
-    counted = (lines.where(F.col("week_start").isNotNull() & on_time())
-               .select(*hotspot_ops.KEY, "record_id", "ingested_at", F.unix_micros("ingested_at").alias("arrived")))
-    found = counted.groupBy(*hotspot_ops.KEY).applyInPandasWithState(
-        reaching_line(max(1, math.ceil(threshold))), ALERTS, "count bigint", "append", GroupStateTimeout.EventTimeTimeout)
-    alerts = found.select(*hotspot_ops.KEY, "record_id", F.timestamp_micros("arrived").alias("alerted_at"))
-    return start_append(alerts, output_path, checkpoint, trigger)
+    needed = max(1, math.ceil(threshold))
+
+    def add_alerts(batch: DataFrame, batch_id: int) -> None:
+        session, attempt = batch.sparkSession, run_stamp()
+        last = _last_finished(session, output_path, batch_id)
+        oldest = last.newest - grace_days * DAY_MICROS if last and last.newest is not None else None
+        newest = max((n for n in (last and last.newest, batch.agg(F.unix_micros(F.max("ingested_at"))).first()[0]) if n is not None), default=None)
+        lines = hotspot_ops.bin_incidents(clean_ops.clean_incidents(batch, keep=("ingested_at",))).where(F.col("week_start").isNotNull() & on_time())
+        if oldest is not None:
+            lines = lines.where(F.unix_micros("ingested_at") >= oldest)
+        lines = lines.select(*hotspot_ops.KEY, "record_id", "ingested_at").persist()
+        totals = lines.groupBy(*hotspot_ops.KEY).agg(F.count(F.lit(1)).alias("added"))
+        if last:
+            before = session.read.schema(OPEN_COUNTS).parquet(f"{checkpoint}/open_counts/{last.attempt}")
+            totals = before.join(totals, list(hotspot_ops.KEY), "full_outer").fillna(0, ["seen", "added"])
+        else:
+            totals = totals.withColumn("seen", F.lit(0).cast("bigint"))
+        (reaching_lines(lines, totals, needed).withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "attempt": F.lit(attempt)})
+         .write.mode("append").parquet(f"{output_path}/alerts"))
+        still_open = totals.where(closing_micros() > newest - grace_days * DAY_MICROS) if newest is not None else totals
+        (still_open.select(*hotspot_ops.KEY, F.least(F.col("seen") + F.col("added"), F.lit(needed)).cast("bigint").alias("seen"))
+         .write.parquet(f"{checkpoint}/open_counts/{attempt}"))
+        (session.range(1).select(F.lit(newest).cast("bigint").alias("newest"), F.lit(batch_id).cast("bigint").alias("batch_id"), F.lit(attempt).alias("attempt"))
+         .coalesce(1).write.mode("append").parquet(f"{output_path}/finished"))
+        lines.unpersist()
+
+    return (read_landing(spark, landing, schema, max_files_per_trigger).writeStream.option("checkpointLocation", f"{checkpoint}/progress")
+            .foreachBatch(add_alerts).trigger(**(trigger or {"availableNow": True})).start())
 
 
 def read_alerts(spark: SparkSession, output_path: str) -> DataFrame:
     """All alerts raised so far."""
-    return spark.read.schema("week_start date, lat_grid double, lon_grid double, record_id bigint, alerted_at timestamp").parquet(output_path)
+    finished = spark.read.schema(FINISHED_BATCHES).parquet(f"{output_path}/finished").groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    return (spark.read.schema(ALERTS).parquet(f"{output_path}/alerts").join(finished, ["batch_id", "attempt"], "left_semi")
+            .select(*hotspot_ops.KEY, "record_id", "alerted_at"))

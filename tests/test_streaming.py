@@ -66,6 +66,16 @@ def test_an_alert_names_the_line_that_reaches_the_threshold(spark, scratch):
     assert seen == [[], [("2024-01-01", 3)], [("2024-01-01", 3)]]
 
 
+def test_a_repeated_batch_raises_its_alerts_once(spark, scratch):
+    frame = spark.createDataFrame([_line(1, "2024-01-03T00:00:00"), _line(2, "2024-01-04T00:00:00")], SCHEMA)
+    frame.coalesce(1).write.parquet(f"{scratch}/landing")
+    # an attempt at the first batch that failed after its alerts were written
+    spark.createDataFrame([(datetime.date(2024, 1, 1), 34.1, -118.21, 9, datetime.datetime(2024, 1, 3), 0, "a")],
+                          alerts.ALERTS).write.parquet(f"{scratch}/alerts/alerts")
+    alerts.start_hotspot_alerts(spark, f"{scratch}/landing", frame.schema, 2, f"{scratch}/alerts", f"{scratch}/checkpoint").awaitTermination()
+    assert [r.record_id for r in alerts.read_alerts(spark, f"{scratch}/alerts").collect()] == [2]
+
+
 def test_late_lines_correct_counts_the_same_way_every_time(spark, scratch):
     rows = [_line(1, "2024-01-03T00:00:00"), _line(2, "2024-01-22T00:00:00"), _line(3, "2024-02-20T00:00:00", "01/10/2024 12:00:00 AM"),
             _line(4, "2024-01-17T00:00:00", "01/16/2024 12:00:00 AM")]
