@@ -196,3 +196,11 @@ def test_forecast_continues_each_cells_history(spark, tiny_dir, trained):
         assert (r.rolling_4_week_crime_count, r.grid_total_previous_crimes) == (sum(counts[-4:]), sum(counts))
     ranked = sorted(forecast, key=lambda r: (-r.probability, r.lat_grid, r.lon_grid))
     assert [r.rank for r in ranked] == list(range(1, len(forecast) + 1))
+
+
+def test_training_rows_are_spread_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(modeling, "ROWS_PER_TASK", 10)
+    rows = spark.range(35).selectExpr("date_add(date'2024-01-01', int(id) * 7) as week_start", "34.1 as lat_grid", "-118.2 as lon_grid").coalesce(1)
+    assert modeling.spread_rows(rows).rdd.getNumPartitions() == 4
+    assert sorted(modeling.spread_rows(rows).collect()) == sorted(rows.collect())
+    assert modeling.spread_rows(rows.limit(10)).rdd.getNumPartitions() == 1
