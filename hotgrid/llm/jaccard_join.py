@@ -32,7 +32,8 @@ from hotgrid.llm.components import connected_components
 from hotgrid.llm.stages import join_small, unused_name, written
 from hotgrid.llm.words import _GRAM_BASE, _spans_hash, find_words, mix, slices
 
-SAMPLE_DOCS = 4000
+COUNTERS = 1 << 21
+COUNTER_PARTS = 64
 MEMBERS_PER_TASK = 256
 SKETCH_LONGS = 16
 FINE_FROM = 512  # sets of so many shingles have a second sketch that grows with them
@@ -128,17 +129,45 @@ class Segments:
         return np.concatenate(out) if out else np.zeros(0, np.uint64)
 
 
-def _frequent_shingles(docs: DataFrame, k: int, share: float = 0.002) -> np.ndarray:
-    """Shingles in at least ``share`` of a sample of 4000 documents. They only steer which segments are indexed."""
-    ids = docs.select("doc_id").orderBy(F.xxhash64("doc_id", F.lit(5)), "doc_id").limit(SAMPLE_DOCS)
+def _counter(tokens: np.ndarray) -> np.ndarray:
+    return (mix(tokens) % np.uint64(COUNTERS)).astype(np.int64)
+
+
+def _frequent_shingles(docs: DataFrame, k: int, least: float) -> np.ndarray:
+    """Shingles that stand in at least ``least`` documents. They only steer which segments are indexed.
+
+    The first pass counts all shingles in a fixed number of shared counters. The
+    second counts exactly those whose counter reached ``least``, which leaves out
+    nearly all rare ones.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, np.int64)
+        for _, data, offsets in slices(batches):
+            np.add.at(counts, _counter(np.concatenate(list(shingle_sets(data, offsets, k)))), 1)
+        if counts.any():
+            parts = [part.tobytes() for part in np.split(counts.astype(np.int32), COUNTER_PARTS)]
+            yield pa.RecordBatch.from_arrays([pa.array(range(COUNTER_PARTS), pa.int32()), pa.array(parts, pa.binary())], ["part", "counts"])
+
+    def reached(counts: pa.Table) -> pa.Table:
+        total = np.zeros(COUNTERS // COUNTER_PARTS, np.int64)
+        for part in counts["counts"]:
+            total += np.frombuffer(part.as_buffer(), np.int32)
+        return pa.table({"counter": np.flatnonzero(total >= least) + counts["part"][0].as_py() * len(total)})
+
+    rows = docs.mapInArrow(count, "part int, counts binary").groupBy("part").applyInArrow(reached, "counter long").collect()
+    high = np.zeros(COUNTERS, bool)
+    high[[r[0] for r in rows]] = True
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, data, offsets in slices(batches):
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(list(shingle_sets(data, offsets, k))).view(np.int64))], ["shingle"])
+            tokens = np.concatenate(list(shingle_sets(data, offsets, k)))
+            found, n = np.unique(tokens[high[_counter(tokens)]], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n, pa.int64())], ["shingle", "n"])
 
-    counts = docs.join(F.broadcast(ids), "doc_id", "left_semi").mapInArrow(shingles, "shingle long").groupBy("shingle").count()
-    rows = counts.filter(F.col("count") >= share * SAMPLE_DOCS).select("shingle").collect()
-    return np.array([r[0] for r in rows], np.int64).view(np.uint64)
+    if not rows:
+        return np.zeros(0, np.uint64)
+    counted = docs.mapInArrow(shingles, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    return np.array([r[0] for r in counted.filter(F.col("n") >= least).select("shingle").collect()], np.int64).view(np.uint64)
 
 
 def _verify(docs: DataFrame, pairs: DataFrame, sets: DataFrame, k: int, percent: int) -> DataFrame:
@@ -228,7 +257,8 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
 
     member = written(docs.mapInArrow(members, "doc_id long, set_id long, n long, sketch array<long>, fine array<long>"))
     known = docs.filter("doc_id is not null and text is not null")
-    segments = Segments(percent, _frequent_shingles(known, k))
+    frequent = max(8, 0.002 * member.filter("n > 0 and doc_id is not null").count())
+    segments = Segments(percent, _frequent_shingles(known, k, frequent))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # copies within a task index their common set once

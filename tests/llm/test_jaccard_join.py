@@ -89,6 +89,14 @@ def test_a_common_passage_alone_makes_few_candidates(spark, monkeypatch):
     assert sum(compared) <= 2 * len(texts)  # there are 79,800 pairs
 
 
+def test_frequent_shingles_are_counted_over_all_documents(spark):
+    texts = [f"w{i} x{i}" + " a b" * (i % 500 == 0) + " c d" * (i % 530 == 0) for i in range(9000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    data = np.frombuffer(b"a b", np.uint8)
+    expected = next(jaccard_join.shingle_sets(data, np.array([0, 3]), 2))
+    assert jaccard_join._frequent_shingles(docs, 2, 18).tolist() == expected.tolist()  # "a b" stands in 18 texts, "c d" in 17
+
+
 def test_dropping_near_duplicates_keeps_rows_and_columns_of_any_name(spark):
     text = " ".join(map(str, range(50)))
     rows = [(3, text, 1), (2, text + " 50", 2), (2, text + " 50", 2), (2, "another text", 3), (5, None, 4), (6, "", 5), (None, text, 6), (None, text, 7)]
