@@ -204,3 +204,11 @@ def test_training_rows_are_spread_by_their_number(spark, monkeypatch):
     assert modeling.spread_rows(rows).rdd.getNumPartitions() == 4
     assert sorted(modeling.spread_rows(rows).collect()) == sorted(rows.collect())
     assert modeling.spread_rows(rows.limit(10)).rdd.getNumPartitions() == 1
+
+
+def test_training_has_no_more_tasks_than_cores_until_rows_need_them(spark, monkeypatch):
+    rows = spark.range(35).selectExpr("date_add(date'2024-01-01', int(id) * 7) as week_start", "34.1 as lat_grid", "-118.2 as lon_grid").coalesce(1)
+    monkeypatch.setattr(modeling, "ROWS_PER_TASK", 1)
+    assert modeling.spread_rows(rows).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(modeling, "MOST_ROWS_PER_TASK", 2)
+    assert modeling.spread_rows(rows).rdd.getNumPartitions() == 18
