@@ -50,3 +50,17 @@ def test_week_label_without_a_date_stops_the_trend(spark, scratch, label):
         out.write(f"WEEK,LAT_GRID,LON_GRID,Hotspot\n2024-01-01/2024-01-07,1.0,2.0,1\n,1.0,2.0,1\n{label},1.0,2.0,0\n")
     with pytest.raises(incidents.DataQualityError, match=label):
         incidents.weekly_trend_from_csv(spark, scratch)
+
+
+def test_weekly_trend_parses_its_files_once(spark, scratch, monkeypatch):
+    parsed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            parsed.add(batch.num_rows)
+            yield batch
+
+    rows = spark.createDataFrame([("2024-01-01/2024-01-07", "34.1", "-118.2", "1")] * 3, "week string, lat_grid string, lon_grid string, hotspot string")
+    monkeypatch.setattr(incidents, "read_csv_feed", lambda *_: rows.mapInArrow(count, rows.schema))
+    trend = incidents.weekly_trend_from_csv(spark, scratch).collect()
+    assert [(r.incidents, r.cells, r.hotspot_cells) for r in trend] == [(3, 1, 1)] and parsed.value == 3
