@@ -268,6 +268,18 @@ def test_check_requests_flags_leakage_missing_and_junk(spark):
     assert got == {(2, "crime_count", "leakage"), (3, "hour", "not_numeric"), (3, "area", "missing")}
 
 
+def test_requests_are_parsed_once_per_field(spark):
+    raw = spark.createDataFrame([_request(1)], REQUEST_SCHEMA)
+    vocab = spark.createDataFrame([("area_names", "Wilshire")], "field string, value string")
+    shown = spark.conf.get("spark.sql.debug.maxToStringFields")
+    spark.conf.set("spark.sql.debug.maxToStringFields", 1000)
+    try:
+        plan = requests.validated_requests(raw, vocab)._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.debug.maxToStringFields", shown)
+    assert plan.count("RLIKE") == len(features.NUMERIC_FEATURES)
+
+
 def test_check_ranges(spark):
     raw = spark.createDataFrame([
         _request(1),
