@@ -21,6 +21,7 @@ difference of two sets, which rules out most pairs that aren't similar.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -133,25 +134,30 @@ def _counter(tokens: np.ndarray) -> np.ndarray:
     return (mix(tokens) % np.uint64(COUNTERS)).astype(np.int64)
 
 
+def _packed(counts: np.ndarray) -> list[bytes]:
+    """The counters in ``COUNTER_PARTS`` compressed parts."""
+    return [zlib.compress(part, 1) for part in np.split(counts, COUNTER_PARTS)]
+
+
 def _frequent_shingles(docs: DataFrame, k: int, least: float) -> np.ndarray:
     """Shingles that stand in at least ``least`` documents. They only steer which segments are indexed.
 
     The first pass counts all shingles in a fixed number of shared counters. The
     second counts exactly those whose counter reached ``least``, which leaves out
-    nearly all rare ones.
+    nearly all rare ones. A task's counters travel packed: those of small tasks
+    are mostly zeros, and one task merges a part of them from all tasks at once.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COUNTERS, np.int64)
+        counts = np.zeros(COUNTERS, np.int32)
         for _, data, offsets in slices(batches):
             np.add.at(counts, _counter(np.concatenate(list(shingle_sets(data, offsets, k)))), 1)
         if counts.any():
-            parts = [part.tobytes() for part in np.split(counts.astype(np.int32), COUNTER_PARTS)]
-            yield pa.RecordBatch.from_arrays([pa.array(range(COUNTER_PARTS), pa.int32()), pa.array(parts, pa.binary())], ["part", "counts"])
+            yield pa.RecordBatch.from_arrays([pa.array(range(COUNTER_PARTS), pa.int32()), pa.array(_packed(counts), pa.binary())], ["part", "counts"])
 
     def reached(counts: pa.Table) -> pa.Table:
         total = np.zeros(COUNTERS // COUNTER_PARTS, np.int64)
         for part in counts["counts"]:
-            total += np.frombuffer(part.as_buffer(), np.int32)
+            total += np.frombuffer(zlib.decompress(part.as_buffer()), np.int32)
         return pa.table({"counter": np.flatnonzero(total >= least) + counts["part"][0].as_py() * len(total)})
 
     rows = docs.mapInArrow(count, "part int, counts binary").groupBy("part").applyInArrow(reached, "counter long").collect()

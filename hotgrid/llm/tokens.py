@@ -36,11 +36,12 @@ class PieceTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         added = sorted((t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
         self.added = re.compile(b"|".join(map(re.escape, added)) or rb"(?!)")  # the longest of several wins
+        self.id_type = np.min_scalar_type(max(self.tokenizer.get_vocab().values(), default=0))  # the pool stays in memory between tasks
         self._clear()
 
     def _clear(self) -> None:
         self.keys, self.at, self.size = np.zeros(SLOTS, np.uint64), np.zeros(SLOTS, np.int32), np.zeros(SLOTS, np.int32)
-        self.pool, self.used = np.zeros(POOL, np.uint32), 0
+        self.pool, self.used = np.zeros(POOL, self.id_type), 0
 
     def _added_tokens(self, data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int]]:
         """Start and end of every added token that lies within one text."""
@@ -93,7 +94,7 @@ class PieceTokenizer:
             if self.used + sizes.sum() > len(self.pool):
                 self._clear()
                 if sizes.sum() > POOL:
-                    self.pool = np.zeros(int(sizes.sum()), np.uint32)
+                    self.pool = np.zeros(int(sizes.sum()), self.id_type)
                 return self.encode(data, offsets)
             places = self.used + np.cumsum(sizes) - sizes
             self.pool[self.used : self.used + sizes.sum()] = np.fromiter((i for x in ids for i in x), np.uint32, int(sizes.sum()))
@@ -104,7 +105,7 @@ class PieceTokenizer:
             # Where two new pieces share a slot, all three arrays keep the later one.
         total = np.concatenate([[0], np.cumsum(size)])
         take = np.repeat(at - total[:-1], size) + np.arange(total[-1])
-        return self.pool[take], total[np.searchsorted(starts, offsets)]
+        return self.pool[take].astype(np.uint32), total[np.searchsorted(starts, offsets)]
 
     def _encode_long(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         parts, bounds = [], [0]

@@ -104,3 +104,9 @@ def test_dropping_near_duplicates_keeps_rows_and_columns_of_any_name(spark):
     kept = jaccard_join.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert sorted(r.copies for r in kept.collect()) == [2, 3, 4, 5, 6, 7]
+
+
+def test_counters_of_small_tasks_take_little_room():
+    counts = np.zeros(jaccard_join.COUNTERS, np.int32)
+    counts[:: 100] = 3
+    assert sum(map(len, jaccard_join._packed(counts))) < counts.nbytes / 50
