@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -55,14 +56,20 @@ def backtest_job(spark: SparkSession, source_dir: str, output_dir: str | None =
     table = incidents.current_features(spark, source_dir, output_dir)
     modeling.check_inputs(table)
     years = {r["year"]: r for r in table.groupBy("year").agg(F.count(F.lit(1)).alias("rows"), F.sum(F.col("hotspot").cast("bigint")).alias("hotspots")).collect()}
-    rows, seen, hot = [], 0, 0
+
+    def judge(year: int) -> dict:
+        return _metrics(table.where(F.col("year") == year), *modeling.fit_model(table.where(F.col("year") < year), "random_forest", **forest))
+
+    rows, fitted, seen, hot = [], [], 0, 0
     for year in sorted(years):
         if seen:
-            found = dict.fromkeys(modeling.METRIC_COLUMNS)
+            rows.append((year, seen, years[year]["rows"], years[year]["hotspots"]))
             if 0 < hot < seen:
-                found = _metrics(table.where(F.col("year") == year), *modeling.fit_model(table.where(F.col("year") < year), "random_forest", **forest))
-            rows.append((year, seen, years[year]["rows"], years[year]["hotspots"], *[found[c] for c in modeling.METRIC_COLUMNS]))
+                fitted.append(year)
         seen, hot = seen + years[year]["rows"], hot + years[year]["hotspots"]
+    fitted.reverse()  # the largest first, so that none is left to run alone at the end
+    found = dict(zip(fitted, modeling.at_once(spark, [partial(judge, year) for year in fitted])))
+    rows = [(*row, *[found.get(row[0], {}).get(c) for c in modeling.METRIC_COLUMNS]) for row in rows]
     schema = f"test_year int, train_rows bigint, test_rows bigint, test_hotspots bigint, {METRICS}, {COUNTS}"
     write_stage(spark.createDataFrame(rows, schema), f"{run}/backtest")
     return read_stage(spark, f"{run}/backtest")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime
+import threading
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -212,3 +214,15 @@ def test_training_has_no_more_tasks_than_cores_until_rows_need_them(spark, monke
     assert modeling.spread_rows(rows).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     monkeypatch.setattr(modeling, "MOST_ROWS_PER_TASK", 2)
     assert modeling.spread_rows(rows).rdd.getNumPartitions() == 18
+
+
+def test_fits_run_at_once_and_keep_their_order(spark):
+    both = threading.Barrier(2, timeout=60)  # is passed only by two jobs that run at the same time
+
+    def job(number):
+        both.wait()
+        return spark.range(number).count()
+
+    assert modeling.at_once(spark, [partial(job, n) for n in (5, 3)]) == [5, 3]
+    with pytest.raises(ZeroDivisionError):
+        modeling.at_once(spark, [lambda: 1 / 0])
