@@ -167,18 +167,20 @@ def retrain_forest_job(spark: SparkSession, source_dir: str, output_dir: str | N
     train, test = feature_ops.time_split(table)
     fitted = {"current": train, "candidate": table.where(F.date_add("week_start", 7) <= F.lit(day))}
     judged = test.where(F.col("week_start") >= F.lit(day))
-    judged_rows, models, found = judged.count(), {}, {}
-    for name, rows in fitted.items():
-        found[name] = dict.fromkeys(modeling.METRIC_COLUMNS)
-        if _classes(rows) < 2:
-            continue
+    judged_rows = judged.count()
+
+    def fit_and_judge(name: str) -> tuple:
         if name == "current":
-            models[name] = modeling.load_artifacts(modeling.trained_model_dir(spark, source_dir, "random_forest", output_dir), "random_forest")
+            model = modeling.load_artifacts(modeling.trained_model_dir(spark, source_dir, "random_forest", output_dir), "random_forest")
         else:
-            models[name] = modeling.fit_model(rows, "random_forest", **forest)
-            modeling.save_artifacts(f"{run}/candidate", *models[name])
-        if judged_rows:
-            found[name] = _metrics(judged, *models[name])
+            model = modeling.fit_model(fitted[name], "random_forest", **forest)
+            modeling.save_artifacts(f"{run}/candidate", *model)
+        return model, _metrics(judged, *model) if judged_rows else dict.fromkeys(modeling.METRIC_COLUMNS)
+
+    names = [name for name, rows in fitted.items() if _classes(rows) >= 2]
+    models, found = {}, {name: dict.fromkeys(modeling.METRIC_COLUMNS) for name in fitted}
+    for name, result in zip(names, modeling.at_once(spark, [partial(fit_and_judge, name) for name in names])):
+        models[name], found[name] = result
     old, new = (found[name]["roc_auc"] for name in ("current", "candidate"))
     served = "candidate" if old is not None and new is not None and new > old else "current"
     if served in models:
