@@ -146,9 +146,10 @@ def neighbour_features_job(spark: SparkSession, source_dir: str, output_dir: str
     table, numeric = read_stage(spark, f"{run}/features"), (*feature_ops.NUMERIC_FEATURES, *feature_ops.NEIGHBOUR_FEATURES)
     modeling.check_inputs(table, numeric, approved=numeric)
     train, test = feature_ops.time_split(table)
-    found = {"with_neighbours": _metrics(test, *modeling.fit_model(train, "random_forest", numeric, **forest)),
-             "without": modeling.read_metrics(spark, modeling.trained_model_dir(spark, source_dir, "random_forest", output_dir)).first().asDict()}
-    rows = [(name, *[m[c] for c in modeling.METRIC_COLUMNS]) for name, m in found.items()]
+    found = modeling.at_once(spark, [
+        lambda: _metrics(test, *modeling.fit_model(train, "random_forest", numeric, **forest)),
+        lambda: modeling.read_metrics(spark, modeling.trained_model_dir(spark, source_dir, "random_forest", output_dir)).first().asDict()])
+    rows = [(name, *[m[c] for c in modeling.METRIC_COLUMNS]) for name, m in zip(("with_neighbours", "without"), found)]
     write_stage(spark.createDataFrame(rows, f"features string, {METRICS}, {COUNTS}"), f"{run}/metrics")
     return table.select("week_start", "lat_grid", "lon_grid", *feature_ops.NEIGHBOUR_FEATURES, "hotspot", "split")
 
